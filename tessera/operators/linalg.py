@@ -60,7 +60,7 @@ def validate_matrix(df: DataFrame) -> DataFrame:
 MOMENTS_SCHEMA = "kind string, i int, j int, value double"
 
 
-def _partial_moments(width: int, x: str, y: str | None, kinds: tuple[str, ...]):
+def partial_moments_kernel(width: int, x: str, y: str | None, kinds: tuple[str, ...]):
     """Per-partition partial sums, as long rows ``(kind, i, j, value)``.
 
     Runs once per Arrow batch stream of a task: the rows of the task are
@@ -153,7 +153,7 @@ def moments(df: DataFrame, width: int = DEFAULT_WIDTH, x: str = "x", y: str | No
     with the row count after the first stage.
     """
     cols = [x] + ([y] if y is not None else [])
-    partial = df.select(*cols).mapInArrow(_partial_moments(width, x, y, kinds), MOMENTS_SCHEMA)
+    partial = df.select(*cols).mapInArrow(partial_moments_kernel(width, x, y, kinds), MOMENTS_SCHEMA)
     return partial.groupBy("kind", "i", "j").agg(
         F.sum("value").alias("_sum"), F.min("value").alias("_min"),
         F.max("value").alias("_max")).select(

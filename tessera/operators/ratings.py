@@ -236,3 +236,17 @@ def approx_item_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     return ratings.groupBy("item_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("raters_estimate"))
+
+
+def latest_per_pair(ratings: DataFrame) -> DataFrame:
+    """One row per (user, item): the line with the greatest ``ts``, then ``line_no``.
+
+    A max over a struct ordered (ts, line_no, rating) picks the winner in one
+    aggregation that combines on the map side; the result does not depend on
+    the order lines arrive in, and merging the same lines again changes
+    nothing.
+    """
+    best = F.max(F.struct("ts", "line_no", "rating")).alias("_b")
+    return ratings.groupBy("user_id", "item_id").agg(best).select(
+        "user_id", "item_id", F.col("_b.rating").alias("rating"), F.col("_b.ts").alias("ts"),
+        F.col("_b.line_no").alias("line_no"))

@@ -267,6 +267,52 @@ def recommendation_run(spark: SparkSession, root: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/summary")
 
 
+# ---------------------------------------------------------------- upsert
+
+def upsert_latest_ratings(spark: SparkSession, root: str, out_dir: str | None = None,
+                          files_per_merge: int | None = None) -> DataFrame:
+    """Keep one current rating per (user, item), merging landing files in arrival order.
+
+    The table lives in ``<out>/state/version=<n>``; ``<out>/merged_files``
+    records which landing files each version merged and is written only after
+    the version itself, so it is the commit record.  A rerun resumes at the
+    first unmerged file (ordered by its smallest line number); a version left
+    without a log entry by a crash is ignored.  ``files_per_merge`` bounds the
+    files merged per version (all pending files at once by default).  Each
+    merge is one aggregation over the current table and the new lines.
+    """
+    out = out_dir or run_dir(spark, "upsert_latest_ratings")
+    lines = read_table(spark, root, "rating_lines")
+    arrivals = (lines.groupBy("source_file").agg(F.min("line_no").alias("first_line_no"))
+                .orderBy("first_line_no", "source_file").collect())
+    log_path = f"{out}/merged_files"
+    done, version = set(), 0
+    if path_exists(spark, log_path):
+        log = spark.read.parquet(log_path)
+        done = {r["source_file"] for r in log.select("source_file").collect()}
+        version = log.agg(F.max("version")).scalar() or 0
+    pending = [r["source_file"] for r in arrivals if r["source_file"] not in done]
+    step = files_per_merge or max(1, len(pending))
+    for start in range(0, len(pending), step):
+        chunk = pending[start:start + step]
+        new = ingest.parse_ratings(lines.filter(F.col("source_file").isin(chunk)))
+        current = new
+        if version:
+            state = spark.read.schema(ingest.RATINGS).parquet(f"{out}/state/version={version}")
+            current = state.select(*new.columns).unionByName(new)
+        version += 1
+        write_table(rt.latest_per_pair(current), f"{out}/state/version={version}",
+                    mode="overwrite")
+        entries = spark.createDataFrame([(f, version) for f in chunk],
+                                        "source_file string, version long")
+        write_table(entries.coalesce(1), log_path, mode="append")
+    if not version:
+        return spark.createDataFrame([], "user_id int, item_id int, rating double, ts long, "
+                                         "line_no long")
+    return spark.read.parquet(f"{out}/state/version={version}").select(
+        "user_id", "item_id", "rating", "ts", "line_no")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 RATINGS_CTE = """
@@ -398,3 +444,8 @@ ranked AS (
   FROM cand)
 SELECT request_id, CAST(rank AS INTEGER) AS rank, item_id, title, prediction
 FROM ranked WHERE rank <= 5"""
+
+UPSERT_LATEST_RATINGS_SQL = f"""WITH {RATINGS_CTE}
+SELECT user_id, item_id, rating, ts, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, line_no DESC) AS rn
+  FROM ratings) WHERE rn = 1"""

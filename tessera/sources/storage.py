@@ -78,3 +78,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def exists_locally(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the session's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(hadoop_conf)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> str:
+    """Streaming path of table ``name``: its landing folder, or its single file.
+
+    A file stream needs a folder or a glob; a table stored as one file is
+    addressed through a glob that matches exactly that file.
+    """
+    base = f"{root.rstrip('/')}/{name}"
+    if is_directory(spark, base):
+        return base
+    return f"{base}.parq[u]et"
