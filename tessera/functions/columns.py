@@ -137,16 +137,18 @@ def zeros(dim: int) -> Column:
 def nearest_center(point: Column, centers: Sequence[Sequence[float]]) -> Column:
     """Struct ``(distance_sq, cluster_id)`` of the nearest of a few constant centres.
 
-    Ties go to the smaller ``cluster_id`` because structs order field by field.
+    Distances are compared rounded to 9 decimals, then by ``cluster_id``, so a
+    tie in exact arithmetic goes to the smaller id whatever the rounding.
     The centres are model parameters of bounded size (k of them), inlined as
     constants so the assignment is a plain per-row expression: no join, no
     shuffle, no per-point fan-out into k rows.
     """
-    candidates = [
-        F.struct(sq_distance_to(point, c).alias("distance_sq"),
-                 F.lit(i).cast("int").alias("cluster_id"))
-        for i, c in enumerate(centers)
-    ]
-    if len(candidates) == 1:
-        return candidates[0]
-    return F.least(*candidates)
+    candidates = []
+    for i, c in enumerate(centers):
+        d = sq_distance_to(point, c)
+        candidates.append(F.struct(F.round(d, 9).alias("_order"),
+                                   F.lit(i).cast("int").alias("cluster_id"),
+                                   d.alias("distance_sq")))
+    best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
+    return F.struct(best["distance_sq"].alias("distance_sq"),
+                    best["cluster_id"].alias("cluster_id"))

@@ -23,6 +23,9 @@ from tessera.functions.columns import nearest_center
 
 # Above this many centre coordinates the NumPy kernel replaces inline SQL.
 INLINE_LIMIT = 32
+# Distances equal to this many decimals count as a tie (smaller cluster id wins),
+# so a tie in exact arithmetic is not decided by floating-point rounding.
+TIE_DECIMALS = 9
 
 
 def formula_centers(k: int = 20, dim: int = 8) -> list[list[float]]:
@@ -34,6 +37,8 @@ def formula_centers(k: int = 20, dim: int = 8) -> list[list[float]]:
 def _assign_kernel(centers: np.ndarray, key: str, vec: str, chunk: int = 2048):
     import pyarrow as pa
 
+    decimals = TIE_DECIMALS
+
     def run(batches):
         for b in batches:
             n = b.num_rows
@@ -49,7 +54,7 @@ def _assign_kernel(centers: np.ndarray, key: str, vec: str, chunk: int = 2048):
                 for s in range(0, x.shape[0], chunk):
                     diff = x[s:s + chunk, None, :] - centers[None, :, :]
                     d2 = np.einsum("nkd,nkd->nk", diff, diff)
-                    i = np.argmin(d2, axis=1)
+                    i = np.argmin(np.round(d2, decimals), axis=1)
                     best_i[s:s + chunk] = i
                     best_d[s:s + chunk] = d2[np.arange(len(i)), i]
                 cid[present] = best_i
@@ -176,13 +181,16 @@ def center_table(spark: SparkSession, model: KMeansModel) -> DataFrame:
 def _lloyd_kernel(now: np.ndarray, before: np.ndarray | None, vec: str, chunk: int = 2048):
     import pyarrow as pa
 
+    decimals = TIE_DECIMALS
+
     k, d = now.shape
 
     def _nearest(x, centers):
         out = np.empty(x.shape[0], dtype=np.int64)
         for s in range(0, x.shape[0], chunk):
             diff = x[s:s + chunk, None, :] - centers[None, :, :]
-            out[s:s + chunk] = np.argmin(np.einsum("nkd,nkd->nk", diff, diff), axis=1)
+            d2 = np.einsum("nkd,nkd->nk", diff, diff)
+            out[s:s + chunk] = np.argmin(np.round(d2, decimals), axis=1)
         return out
 
     def run(batches):

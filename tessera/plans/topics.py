@@ -261,8 +261,8 @@ dists AS (
   FROM pooled p, centers c
 ),
 assigned AS (
-  SELECT line_no, arg_min(cluster_id, (distance_sq, cluster_id)) AS cluster_id,
-         min(distance_sq) AS distance_sq
+  SELECT line_no, arg_min(cluster_id, (round(distance_sq, 9), cluster_id)) AS cluster_id,
+         arg_min(distance_sq, (round(distance_sq, 9), cluster_id)) AS distance_sq
   FROM dists GROUP BY line_no
 ),
 sims AS (
@@ -322,7 +322,7 @@ qpooled AS (
 ),
 qassigned AS (
   SELECT p.query_id, arg_min(c.cluster_id,
-           (list_sum([(p.vector[j] - c.center[j]) ^ 2 for j in range(1, 9)]), c.cluster_id)) AS cluster_id
+           (round(list_sum([(p.vector[j] - c.center[j]) ^ 2 for j in range(1, 9)]), 9), c.cluster_id)) AS cluster_id
   FROM qpooled p, centers c GROUP BY p.query_id
 )
 SELECT q.query_id, a.cluster_id, t.topic
