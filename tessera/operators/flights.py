@@ -180,6 +180,12 @@ def fit_tree(train: DataFrame, arities: dict[int, int], impurity: str = "gini",
     widest = max(arities.values()) if arities else 0
     if widest > max_bins:
         raise ValueError(f"max_bins ({max_bins}) must be at least the largest arity ({widest})")
+    # MLlib caps the bins at the number of training rows, and an unordered
+    # feature needs a bin per value: say so plainly instead of failing inside.
+    rows = train.count()
+    if widest > rows:
+        raise ValueError(f"{rows} training rows cannot hold an unordered feature with "
+                         f"{widest} values; more data is needed for this tree")
     clf = DecisionTreeClassifier(labelCol="label", featuresCol="features",
                                  impurity=impurity, maxDepth=max_depth, maxBins=max_bins,
                                  seed=seed)
