@@ -68,8 +68,27 @@ def distinct_genres(catalog: DataFrame) -> DataFrame:
     return names.groupBy("genre").agg(F.count_distinct("item_id").alias("items"))
 
 
+def _salted_pairs(asked: DataFrame, candidates: DataFrame, items_per_bucket: int) -> DataFrame:
+    """Join query keys with their candidate items, spreading big genres over buckets.
+
+    A genre text matching many items (the empty text matches all of them)
+    would put all of its pairs in one task.  Its candidates are split into
+    ``ceil(n / items_per_bucket)`` buckets by item hash and each query key of
+    that genre is repeated once per bucket, so every join task handles at
+    most ``items_per_bucket`` candidates per key.
+    """
+    buckets = candidates.groupBy("genre_key").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(items_per_bucket)).cast("int").alias("_buckets"))
+    cand = candidates.join(buckets, "genre_key").withColumn(
+        "_salt", F.pmod(F.xxhash64("item_id"), F.col("_buckets")).cast("int")).drop("_buckets")
+    keys = asked.join(buckets, "genre_key").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets")
+    return keys.join(cand, ["genre_key", "_salt"], "inner").drop("_salt")
+
+
 def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
-                    k: int = 5, rank: int | None = None) -> DataFrame:
+                    k: int = 5, rank: int | None = None,
+                    items_per_bucket: int = 512) -> DataFrame:
     """Top ``k`` catalogue items of the requested genre for each request's user.
 
     Candidates are catalogue items known to the model whose genres match the
@@ -85,7 +104,7 @@ def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
         F.col("id").alias("item_id"), F.col("factors").alias("vf"))
     candidates = genre_matches(query_keys, catalog).join(items, "item_id", "inner")
     asked = query_keys.join(users, "user_id", "inner")
-    pairs = asked.join(candidates, "genre_key", "inner")
+    pairs = _salted_pairs(asked, candidates, items_per_bucket)
     score = dot_fixed(F.col("uf"), F.col("vf"), rank) if rank else dot(F.col("uf"), F.col("vf"))
     scored = pairs.select("user_id", "genre_key", "item_id", score.alias("prediction"))
     w = Window.partitionBy("user_id", "genre_key").orderBy(F.desc("prediction"), "item_id")

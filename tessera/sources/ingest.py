@@ -61,8 +61,11 @@ _INT_FIELDS = {"flight_number": 4, "distance": 16}
 # ---------------------------------------------------------------- ratings
 
 def _rating_fields(lines: DataFrame) -> DataFrame:
-    parts = F.split(F.col("value"), "::", 4)
-    return lines.select(
+    # The split is computed once in its own projection; the optimizer keeps
+    # it there because several fields read it.
+    split = lines.select("line_no", "value", F.split(F.col("value"), "::", 4).alias("_parts"))
+    parts = F.col("_parts")
+    return split.select(
         "line_no",
         F.size(parts).alias("_n"),
         parse_int(field(parts, 0)).alias("user_id"),
@@ -111,8 +114,9 @@ def parse_catalog(lines: DataFrame) -> DataFrame:
     The uniqueness check is a count per item id; Spark aggregates it partially
     on the map side, so the check costs one small shuffle of distinct ids.
     """
-    parts = F.split(F.col("value"), "::", 3)
-    parsed = lines.select(
+    split = lines.select("line_no", "value", F.split(F.col("value"), "::", 3).alias("_parts"))
+    parts = F.col("_parts")
+    parsed = split.select(
         "line_no", "value",
         F.size(parts).alias("_n"),
         parse_int(field(parts, 0)).alias("item_id"),
@@ -147,7 +151,9 @@ def flag_flights(lines: DataFrame) -> DataFrame:
     delay fields are finite decimals.  Text fields may be empty and are kept
     exactly.  No quoting is recognised.
     """
-    parts = F.split(F.col("value"), ",", -1)
+    split = lines.select("line_no", "source_file", "value",
+                         F.split(F.col("value"), ",", -1).alias("_parts"))
+    parts = F.col("_parts")
     dom = parse_int(field(parts, 0))
     dow = parse_int(field(parts, 1))
     cols = [
@@ -160,7 +166,7 @@ def flag_flights(lines: DataFrame) -> DataFrame:
     cols += [field(parts, i).alias(name) for name, i in _TEXT_FIELDS.items()]
     cols += [parse_int(field(parts, i)).alias(name) for name, i in _INT_FIELDS.items()]
     cols += [parse_decimal(field(parts, i)).alias(name) for name, i in _DECIMAL_FIELDS.items()]
-    typed = lines.select(*cols, F.size(parts).alias("_n"))
+    typed = split.select(*cols, F.size(parts).alias("_n"))
     ok = ((F.col("_n") >= 17)
           & F.col("day_of_month").between(1, 31)
           & F.col("day_of_week").between(1, 7))
