@@ -44,18 +44,22 @@ def split_counts(splits: DataFrame) -> DataFrame:
     return agg.selectExpr(f"stack({len(SPLITS)}, {entries}) AS (split, rows)")
 
 
-def rating_matrix_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+def rating_matrix_stats(ratings: DataFrame, catalog: DataFrame, stage=None) -> DataFrame:
     """One row describing the user x item rating matrix before training.
 
     Plan: one shuffle by (user, item) produces per-pair line counts and
     distinct-tuple counts (both aggregations reuse that partitioning); the
     per-user and per-item rollups then run on the much smaller pair table.
+    ``stage(df)``, when given, materialises that pair table (for example to
+    the shared folder) so the three rollups read it instead of the lines.
     """
     keyed = ratings.repartition("user_id", "item_id")
     tuples = keyed.groupBy("user_id", "item_id", "rating", "ts").agg(
         F.count(F.lit(1)).alias("n"))
     pairs = tuples.groupBy("user_id", "item_id").agg(
         F.sum("n").alias("lines"), F.count(F.lit(1)).alias("tuples"))
+    if stage is not None:
+        pairs = stage(pairs)
     totals = pairs.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
         F.count(F.lit(1)).alias("distinct_pairs"),
@@ -66,13 +70,13 @@ def rating_matrix_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     items = (pairs.select("item_id").distinct().join(known, "item_id", "left")
              .agg(F.count(F.lit(1)).alias("items"),
                   F.count_if(F.col("_known").isNull()).alias("missing_items")))
-    # The other one-row results ride along as scalar subqueries.
+    # The other one-row results ride along as one struct-valued scalar
+    # subquery each; they share the (user, item) shuffle with the main query.
+    u = users.select(F.struct("users", "hot_user_lines")).scalar()
+    i = items.select(F.struct("items", "missing_items")).scalar()
     row = totals.select(
-        "*",
-        users.select("users").scalar().alias("users"),
-        users.select("hot_user_lines").scalar().alias("hot_user_lines"),
-        items.select("items").scalar().alias("items"),
-        items.select("missing_items").scalar().alias("missing_items"))
+        "*", u["users"].alias("users"), u["hot_user_lines"].alias("hot_user_lines"),
+        i["items"].alias("items"), i["missing_items"].alias("missing_items"))
     return row.select(
         "lines", "users", "items", "distinct_pairs",
         (F.col("lines") - F.col("distinct_pairs")).alias("repeated_pair_rows"),

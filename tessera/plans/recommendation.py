@@ -76,9 +76,11 @@ def split_counts(spark: SparkSession, root: str) -> DataFrame:
     return rt.split_counts(splits(spark, root))
 
 
-def rating_matrix_stats(spark: SparkSession, root: str) -> DataFrame:
+def rating_matrix_stats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Sizes, repeats, density and catalogue coverage of the rating matrix."""
-    return rt.rating_matrix_stats(ratings(spark, root), catalog(spark, root))
+    out = out_dir or run_dir(spark, "rating_matrix_stats")
+    return rt.rating_matrix_stats(ratings(spark, root), catalog(spark, root),
+                                  stage=lambda df: materialize(df, f"{out}/pairs"))
 
 
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
