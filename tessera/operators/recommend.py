@@ -88,13 +88,15 @@ def _salted_pairs(asked: DataFrame, candidates: DataFrame, items_per_bucket: int
 
 def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
                     k: int = 5, rank: int | None = None,
-                    items_per_bucket: int = 512) -> DataFrame:
+                    items_per_bucket: int = 512, stage=None) -> DataFrame:
     """Top ``k`` catalogue items of the requested genre for each request's user.
 
     Candidates are catalogue items known to the model whose genres match the
     request.  Items the user already rated may be recommended; an unknown
     user gets no rows.  Ties in the prediction go to the smaller item id.
     Output: ``(request_id, rank, item_id, title, prediction)``.
+    ``stage(df)``, when given, materialises the candidate table (genre text,
+    item, factors), which the bucketing reads twice.
     """
     keyed = requests.withColumn("genre_key", F.lower(F.col("genre")))
     query_keys = keyed.select("user_id", "genre_key").distinct()
@@ -103,6 +105,8 @@ def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
     items = factors.filter(F.col("side") == "item").select(
         F.col("id").alias("item_id"), F.col("factors").alias("vf"))
     candidates = genre_matches(query_keys, catalog).join(items, "item_id", "inner")
+    if stage is not None:
+        candidates = stage(candidates)
     asked = query_keys.join(users, "user_id", "inner")
     pairs = _salted_pairs(asked, candidates, items_per_bucket)
     score = dot_fixed(F.col("uf"), F.col("vf"), rank) if rank else dot(F.col("uf"), F.col("vf"))

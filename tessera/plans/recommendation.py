@@ -136,11 +136,17 @@ def baseline_improvement_formula(spark: SparkSession, root: str) -> DataFrame:
     return out.select("model_rmse", "baseline_rmse", "improvement_pct")
 
 
-def recommend_formula(spark: SparkSession, root: str) -> DataFrame:
+def _stage(spark: SparkSession, out: str | None, job: str):
+    base = out or run_dir(spark, job)
+    return lambda df: materialize(df, f"{base}/candidates")
+
+
+def recommend_formula(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Top 5 items of the requested genre per request, by the formula model."""
     s = splits(spark, root)
     return rec.recommend_top_k(requests(spark, root), catalog(spark, root),
-                               rt.formula_factors(s, RANK_FORMULA), TOP_K, RANK_FORMULA)
+                               rt.formula_factors(s, RANK_FORMULA), TOP_K, RANK_FORMULA,
+                               stage=_stage(spark, out_dir, "recommend_formula"))
 
 
 def als_fixed_start(spark: SparkSession, root: str, rank: int = RANK_FORMULA,
@@ -219,7 +225,7 @@ def recommend_top5(spark: SparkSession, root: str, out_dir: str | None = None) -
     _, best, tables = tune(spark, s, out)
     factors, _, rank = tables[best]
     return rec.recommend_top_k(requests(spark, root), catalog(spark, root), factors,
-                               TOP_K, rank)
+                               TOP_K, rank, stage=_stage(spark, out, "recommend_top5"))
 
 
 def save_best_recommender(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -254,7 +260,8 @@ def recommendation_run(spark: SparkSession, root: str, out_dir: str | None = Non
     s = _train_table(spark, root, out)
     tuning, best, tables = tune(spark, s, out, grid, max_iter)
     factors, _, rank = tables[best]
-    recs = rec.recommend_top_k(requests(spark, root), items, factors, k, rank)
+    recs = rec.recommend_top_k(requests(spark, root), items, factors, k, rank,
+                               stage=_stage(spark, out, "recommendation_run"))
     write_table(recs, f"{out}/recommendations")
     summary = rt.baseline_improvement(s, factors, rank)
     best_row = tuning.filter(F.col("is_best")).select(
