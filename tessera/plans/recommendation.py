@@ -299,7 +299,7 @@ def upsert_latest_ratings(spark: SparkSession, root: str, out_dir: str | None =
     if path_exists(spark, log_path):
         log = spark.read.parquet(log_path)
         done = {r["source_file"] for r in log.select("source_file").collect()}
-        version = log.agg(F.max("version")).scalar() or 0
+        version = log.agg(F.max("version")).first()[0] or 0
     pending = [r["source_file"] for r in arrivals if r["source_file"] not in done]
     step = files_per_merge or max(1, len(pending))
     for start in range(0, len(pending), step):
