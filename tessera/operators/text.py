@@ -4,15 +4,15 @@ Word vectors are tables ``(word, vector array<double>)``, whether learned by
 MLlib's Word2Vec or defined by a formula, so lookup and pooling run the same
 distributed plan for both: explode tokens, join the vector table (one row per
 word, so adaptive execution broadcasts it when it is small and splits hot
-words otherwise), and average per line with a vector aggregate that combines
-partial sums on the map side.
+words otherwise), regroup each line's token vectors and fold them in token
+order.  The tokens of one line all come from one input row, so a line's
+group is as large as that row, however much data there is.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,9 +73,14 @@ def mean_pool(tokens: DataFrame, vectors: DataFrame, dim: int,
     """
     occ = explode_tokens(tokens, key)
     looked = lookup_word_vectors(occ, vectors, dim, key)
-    pooled = looked.groupBy(key).agg(
-        Summarizer.mean(array_to_vector(F.col("vector"))).alias("_mean"))
-    pooled = pooled.select(key, vector_to_array(F.col("_mean")).alias("_pooled"))
+    # Regroup each line's own token vectors (bounded by that one line) and fold
+    # them in token order, so equal lines always sum in the same order.
+    per_line = looked.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("pos", "vector"))).alias("_vs"))
+    total = F.aggregate(F.col("_vs"), zeros(dim),
+                        lambda acc, e: F.zip_with(acc, e["vector"], lambda x, y: x + y))
+    pooled = per_line.select(
+        key, F.transform(total, lambda v: v / F.size(F.col("_vs"))).alias("_pooled"))
     return tokens.join(pooled, key, "left").select(
         key,
         F.when(F.col("tokens").isNull(), F.lit(None))

@@ -185,22 +185,36 @@ def fit_als(spark: SparkSession, root: str, rank: int = 8, reg_param: float = 0.
     return spark.read.parquet(f"{out}/factors").select("side", "id", "factors")
 
 
-def tune(spark: SparkSession, s: DataFrame, out: str, grid=als_ops.GRID, max_iter: int = 10):
+def tune(spark: SparkSession, s: DataFrame, out: str, grid=als_ops.GRID, max_iter: int = 10,
+         parallelism: int = 4):
     """Fit every grid point on train, score validation, write the tuning table.
 
-    Returns the tuning table, the best grid index and the factor tables by
-    index.  The fits run one after another on the same materialised input.
+    Grid points are independent Spark jobs on the same materialised input, so
+    up to ``parallelism`` of them run at once.  Returns the tuning table, the
+    best grid index (lowest validation RMSE, lower index on a tie) and the
+    factor tables by index.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
     train = s.filter(F.col("split") == "train")
-    rows, tables = [], {}
-    for idx, (rank, reg) in enumerate(grid):
+
+    def fit_and_score(idx: int):
+        rank, reg = grid[idx]
         model = als_ops.fit_als(train, rank, reg, max_iter)
         path = f"{out}/grid/{idx}/factors"
         write_table(als_ops.factor_table(model), path)
         factors = spark.read.parquet(path)
-        tables[idx] = (factors, model, rank)
         score = rt.rmse_by_split(s, factors, ("validation",), rank).first()
-        rows.append((idx, rank, float(reg), max_iter, score["rmse"], int(score["scored_rows"])))
+        row = (idx, rank, float(reg), max_iter, score["rmse"], int(score["scored_rows"]))
+        return row, (factors, model, rank)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        task = inheritable_thread_target(spark)(fit_and_score)
+        results = list(pool.map(task, range(len(grid))))
+    rows = [r for r, _ in results]
+    tables = {r[0]: t for r, t in results}
     ranked = sorted(rows, key=lambda r: (r[4] is None, r[4] if r[4] is not None else 0.0, r[0]))
     best = ranked[0][0]
     table = spark.createDataFrame(

@@ -151,3 +151,17 @@ def test_streamed_ridge_equals_batch_fit(spark, scratch):
     got = [r.coefficient for r in ridge_stream.read_latest(spark, f"{scratch}/coef").orderBy("term").collect()]
     batch = linalg.fit_ridge(spark.createDataFrame(all_rows, MATRIX_ROWS))
     assert np.allclose(got, batch)
+
+
+def test_table_pooling_equals_word2vec_transform(spark):
+    rng = np.random.default_rng(4)
+    words = [f"t{j}" for j in range(12)]
+    titles = [(n, " ".join(rng.choice(words, 6)) + (" unseen" if n % 5 == 0 else ""))
+              for n in range(400)]
+    toks = tx.tokenize_lines(spark.createDataFrame(titles, "line_no long, value string"))
+    model = tx.fit_word2vec(toks, dim=10, min_count=5, seed=3)
+    ours = {r.line_no: np.array(r.vector)
+            for r in tx.mean_pool(toks, tx.word_vector_table(model), 10).collect()}
+    theirs = {r.line_no: r._w2v.toArray() for r in model.transform(toks).collect()}
+    for k, v in theirs.items():
+        assert np.allclose(ours[k], v, atol=1e-6)
