@@ -99,7 +99,7 @@ DAILY_RATING_COUNTS_SQL = """
 WITH ratings AS (
   SELECT CAST(p[1] AS INTEGER) AS user_id, CAST(array_to_string(p[4:], '::') AS BIGINT) AS ts
   FROM (SELECT string_split(value, '::') AS p FROM rating_lines))
-SELECT CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS ratings,
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, count(*) AS ratings,
        count(DISTINCT user_id) AS users
 FROM ratings GROUP BY 1
 """

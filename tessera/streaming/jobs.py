@@ -78,8 +78,7 @@ def ingest_flights(lines: DataFrame, out: str, checkpoint: str,
 
 def _changelog_writer(out: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     return write
 
 
@@ -118,8 +117,10 @@ def daily_rating_counts(lines: DataFrame, out: str, checkpoint: str,
     ratings is the sum of the counts and users the number of keys.  No
     watermark drops late lines: a line weeks late still lands on its day.
     """
-    parsed = ingest.parse_ratings(lines).select(
-        F.to_date(F.timestamp_seconds(F.col("ts"))).alias("day"), "user_id")
+    # Whole days since the epoch, floored, so the UTC day does not depend on
+    # the session time zone and negative times fall in 1969.
+    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int"))
+    parsed = ingest.parse_ratings(lines).select(day.alias("day"), "user_id")
     counts = parsed.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("lines"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_changelog_writer(out)))
