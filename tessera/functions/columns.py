@@ -18,10 +18,6 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 TWO_POW_32 = 4294967296
 
 
-def col_(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 # ---------------------------------------------------------------- parsing
 
 def parse_int(text: Column) -> Column:
@@ -126,10 +122,6 @@ def sq_distance_to(point: Column, center: Sequence[float]) -> Column:
     return total
 
 
-def norm(a: Column) -> Column:
-    return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v * v))
-
-
 def zeros(dim: int) -> Column:
     return F.array_repeat(F.lit(0.0), dim)
 

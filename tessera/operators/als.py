@@ -43,7 +43,14 @@ def als_estimator(rank: int = 8, reg_param: float = 0.1, max_iter: int = 10,
 
 def fit_als(train: DataFrame, rank: int = 8, reg_param: float = 0.1, max_iter: int = 10,
             seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALSModel:
-    """Train ALS on explicit ratings; every line counts, repeats included."""
+    """Train ALS on explicit ratings; every line counts, repeats included.
+
+    ``blocks`` (user and item blocks) defaults to the session's default
+    parallelism, so the factor updates spread over the whole cluster rather
+    than MLlib's fixed ten blocks.
+    """
+    if blocks is None:
+        blocks = max(1, train.sparkSession.sparkContext.defaultParallelism)
     return als_estimator(rank, reg_param, max_iter, seed, blocks).fit(
         train.select("user_id", "item_id", "rating"))
 

@@ -10,7 +10,6 @@ with no such setting gets a fresh temporary folder, as tests do.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,15 +58,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be inspected."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asking the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -76,10 +66,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(hadoop_conf).exists(p)
 
 
-def exists_locally(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on the session's Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -271,3 +271,31 @@ def test_tree_learns_categorical_rule(spark):
     model = fl.fit_tree(df, {0: 31}, max_depth=1, max_bins=32)
     pred = fl.predict(model, df, {0: 31})
     assert pred.filter("label != prediction").count() == 0
+
+
+def test_pair_rated_twice_gives_two_rows_not_four(spark):
+    splits = spark.createDataFrame(
+        [(0, 1, 1, 4.0, 8, "test"), (1, 1, 1, 2.0, 9, "test"), (2, 1, 1, 3.0, 1, "train")],
+        "line_no long, user_id int, item_id int, rating double, ts long, split string")
+    factors = rt.formula_factors(splits, 8)
+    joined = rt.join_predictions(splits, factors, "test", 8)
+    assert sorted(r.line_no for r in joined.collect()) == [0, 1]
+    assert rt.score_pairs(splits.filter("split = 'test'"), factors, 8).count() == 1
+
+
+def test_unseen_category_value_fails(spark):
+    flights = spark.createDataFrame([(0, "AA", "X", "Y"), (1, "ZZ", "X", "Y")],
+                                    "line_no long, carrier string, origin string, dest string")
+    dictionary = fl.category_dictionary(flights.filter("carrier = 'AA'"))
+    with pytest.raises(Exception):
+        fl.encode_categories(flights, dictionary).collect()
+
+
+def test_dictionary_keeps_values_exactly(spark):
+    flights = spark.createDataFrame(
+        [(0, "Q4", "K4R", ""), (1, "q4", "K4R ", "B"), (2, "Q4", "A", "B")],
+        "line_no long, carrier string, origin string, dest string")
+    got = {(r.feature, r.value): r.code for r in fl.category_dictionary(flights).collect()}
+    assert got == {("carrier", "Q4"): 0, ("carrier", "q4"): 1, ("origin", "A"): 0,
+                   ("origin", "K4R"): 1, ("origin", "K4R "): 2, ("dest", ""): 0,
+                   ("dest", "B"): 1}
