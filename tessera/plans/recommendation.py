@@ -48,6 +48,15 @@ def stand_in_factors(spark: SparkSession, root: str) -> DataFrame:
     return rt.formula_factors(splits(spark, root), RANK_FORMULA)
 
 
+def typed_splits(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Parse the rating lines once into ``<out>/splits``; later branches read that.
+
+    Jobs that use the ratings in several branches (factor ids, lines to score,
+    baselines) would otherwise parse the raw text once per branch.
+    """
+    return materialize(splits(spark, root), f"{out}/splits")
+
+
 # ---------------------------------------------------------------- ingestion
 
 def ingest_ratings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -110,28 +119,28 @@ def approx_item_raters(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stand-in model
 
-def score_pairs_formula(spark: SparkSession, root: str) -> DataFrame:
+def score_pairs_formula(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Predictions of the formula model for distinct test pairs it knows."""
-    s = splits(spark, root)
+    s = typed_splits(spark, root, out_dir or run_dir(spark, "score_pairs_formula"))
     test_pairs = s.filter(F.col("split") == "test")
     return rt.score_pairs(test_pairs, rt.formula_factors(s, RANK_FORMULA), RANK_FORMULA)
 
 
-def join_predictions_formula(spark: SparkSession, root: str) -> DataFrame:
+def join_predictions_formula(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each scorable test line with the formula model's prediction."""
-    s = splits(spark, root)
+    s = typed_splits(spark, root, out_dir or run_dir(spark, "join_predictions_formula"))
     return rt.join_predictions(s, rt.formula_factors(s, RANK_FORMULA), "test", RANK_FORMULA)
 
 
-def rmse_formula(spark: SparkSession, root: str) -> DataFrame:
+def rmse_formula(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validation and test RMSE of the formula model over the lines it can score."""
-    s = splits(spark, root)
+    s = typed_splits(spark, root, out_dir or run_dir(spark, "rmse_formula"))
     return rt.rmse_by_split(s, rt.formula_factors(s, RANK_FORMULA), rank=RANK_FORMULA)
 
 
-def baseline_improvement_formula(spark: SparkSession, root: str) -> DataFrame:
+def baseline_improvement_formula(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Percent by which the formula model's test RMSE beats the mean baseline."""
-    s = splits(spark, root)
+    s = typed_splits(spark, root, out_dir or run_dir(spark, "baseline_improvement_formula"))
     out = rt.baseline_improvement(s, rt.formula_factors(s, RANK_FORMULA), RANK_FORMULA)
     return out.select("model_rmse", "baseline_rmse", "improvement_pct")
 
@@ -143,10 +152,11 @@ def _stage(spark: SparkSession, out: str | None, job: str):
 
 def recommend_formula(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Top 5 items of the requested genre per request, by the formula model."""
-    s = splits(spark, root)
+    out = out_dir or run_dir(spark, "recommend_formula")
+    s = typed_splits(spark, root, out)
     return rec.recommend_top_k(requests(spark, root), catalog(spark, root),
                                rt.formula_factors(s, RANK_FORMULA), TOP_K, RANK_FORMULA,
-                               stage=_stage(spark, out_dir, "recommend_formula"))
+                               stage=_stage(spark, out, "recommend_formula"))
 
 
 def als_fixed_start(spark: SparkSession, root: str, rank: int = RANK_FORMULA,
@@ -170,7 +180,7 @@ def als_fixed_start(spark: SparkSession, root: str, rank: int = RANK_FORMULA,
 
 def _train_table(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the split ratings once; every fit and evaluation reads that table."""
-    return materialize(splits(spark, root), f"{out}/splits")
+    return typed_splits(spark, root, out)
 
 
 def fit_als(spark: SparkSession, root: str, rank: int = 8, reg_param: float = 0.1,
