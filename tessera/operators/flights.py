@@ -48,6 +48,14 @@ def report_by_file(flagged: DataFrame) -> DataFrame:
     return with_bad_share(agg, ("source_file",))
 
 
+def bad_line_reasons(flagged: DataFrame) -> DataFrame:
+    """``(reason, lines)``: bad flight lines by the first rule they break."""
+    from tessera.sources.ingest import bad_line_reason
+
+    return (bad_line_reason(flagged).filter(~F.col("is_valid"))
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("lines")))
+
+
 def with_bad_share(agg: DataFrame, keys=()) -> DataFrame:
     bad = F.col("total_lines") - F.col("valid_lines")
     pct = F.try_divide(bad.cast("double"), F.col("total_lines").cast("double")) * 100

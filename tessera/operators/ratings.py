@@ -254,3 +254,31 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "item_id").agg(best).select(
         "user_id", "item_id", F.col("_b.rating").alias("rating"), F.col("_b.ts").alias("ts"),
         F.col("_b.line_no").alias("line_no"))
+
+
+LAG_BUCKETS = ((None, -1, "lands before its time"), (0, 0, "same day"), (1, 2, "1-2 days"),
+               (3, 7, "3-7 days"), (8, 30, "8-30 days"), (31, 60, "31-60 days"),
+               (61, None, "over 60 days"))
+
+
+def arrival_lag(lines: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(lag, lines, first_days, last_days)``: rating lines by landing delay.
+
+    The delay is the whole number of days from the rating time ``ts`` to the
+    moment the line landed (``received_at``).  This is what decides how long
+    a streaming job must keep a day open for late lines.
+    """
+    landed = lines.select("line_no", F.unix_seconds("received_at").alias("_landed"))
+    days = F.floor((F.col("_landed") - F.col("ts")) / F.lit(86400)).cast("long")
+    lagged = ratings.select("line_no", "ts").join(landed, "line_no").select(days.alias("d"))
+    bucket = None
+    for low, high, name in LAG_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (F.col("d") >= low)
+        if high is not None:
+            cond = cond & (F.col("d") <= high)
+        bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
+    return lagged.groupBy(bucket.alias("lag")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("d").alias("first_days"),
+        F.max("d").alias("last_days"))

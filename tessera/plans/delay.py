@@ -52,6 +52,11 @@ def flight_report_by_file(spark: SparkSession, root: str) -> DataFrame:
     return fl.report_by_file(flagged(spark, root))
 
 
+def flight_bad_line_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Bad flight lines counted by the first rule they break, to direct fixes upstream."""
+    return fl.bad_line_reasons(flagged(spark, root))
+
+
 def delay_label(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
     """Each valid flight labelled delayed (1.0) when its delay exceeds the threshold."""
     return fl.delay_label(valid(spark, root), threshold).select("line_no", "dep_delay", "label")
@@ -299,3 +304,20 @@ SELECT count(*) AS rows,
        CASE WHEN count(*) > 0 THEN count(*) FILTER (
          WHERE (CASE WHEN features[3] > 1800.5 THEN 1.0 ELSE 0.0 END) <> label)::DOUBLE / count(*) END AS error_rate
 FROM features"""
+
+FLIGHT_BAD_LINE_REASONS_SQL = f"""WITH {FLIGHTS_CTE}
+SELECT CASE WHEN value = '' THEN 'empty line'
+            WHEN n < 17 THEN 'fewer than 17 fields'
+            WHEN day_of_month IS NULL OR NOT day_of_month BETWEEN 1 AND 31 THEN 'day of month'
+            WHEN day_of_week IS NULL OR NOT day_of_week BETWEEN 1 AND 7 THEN 'day of week'
+            WHEN flight_number IS NULL THEN 'flight number'
+            WHEN sched_dep IS NULL THEN 'scheduled departure'
+            WHEN actual_dep IS NULL THEN 'actual departure'
+            WHEN dep_delay IS NULL THEN 'departure delay'
+            WHEN sched_arr IS NULL THEN 'scheduled arrival'
+            WHEN actual_arr IS NULL THEN 'actual arrival'
+            WHEN arr_delay IS NULL THEN 'arrival delay'
+            WHEN sched_elapsed IS NULL THEN 'scheduled elapsed time'
+            ELSE 'distance' END AS reason,
+       count(*) AS lines
+FROM flagged WHERE NOT is_valid GROUP BY 1"""

@@ -92,6 +92,11 @@ def rating_matrix_stats(spark: SparkSession, root: str, out_dir: str | None = No
                                   stage=lambda df: materialize(df, f"{out}/pairs"))
 
 
+def rating_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Rating lines by days between rating time and landing, to size lateness allowances."""
+    return rt.arrival_lag(read_table(spark, root, "rating_lines"), ratings(spark, root))
+
+
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating of train plus validation and its RMSE on test."""
     return rt.mean_baseline(splits(spark, root))
@@ -482,3 +487,13 @@ UPSERT_LATEST_RATINGS_SQL = f"""WITH {RATINGS_CTE}
 SELECT user_id, item_id, rating, ts, line_no FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, line_no DESC) AS rn
   FROM ratings) WHERE rn = 1"""
+
+RATING_ARRIVAL_LAG_SQL = f"""WITH {RATINGS_CTE},
+lagged AS (
+  SELECT CAST(floor((epoch(l.received_at) - r.ts) / 86400) AS BIGINT) AS d
+  FROM ratings r JOIN rating_lines l ON l.line_no = r.line_no)
+SELECT CASE WHEN d < 0 THEN 'lands before its time' WHEN d = 0 THEN 'same day'
+            WHEN d <= 2 THEN '1-2 days' WHEN d <= 7 THEN '3-7 days' WHEN d <= 30 THEN '8-30 days'
+            WHEN d <= 60 THEN '31-60 days' ELSE 'over 60 days' END AS lag,
+       count(*) AS lines, min(d) AS first_days, max(d) AS last_days
+FROM lagged GROUP BY 1"""

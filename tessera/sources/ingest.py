@@ -166,13 +166,42 @@ def flag_flights(lines: DataFrame) -> DataFrame:
     cols += [field(parts, i).alias(name) for name, i in _TEXT_FIELDS.items()]
     cols += [parse_int(field(parts, i)).alias(name) for name, i in _INT_FIELDS.items()]
     cols += [parse_decimal(field(parts, i)).alias(name) for name, i in _DECIMAL_FIELDS.items()]
-    typed = split.select(*cols, F.size(parts).alias("_n"))
-    ok = ((F.col("_n") >= 17)
+    typed = split.select(*cols, F.size(parts).alias("field_count"))
+    ok = ((F.col("field_count") >= 17)
           & F.col("day_of_month").between(1, 31)
           & F.col("day_of_week").between(1, 7))
     for name in list(_INT_FIELDS) + list(_DECIMAL_FIELDS):
         ok = ok & F.col(name).isNotNull()
-    return typed.withColumn("is_valid", F.coalesce(ok, F.lit(False))).drop("_n")
+    return typed.withColumn("is_valid", F.coalesce(ok, F.lit(False)))
+
+
+# Checks of a flight line in field order, as (reason, column, lowest, highest).
+FLIGHT_CHECKS = [
+    ("day of month", "day_of_month", 1, 31),
+    ("day of week", "day_of_week", 1, 7),
+    ("flight number", "flight_number", None, None),
+    ("scheduled departure", "sched_dep", None, None),
+    ("actual departure", "actual_dep", None, None),
+    ("departure delay", "dep_delay", None, None),
+    ("scheduled arrival", "sched_arr", None, None),
+    ("actual arrival", "actual_arr", None, None),
+    ("arrival delay", "arr_delay", None, None),
+    ("scheduled elapsed time", "sched_elapsed", None, None),
+    ("distance", "distance", None, None),
+]
+
+
+def bad_line_reason(flagged: DataFrame) -> DataFrame:
+    """Add ``reason``: the first rule a bad flight line breaks (null when valid)."""
+    reason = F.when(F.col("is_valid"), F.lit(None).cast("string")).when(
+        F.col("value") == "", F.lit("empty line")).when(
+        F.col("field_count") < 17, F.lit("fewer than 17 fields"))
+    for name, column, low, high in FLIGHT_CHECKS:
+        broken = F.col(column).isNull()
+        if low is not None:
+            broken = broken | ~F.col(column).between(low, high)
+        reason = reason.when(broken, F.lit(name))
+    return flagged.withColumn("reason", reason)
 
 
 def valid_flights(flagged: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ CASES = {
     "ingest_flights": (delay.ingest_flights, delay.INGEST_FLIGHTS_SQL),
     "flight_ingest_report": (delay.flight_ingest_report, delay.FLIGHT_INGEST_REPORT_SQL),
     "flight_report_by_file": (delay.flight_report_by_file, delay.FLIGHT_REPORT_BY_FILE_SQL),
+    "flight_bad_line_reasons": (delay.flight_bad_line_reasons, delay.FLIGHT_BAD_LINE_REASONS_SQL),
+    "rating_arrival_lag": (recommendation.rating_arrival_lag, recommendation.RATING_ARRIVAL_LAG_SQL),
     "delay_label": (delay.delay_label, delay.DELAY_LABEL_SQL),
     "category_dictionary": (delay.category_dictionary, delay.CATEGORY_DICTIONARY_SQL),
     "encode_categories": (delay.encode_categories, delay.ENCODE_CATEGORIES_SQL),
