@@ -156,10 +156,11 @@ def fit_word2vec(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return train_word_vectors(spark, root, out_dir or run_dir(spark, "fit_word2vec"))
 
 
-def train_headline_vectors(spark: SparkSession, root: str, out: str) -> DataFrame:
-    vectors = train_word_vectors(spark, root, out)
+def train_headline_vectors(spark: SparkSession, root: str, out: str, dim: int = DIM,
+                           min_count: int = MIN_COUNT, seed: int = 42) -> DataFrame:
+    vectors = train_word_vectors(spark, root, out, dim, min_count, seed)
     tok = spark.read.parquet(f"{out}/tokens")
-    return materialize(tx.mean_pool(tok, vectors, DIM), f"{out}/headline_vectors")
+    return materialize(tx.mean_pool(tok, vectors, dim), f"{out}/headline_vectors")
 
 
 def headline_vectors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -168,9 +169,10 @@ def headline_vectors(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def train_centers(spark: SparkSession, root: str, out: str, k: int = K,
-                  max_iter: int = KMEANS_ITER):
-    points = train_headline_vectors(spark, root, out)
-    model = cl.fit_kmeans(points, k, max_iter)
+                  max_iter: int = KMEANS_ITER, dim: int = DIM, min_count: int = MIN_COUNT,
+                  seed: int = 42):
+    points = train_headline_vectors(spark, root, out, dim, min_count, seed)
+    model = cl.fit_kmeans(points, k, max_iter, seed)
     table = cl.center_table(spark, model)
     write_table(table.coalesce(1), f"{out}/centers")
     centers = [list(c) for c in model.clusterCenters()]
@@ -189,10 +191,12 @@ def clustering_cost(spark: SparkSession, root: str, out_dir: str | None = None)
     return cl.clustering_cost(cl.assign_clusters(points, centers))
 
 
-def train_topics(spark: SparkSession, root: str, out: str):
-    points, centers, _ = train_centers(spark, root, out)
+def train_topics(spark: SparkSession, root: str, out: str, k: int = K,
+                 max_iter: int = KMEANS_ITER, dim: int = DIM, min_count: int = MIN_COUNT,
+                 top_words: int = TOP_WORDS, seed: int = 42):
+    points, centers, _ = train_centers(spark, root, out, k, max_iter, dim, min_count, seed)
     vectors = spark.read.parquet(f"{out}/word_vectors")
-    topics = materialize(cl.topic_labels(cl.nearest_words(vectors, centers, TOP_WORDS)),
+    topics = materialize(cl.topic_labels(cl.nearest_words(vectors, centers, top_words)),
                          f"{out}/topics")
     return points, centers, vectors, topics
 
@@ -204,18 +208,23 @@ def infer_topics(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return infer_with(new_tokens(spark, root), vectors, DIM, centers, topics)
 
 
-def headline_topics_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def headline_topics_run(spark: SparkSession, root: str, out_dir: str | None = None,
+                        k: int = K, max_iter: int = KMEANS_ITER, dim: int = DIM,
+                        min_count: int = MIN_COUNT, top_words: int = TOP_WORDS,
+                        members: int = MEMBERS, seed: int = 42) -> DataFrame:
     """The whole topic job: one row per headline with its cluster and topic.
 
-    Also writes the word vectors, centres, topic labels, the clustering cost
-    and up to 25 member titles per cluster under the run folder.
+    Writes under the run folder: the tokens, the word vectors, the headline
+    vectors, the centres, the topic labels, every headline's assignment, the
+    clustering cost and up to ``members`` member titles per cluster.
     """
     out = out_dir or run_dir(spark, "headline_topics_run")
-    points, centers, _, topics = train_topics(spark, root, out)
+    points, centers, _, topics = train_topics(spark, root, out, k, max_iter, dim, min_count,
+                                              top_words, seed)
     assigned = materialize(cl.assign_clusters(points, centers), f"{out}/assignments")
     write_table(cl.clustering_cost(assigned).coalesce(1), f"{out}/cost")
     tok = spark.read.parquet(f"{out}/tokens")
-    write_table(cl.cluster_members(assigned, titles(tok), MEMBERS), f"{out}/members")
+    write_table(cl.cluster_members(assigned, titles(tok), members), f"{out}/members")
     return (assigned.join(titles(tok), "line_no", "inner")
             .join(topics, "cluster_id", "left")
             .select("line_no", "title", "cluster_id", "topic"))
