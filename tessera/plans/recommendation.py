@@ -308,47 +308,68 @@ def recommendation_run(spark: SparkSession, root: str, out_dir: str | None = Non
 # ---------------------------------------------------------------- upsert
 
 def upsert_latest_ratings(spark: SparkSession, root: str, out_dir: str | None = None,
-                          files_per_merge: int | None = None) -> DataFrame:
+                          files_per_merge: int | None = None,
+                          compact_every: int = 16) -> DataFrame:
     """Keep one current rating per (user, item), merging landing files in arrival order.
 
-    The table lives in ``<out>/state/version=<n>``; ``<out>/merged_files``
-    records which landing files each version merged and is written only after
-    the version itself, so it is the commit record.  A rerun resumes at the
-    first unmerged file (ordered by its smallest line number); a version left
-    without a log entry by a crash is ignored.  ``files_per_merge`` bounds the
-    files merged per version (all pending files at once by default).  Each
-    merge is one aggregation over the current table and the new lines.
+    Layout under ``out``: ``state/version=<n>`` holds, for merge n, the
+    latest line per pair among the files it merged (a delta), or the whole
+    table when the merge was a compaction; ``merged_files`` records each
+    merged file with its version and whether that version is a full table.
+    The log row is written after its version, so it is the commit record: a
+    version without one (a crash mid-merge) is ignored, and a rerun resumes
+    at the first unmerged file, ordered by smallest line number.
+
+    A merge therefore costs the size of the new files, not of the table.
+    The current table is the latest line per pair over the last full version
+    and the deltas after it; every ``compact_every`` merges it is written out
+    as a new full version so reads stay short.  Merging a file again changes
+    nothing: the latest line per pair is the same.
     """
     out = out_dir or run_dir(spark, "upsert_latest_ratings")
     lines = read_table(spark, root, "rating_lines")
     arrivals = (lines.groupBy("source_file").agg(F.min("line_no").alias("first_line_no"))
                 .orderBy("first_line_no", "source_file").collect())
     log_path = f"{out}/merged_files"
-    done, version = set(), 0
+    log_schema = "source_file string, version long, full boolean"
+    done, versions = set(), []
     if path_exists(spark, log_path):
-        log = spark.read.parquet(log_path)
-        done = {r["source_file"] for r in log.select("source_file").collect()}
-        version = log.agg(F.max("version")).first()[0] or 0
+        log = spark.read.schema(log_schema).parquet(log_path)
+        for r in log.select("source_file", "version", "full").collect():
+            done.add(r["source_file"])
+            versions.append((r["version"], r["full"]))
+    committed = sorted(set(versions))
+
+    def current() -> DataFrame | None:
+        if not committed:
+            return None
+        base = max([v for v, full in committed if full] or [committed[0][0]])
+        live = sorted({v for v, _ in committed if v >= base})
+        paths = [f"{out}/state/version={v}" for v in live]
+        return rt.latest_per_pair(spark.read.schema(ingest.RATINGS).parquet(*paths))
+
     pending = [r["source_file"] for r in arrivals if r["source_file"] not in done]
     step = files_per_merge or max(1, len(pending))
+    version = max([v for v, _ in committed] or [0])
     for start in range(0, len(pending), step):
         chunk = pending[start:start + step]
-        new = ingest.parse_ratings(lines.filter(F.col("source_file").isin(chunk)))
-        current = new
-        if version:
-            state = spark.read.schema(ingest.RATINGS).parquet(f"{out}/state/version={version}")
-            current = state.select(*new.columns).unionByName(new)
         version += 1
-        write_table(rt.latest_per_pair(current), f"{out}/state/version={version}",
-                    mode="overwrite")
-        entries = spark.createDataFrame([(f, version) for f in chunk],
-                                        "source_file string, version long")
+        delta = rt.latest_per_pair(
+            ingest.parse_ratings(lines.filter(F.col("source_file").isin(chunk))))
+        full = version % compact_every == 0
+        table = delta
+        if full and committed:
+            table = rt.latest_per_pair(current().unionByName(delta))
+        write_table(table.select(*ingest.RATINGS.fieldNames()),
+                    f"{out}/state/version={version}", mode="overwrite")
+        entries = spark.createDataFrame([(f, version, full) for f in chunk], log_schema)
         write_table(entries.coalesce(1), log_path, mode="append")
-    if not version:
+        committed.append((version, full))
+    result = current()
+    if result is None:
         return spark.createDataFrame([], "user_id int, item_id int, rating double, ts long, "
                                          "line_no long")
-    return spark.read.parquet(f"{out}/state/version={version}").select(
-        "user_id", "item_id", "rating", "ts", "line_no")
+    return result.select("user_id", "item_id", "rating", "ts", "line_no")
 
 
 # ---------------------------------------------------------------- reference SQL

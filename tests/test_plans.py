@@ -44,19 +44,22 @@ def _landing(spark, n_files=4, per_file=25):
     return spark.createDataFrame(rows, RATING_LINES)
 
 
-def test_upsert_one_at_a_time_equals_all_at_once(spark, scratch, monkeypatch):
+def test_upsert_one_at_a_time_equals_all_at_once(spark, scratch):
     lines = _landing(spark)
     root = f"{scratch}/tables"
     lines.coalesce(1).write.parquet(f"{root}/rating_lines_tmp")
     files = [f for f in os.listdir(f"{root}/rating_lines_tmp") if f.endswith(".parquet")]
     os.rename(f"{root}/rating_lines_tmp/{files[0]}", f"{root}/rating_lines.parquet")
-    one = recommendation.upsert_latest_ratings(spark, root, f"{scratch}/one", files_per_merge=1)
+    one = recommendation.upsert_latest_ratings(spark, root, f"{scratch}/one", files_per_merge=1,
+                                               compact_every=3)
     all_ = recommendation.upsert_latest_ratings(spark, root, f"{scratch}/all")
     assert sorted(one.collect()) == sorted(all_.collect())
-    again = recommendation.upsert_latest_ratings(spark, root, f"{scratch}/one", files_per_merge=1)
+    again = recommendation.upsert_latest_ratings(spark, root, f"{scratch}/one", files_per_merge=1,
+                                                 compact_every=3)
     assert sorted(again.collect()) == sorted(one.collect())
     log = spark.read.parquet(f"{scratch}/one/merged_files")
     assert log.count() == 4 and log.agg(F.max("version")).first()[0] == 4
+    assert [r.version for r in log.filter("full").collect()] == [3]
     from tessera.sources import ingest
     expected = rt.latest_per_pair(ingest.parse_ratings(lines))
     assert sorted(one.collect()) == sorted(expected.select(*one.columns).collect())
