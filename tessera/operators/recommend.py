@@ -12,11 +12,12 @@ the two), and requests meet items through ordinary equi-joins:
 
     request text  ==  substring of genres string  ->  genres string  ->  items
 
-Ranking keeps a bounded number of rows per request at every stage:
-``row_number() <= k`` becomes a partial ``WindowGroupLimit`` before the
-shuffle and a final one after it.  Requests are first reduced to distinct
-``(user, text)`` keys, so a user who asks for the same genre many times is
-scored once.
+Scoring never forms one row per (request, item) pair: candidates are
+grouped into item blocks, each (request key, block) is scored with one
+matrix-vector product in an Arrow-batched NumPy kernel that keeps only its
+best k, and ``row_number() <= k`` merges the blocks' winners.  Requests are
+first reduced to distinct ``(user, text)`` keys, so a user who asks for the
+same genre many times is scored once.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import dot, dot_fixed
-
 
 def _substrings(text: str, max_len: str) -> F.Column:
     """All substrings of ``text`` of length 0..``max_len`` (both SQL expressions)."""
@@ -68,22 +67,66 @@ def distinct_genres(catalog: DataFrame) -> DataFrame:
     return names.groupBy("genre").agg(F.count_distinct("item_id").alias("items"))
 
 
-def _salted_pairs(asked: DataFrame, candidates: DataFrame, items_per_bucket: int) -> DataFrame:
-    """Join query keys with their candidate items, spreading big genres over buckets.
-
-    A genre text matching many items (the empty text matches all of them)
-    would put all of its pairs in one task.  Its candidates are split into
-    ``ceil(n / items_per_bucket)`` buckets by item hash and each query key of
-    that genre is repeated once per bucket, so every join task handles at
-    most ``items_per_bucket`` candidates per key.
+def _top_k_kernel(k: int):
+    """Score each (query key, item block) row with one product; keep its top ``k``."""
+    import numpy as np
+    import pyarrow as pa
+
+    def run(batches):
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            users = b.column("user_id").to_numpy(zero_copy_only=False)
+            keys = b.column("genre_key").to_pylist()
+            uf = b.column("uf")
+            rank = len(uf[0]) if len(uf) else 0
+            u = uf.flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+            blocks = b.column("_items")
+            offsets = blocks.offsets.to_numpy()
+            flat = blocks.flatten()
+            ids = flat.field("item_id").to_numpy(zero_copy_only=False)
+            vf = flat.field("vf").flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+            out_u, out_k, out_i, out_p = [], [], [], []
+            for row in range(b.num_rows):
+                lo, hi = offsets[row], offsets[row + 1]
+                scores = vf[lo:hi] @ u[row]
+                block_ids = ids[lo:hi]
+                top = np.lexsort((block_ids, -scores))[:k]
+                out_u.extend([users[row]] * len(top))
+                out_k.extend([keys[row]] * len(top))
+                out_i.extend(block_ids[top].tolist())
+                out_p.extend(scores[top].tolist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_u, pa.int32()), pa.array(out_k, pa.string()),
+                 pa.array(out_i, pa.int32()), pa.array(out_p, pa.float64())],
+                names=["user_id", "genre_key", "item_id", "prediction"])
+
+    return run
+
+
+def _block_top_k(asked: DataFrame, candidates: DataFrame, k: int,
+                 items_per_bucket: int) -> DataFrame:
+    """Per query key, the top ``k`` candidates of each item block of its genre.
+
+    A genre's candidates are split into ``ceil(n / items_per_bucket)`` blocks
+    by item hash, each collected into one row (about ``items_per_bucket``
+    items, a bound set by the parameter, not by the data).  Each query key
+    meets each block of its genre once; the NumPy kernel scores the block
+    with one matrix-vector product and keeps its best ``k``.  No row per
+    (key, item) pair is ever formed, and a genre matching every item is
+    spread over many blocks and tasks.
     """
     buckets = candidates.groupBy("genre_key").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(items_per_bucket)).cast("int").alias("_buckets"))
-    cand = candidates.join(buckets, "genre_key").withColumn(
-        "_salt", F.pmod(F.xxhash64("item_id"), F.col("_buckets")).cast("int")).drop("_buckets")
+    blocks = (candidates.join(buckets, "genre_key")
+              .withColumn("_salt", F.pmod(F.xxhash64("item_id"), F.col("_buckets")).cast("int"))
+              .groupBy("genre_key", "_salt")
+              .agg(F.collect_list(F.struct("item_id", "vf")).alias("_items")))
     keys = asked.join(buckets, "genre_key").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets")
-    return keys.join(cand, ["genre_key", "_salt"], "inner").drop("_salt")
+    pairs = keys.join(blocks, ["genre_key", "_salt"], "inner")
+    return pairs.select("user_id", "genre_key", "uf", "_items").mapInArrow(
+        _top_k_kernel(k), "user_id int, genre_key string, item_id int, prediction double")
 
 
 def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
@@ -96,7 +139,8 @@ def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
     user gets no rows.  Ties in the prediction go to the smaller item id.
     Output: ``(request_id, rank, item_id, title, prediction)``.
     ``stage(df)``, when given, materialises the candidate table (genre text,
-    item, factors), which the bucketing reads twice.
+    item, factors), which the blocking reads twice.  ``rank`` (the factor
+    width) is accepted for symmetry with the scoring operators.
     """
     keyed = requests.withColumn("genre_key", F.lower(F.col("genre")))
     query_keys = keyed.select("user_id", "genre_key").distinct()
@@ -108,9 +152,7 @@ def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
     if stage is not None:
         candidates = stage(candidates)
     asked = query_keys.join(users, "user_id", "inner")
-    pairs = _salted_pairs(asked, candidates, items_per_bucket)
-    score = dot_fixed(F.col("uf"), F.col("vf"), rank) if rank else dot(F.col("uf"), F.col("vf"))
-    scored = pairs.select("user_id", "genre_key", "item_id", score.alias("prediction"))
+    scored = _block_top_k(asked, candidates, k, items_per_bucket)
     w = Window.partitionBy("user_id", "genre_key").orderBy(F.desc("prediction"), "item_id")
     top = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     titled = top.join(catalog.select("item_id", "title"), "item_id", "inner")
