@@ -42,12 +42,13 @@ def vocabulary(occurrences: DataFrame, min_count: int = 5) -> DataFrame:
 def frequent_tokens(occurrences: DataFrame, share: float = 0.001) -> DataFrame:
     """``(token, count_estimate)`` for tokens making up at least ``share`` of all tokens.
 
-    The counts are exact (so within any error bound); the total comes from a
-    scalar subquery over the same occurrences, and the per-token counts are
-    combined on the map side, so a very common token costs one row per task.
+    The counts are exact (so within any error bound) and combined on the map
+    side, so a very common token costs one row per task.  The total is the
+    sum of the per-token counts, a scalar subquery over the same aggregation,
+    whose shuffle Spark reuses: the tokens are read once.
     """
-    total = occurrences.agg(F.count(F.lit(1)).alias("n")).scalar()
     counts = occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("count_estimate"))
+    total = counts.agg(F.sum("count_estimate")).scalar()
     return counts.filter(F.col("count_estimate") >= total * F.lit(share))
 
 
