@@ -185,17 +185,14 @@ def delay_tree_run(spark: SparkSession, root: str, out_dir: str | None = None,
     model.write().save(f"{out}/model")
     write_table(fl.describe_tree(spark, model).coalesce(1), f"{out}/tree_text")
     errors = fl.error_rate(fl.predict(model, split.filter(F.col("split") == "test"), arities))
-    sizes = dictionary.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("n"))
-
-    def size_of(name):
-        return sizes.filter(F.col("feature") == name).select("n").scalar()
-
+    sizes = dictionary.agg(*[F.count_if(F.col("feature") == f).cast("int").alias(f)
+                             for f in fl.CATEGORY_COLUMNS])
+    n = sizes.select(F.struct(*fl.CATEGORY_COLUMNS)).scalar()
+    e = errors.select(F.struct("test_rows", "wrong_rows", "error_rate")).scalar()
     row = report.select(
-        "*", size_of("carrier").alias("carriers"), size_of("origin").alias("origins"),
-        size_of("dest").alias("dests"),
-        errors.select("test_rows").scalar().alias("test_rows"),
-        errors.select("wrong_rows").scalar().alias("wrong_rows"),
-        errors.select("error_rate").scalar().alias("error_rate"))
+        "*", n["carrier"].alias("carriers"), n["origin"].alias("origins"),
+        n["dest"].alias("dests"), e["test_rows"].alias("test_rows"),
+        e["wrong_rows"].alias("wrong_rows"), e["error_rate"].alias("error_rate"))
     write_table(row.coalesce(1), f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 

@@ -296,11 +296,11 @@ def recommendation_run(spark: SparkSession, root: str, out_dir: str | None = Non
     best_row = tuning.filter(F.col("is_best")).select(
         F.col("rank").alias("best_rank"), F.col("reg_param").alias("best_reg_param"),
         F.col("max_iter").alias("best_max_iter"), "validation_rmse")
-    row = best_row.select(
-        "*", *[summary.select(c).scalar().alias(a) for c, a in (
-            ("model_rmse", "test_rmse"), ("test_scored_rows", "test_scored_rows"),
-            ("test_rows", "test_rows"), ("mean_rating", "mean_rating"),
-            ("baseline_rmse", "baseline_rmse"), ("improvement_pct", "improvement_pct"))])
+    fields = (("model_rmse", "test_rmse"), ("test_scored_rows", "test_scored_rows"),
+              ("test_rows", "test_rows"), ("mean_rating", "mean_rating"),
+              ("baseline_rmse", "baseline_rmse"), ("improvement_pct", "improvement_pct"))
+    test = summary.select(F.struct(*[c for c, _ in fields])).scalar()
+    row = best_row.select("*", *[test[c].alias(a) for c, a in fields])
     write_table(row.coalesce(1), f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
