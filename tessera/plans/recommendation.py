@@ -312,13 +312,14 @@ def upsert_latest_ratings(spark: SparkSession, root: str, out_dir: str | None =
                           compact_every: int = 16) -> DataFrame:
     """Keep one current rating per (user, item), merging landing files in arrival order.
 
-    Layout under ``out``: ``state/version=<n>`` holds, for merge n, the
+    Layout under ``out``: ``state/<version>-<id>`` holds, for merge n, the
     latest line per pair among the files it merged (a delta), or the whole
     table when the merge was a compaction; ``merged_files`` records each
-    merged file with its version and whether that version is a full table.
-    The log row is written after its version, so it is the commit record: a
-    version without one (a crash mid-merge) is ignored, and a rerun resumes
-    at the first unmerged file, ordered by smallest line number.
+    merged file with its version, folder and whether that version is a full
+    table.  The log row is written after its folder, so it is the commit
+    record: a folder without one (a crash mid-merge) is ignored and never
+    reused, and a rerun resumes at the first unmerged file, ordered by
+    smallest line number.
 
     A merge therefore costs the size of the new files, not of the table.
     The current table is the latest line per pair over the last full version
@@ -326,31 +327,32 @@ def upsert_latest_ratings(spark: SparkSession, root: str, out_dir: str | None =
     as a new full version so reads stay short.  Merging a file again changes
     nothing: the latest line per pair is the same.
     """
+    import uuid
+
     out = out_dir or run_dir(spark, "upsert_latest_ratings")
     lines = read_table(spark, root, "rating_lines")
     arrivals = (lines.groupBy("source_file").agg(F.min("line_no").alias("first_line_no"))
                 .orderBy("first_line_no", "source_file").collect())
     log_path = f"{out}/merged_files"
-    log_schema = "source_file string, version long, full boolean"
-    done, versions = set(), []
+    log_schema = "source_file string, version long, folder string, full boolean"
+    done, committed = set(), {}
     if path_exists(spark, log_path):
         log = spark.read.schema(log_schema).parquet(log_path)
-        for r in log.select("source_file", "version", "full").collect():
+        for r in log.collect():
             done.add(r["source_file"])
-            versions.append((r["version"], r["full"]))
-    committed = sorted(set(versions))
+            committed[r["version"]] = (r["folder"], r["full"])
 
     def current() -> DataFrame | None:
         if not committed:
             return None
-        base = max([v for v, full in committed if full] or [committed[0][0]])
-        live = sorted({v for v, _ in committed if v >= base})
-        paths = [f"{out}/state/version={v}" for v in live]
+        fulls = [v for v, (_, full) in committed.items() if full]
+        base = max(fulls) if fulls else min(committed)
+        paths = [committed[v][0] for v in sorted(committed) if v >= base]
         return rt.latest_per_pair(spark.read.schema(ingest.RATINGS).parquet(*paths))
 
     pending = [r["source_file"] for r in arrivals if r["source_file"] not in done]
     step = files_per_merge or max(1, len(pending))
-    version = max([v for v, _ in committed] or [0])
+    version = max(committed or [0])
     for start in range(0, len(pending), step):
         chunk = pending[start:start + step]
         version += 1
@@ -360,11 +362,11 @@ def upsert_latest_ratings(spark: SparkSession, root: str, out_dir: str | None =
         table = delta
         if full and committed:
             table = rt.latest_per_pair(current().unionByName(delta))
-        write_table(table.select(*ingest.RATINGS.fieldNames()),
-                    f"{out}/state/version={version}", mode="overwrite")
-        entries = spark.createDataFrame([(f, version, full) for f in chunk], log_schema)
+        folder = f"{out}/state/{version:06d}-{uuid.uuid4().hex[:8]}"
+        write_table(table.select(*ingest.RATINGS.fieldNames()), folder)
+        entries = spark.createDataFrame([(f, version, folder, full) for f in chunk], log_schema)
         write_table(entries.coalesce(1), log_path, mode="append")
-        committed.append((version, full))
+        committed[version] = (folder, full)
     result = current()
     if result is None:
         return spark.createDataFrame([], "user_id int, item_id int, rating double, ts long, "

@@ -53,8 +53,9 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
     This is the lineage cut used between expensive stages: the result is on
     shared storage, survives executor loss and is read back with statistics.
+    An existing path is an error, so earlier output is never replaced.
     """
-    write_table(df, path, mode="overwrite")
+    write_table(df, path)
     return df.sparkSession.read.parquet(path)
 
 
