@@ -12,10 +12,10 @@ the two), and requests meet items through ordinary equi-joins:
 
     request text  ==  substring of genres string  ->  genres string  ->  items
 
-Scoring never forms one row per (request, item) pair: candidates are
-grouped into item blocks, each (request key, block) is scored with one
-matrix-vector product in an Arrow-batched NumPy kernel that keeps only its
-best k, and ``row_number() <= k`` merges the blocks' winners.  Requests are
+Scoring never forms one row per (request, item) pair: request keys and
+candidates are grouped into blocks, each (user block, item block) pair is
+scored with one matrix product in an Arrow-batched NumPy kernel that keeps
+each user's best k, and ``row_number() <= k`` merges the blocks' winners.  Requests are
 first reduced to distinct ``(user, text)`` keys, so a user who asks for the
 same genre many times is scored once.
 """
@@ -68,7 +68,11 @@ def distinct_genres(catalog: DataFrame) -> DataFrame:
 
 
 def _top_k_kernel(k: int):
-    """Score each (query key, item block) row with one product; keep its top ``k``."""
+    """Score each (user block, item block) row with one matrix product; keep top ``k``.
+
+    For every user of the block the ``k`` best items of the item block are
+    kept, highest score first and smaller item id on a tie.
+    """
     import numpy as np
     import pyarrow as pa
 
@@ -76,62 +80,86 @@ def _top_k_kernel(k: int):
         for b in batches:
             if b.num_rows == 0:
                 continue
-            users = b.column("user_id").to_numpy(zero_copy_only=False)
             keys = b.column("genre_key").to_pylist()
-            uf = b.column("uf")
-            rank = len(uf[0]) if len(uf) else 0
-            u = uf.flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
-            blocks = b.column("_items")
-            offsets = blocks.offsets.to_numpy()
-            flat = blocks.flatten()
-            ids = flat.field("item_id").to_numpy(zero_copy_only=False)
-            vf = flat.field("vf").flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+            ublocks, iblocks = b.column("_users"), b.column("_items")
+            u_off, i_off = ublocks.offsets.to_numpy(), iblocks.offsets.to_numpy()
+            u_flat, i_flat = ublocks.flatten(), iblocks.flatten()
+            u_ids = u_flat.field("user_id").to_numpy(zero_copy_only=False)
+            i_ids = i_flat.field("item_id").to_numpy(zero_copy_only=False)
+            u_vec = u_flat.field("uf").flatten().to_numpy(zero_copy_only=False)
+            i_vec = i_flat.field("vf").flatten().to_numpy(zero_copy_only=False)
+            rank = len(u_vec) // max(1, len(u_ids))
+            u_vec = u_vec.reshape(-1, rank)
+            i_vec = i_vec.reshape(-1, rank)
             out_u, out_k, out_i, out_p = [], [], [], []
             for row in range(b.num_rows):
-                lo, hi = offsets[row], offsets[row + 1]
-                scores = vf[lo:hi] @ u[row]
-                block_ids = ids[lo:hi]
-                top = np.lexsort((block_ids, -scores))[:k]
-                out_u.extend([users[row]] * len(top))
-                out_k.extend([keys[row]] * len(top))
-                out_i.extend(block_ids[top].tolist())
-                out_p.extend(scores[top].tolist())
+                us = slice(u_off[row], u_off[row + 1])
+                its = slice(i_off[row], i_off[row + 1])
+                scores = u_vec[us] @ i_vec[its].T
+                ids = i_ids[its]
+                order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=-1)
+                top = order[:, :k]
+                n_top = top.shape[1]
+                out_u.append(np.repeat(u_ids[us], n_top))
+                out_k.extend([keys[row]] * (top.shape[0] * n_top))
+                out_i.append(ids[top].reshape(-1))
+                out_p.append(np.take_along_axis(scores, top, axis=1).reshape(-1))
+            if not out_u:
+                continue
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out_u, pa.int32()), pa.array(out_k, pa.string()),
-                 pa.array(out_i, pa.int32()), pa.array(out_p, pa.float64())],
+                [pa.array(np.concatenate(out_u), pa.int32()), pa.array(out_k, pa.string()),
+                 pa.array(np.concatenate(out_i), pa.int32()),
+                 pa.array(np.concatenate(out_p), pa.float64())],
                 names=["user_id", "genre_key", "item_id", "prediction"])
 
     return run
 
 
-def _block_top_k(asked: DataFrame, candidates: DataFrame, k: int,
-                 items_per_bucket: int) -> DataFrame:
+def _blocks(df: DataFrame, id_col: str, vec: str, size: int, name: str) -> DataFrame:
+    """Group a genre's rows into about ``ceil(n / size)`` blocks by id hash.
+
+    Returns ``(genre_key, _<name>, _<name>_count, _<name>s)``: block number, the
+    number of blocks of that genre, and the block's (id, vector) list.
+    """
+    counts = df.groupBy("genre_key").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("int").alias(f"_{name}_count"))
+    salted = df.join(counts, "genre_key").withColumn(
+        f"_{name}", F.pmod(F.xxhash64(id_col), F.col(f"_{name}_count")).cast("int"))
+    return salted.groupBy("genre_key", f"_{name}", f"_{name}_count").agg(
+        F.collect_list(F.struct(id_col, vec)).alias(f"_{name}s"))
+
+
+def _block_top_k(asked: DataFrame, candidates: DataFrame, k: int, items_per_block: int,
+                 users_per_block: int) -> DataFrame:
     """Per query key, the top ``k`` candidates of each item block of its genre.
 
-    A genre's candidates are split into ``ceil(n / items_per_bucket)`` blocks
-    by item hash, each collected into one row (about ``items_per_bucket``
-    items, a bound set by the parameter, not by the data).  Each query key
-    meets each block of its genre once; the NumPy kernel scores the block
-    with one matrix-vector product and keeps its best ``k``.  No row per
-    (key, item) pair is ever formed, and a genre matching every item is
-    spread over many blocks and tasks.
+    Query keys and candidate items of a genre are grouped into blocks of
+    about ``users_per_block`` and ``items_per_block`` rows (bounds set by the
+    parameters, not by the data).  Every user block meets every item block
+    of its genre once, through a join on (genre, user block, item block) so
+    the block pairs of a genre matching everything spread over many tasks.
+    The NumPy kernel scores a block pair with one matrix product and keeps
+    each user's best ``k``: no row per (user, item) pair is formed, and the
+    data moved is per block, not per pair.
     """
-    buckets = candidates.groupBy("genre_key").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(items_per_bucket)).cast("int").alias("_buckets"))
-    blocks = (candidates.join(buckets, "genre_key")
-              .withColumn("_salt", F.pmod(F.xxhash64("item_id"), F.col("_buckets")).cast("int"))
-              .groupBy("genre_key", "_salt")
-              .agg(F.collect_list(F.struct("item_id", "vf")).alias("_items")))
-    keys = asked.join(buckets, "genre_key").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets")
-    pairs = keys.join(blocks, ["genre_key", "_salt"], "inner")
-    return pairs.select("user_id", "genre_key", "uf", "_items").mapInArrow(
+    users = _blocks(asked, "user_id", "uf", users_per_block, "user")
+    items = _blocks(candidates, "item_id", "vf", items_per_block, "item")
+    item_counts = items.select("genre_key", "_item_count").distinct()
+    user_counts = users.select("genre_key", "_user_count").distinct()
+    users_rep = users.join(item_counts, "genre_key").withColumn(
+        "_item", F.explode(F.sequence(F.lit(0), F.col("_item_count") - 1)))
+    items_rep = items.join(user_counts, "genre_key").withColumn(
+        "_user", F.explode(F.sequence(F.lit(0), F.col("_user_count") - 1)))
+    pairs = users_rep.select("genre_key", "_user", "_item", "_users").join(
+        items_rep.select("genre_key", "_user", "_item", "_items"),
+        ["genre_key", "_user", "_item"], "inner")
+    return pairs.select("genre_key", "_users", "_items").mapInArrow(
         _top_k_kernel(k), "user_id int, genre_key string, item_id int, prediction double")
 
 
 def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
-                    k: int = 5, rank: int | None = None,
-                    items_per_bucket: int = 512, stage=None) -> DataFrame:
+                    k: int = 5, rank: int | None = None, items_per_block: int = 512,
+                    users_per_block: int = 256, stage=None) -> DataFrame:
     """Top ``k`` catalogue items of the requested genre for each request's user.
 
     Candidates are catalogue items known to the model whose genres match the
@@ -152,7 +180,7 @@ def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
     if stage is not None:
         candidates = stage(candidates)
     asked = query_keys.join(users, "user_id", "inner")
-    scored = _block_top_k(asked, candidates, k, items_per_bucket)
+    scored = _block_top_k(asked, candidates, k, items_per_block, users_per_block)
     w = Window.partitionBy("user_id", "genre_key").orderBy(F.desc("prediction"), "item_id")
     top = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     titled = top.join(catalog.select("item_id", "title"), "item_id", "inner")

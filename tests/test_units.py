@@ -299,3 +299,31 @@ def test_dictionary_keeps_values_exactly(spark):
     assert got == {("carrier", "Q4"): 0, ("carrier", "q4"): 1, ("origin", "A"): 0,
                    ("origin", "K4R"): 1, ("origin", "K4R "): 2, ("dest", ""): 0,
                    ("dest", "B"): 1}
+
+
+def test_blocked_top_k_matches_brute_force(spark):
+    rng = np.random.default_rng(9)
+    genres = ["Action|Drama", "drama", "Comedy", ""]
+    items = [(i, f"t{i}", genres[i % 4]) for i in range(60)]
+    catalog = spark.createDataFrame(items, "item_id int, title string, genres string")
+    uf = {u: rng.integers(-4, 5, 3) / 4.0 for u in range(25)}
+    vf = {i: rng.integers(-4, 5, 3) / 4.0 for i in range(60)}
+    factors = spark.createDataFrame(
+        [("user", u, v.tolist()) for u, v in uf.items()]
+        + [("item", i, v.tolist()) for i, v in vf.items()],
+        "side string, id int, factors array<double>")
+    asks = ["drama", "", "com", "ACTION", "zzz"]
+    reqs = [(n, int(rng.integers(0, 30)), asks[n % 5]) for n in range(40)]
+    requests = spark.createDataFrame(reqs, "request_id long, user_id int, genre string")
+    got = {}
+    for r in rec.recommend_top_k(requests, catalog, factors, 5, items_per_block=7,
+                                 users_per_block=4).collect():
+        got.setdefault(r.request_id, []).append((r.rank, r.item_id, r.prediction))
+    for request_id, user, genre in reqs:
+        if user not in uf:
+            assert request_id not in got
+            continue
+        cands = [i for i, _, g in items if genre.lower() in g.lower()]
+        ranked = sorted(cands, key=lambda i: (-float(uf[user] @ vf[i]), i))[:5]
+        expected = [(n + 1, i, float(uf[user] @ vf[i])) for n, i in enumerate(ranked)]
+        assert sorted(got.get(request_id, [])) == expected
