@@ -197,7 +197,7 @@ def delay_tree_run(spark: SparkSession, root: str, out_dir: str | None = None,
     return spark.read.parquet(f"{out}/summary")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 
 def _duck_int(f: str) -> str:
     return f"(CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS INTEGER) END)"

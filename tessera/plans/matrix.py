@@ -1,7 +1,7 @@
 """Least-squares jobs over the ``matrix_rows`` table (``row_id, x[16], y``).
 
 Each function takes the session and the folder holding the tables and returns
-a DataFrame.  Reference SQL constants state the deterministic results for
+a DataFrame.  The ``*_SQL`` constants state the deterministic results for
 DuckDB over the same tables; tests compare the jobs with them.
 """
 

@@ -374,7 +374,7 @@ def upsert_latest_ratings(spark: SparkSession, root: str, out_dir: str | None =
     return result.select("user_id", "item_id", "rating", "ts", "line_no")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 
 RATINGS_CTE = """
 ratings AS (

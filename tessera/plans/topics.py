@@ -230,7 +230,7 @@ def headline_topics_run(spark: SparkSession, root: str, out_dir: str | None = No
             .select("line_no", "title", "cluster_id", "topic"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 
 _POW11 = ", ".join(str(11 ** j) for j in range(8))
 

@@ -130,7 +130,7 @@ def parse_catalog(lines: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     # A window count per id keeps one pass and one shuffle by item_id; item ids
-    # are unique by contract, so no partition holds more than a handful of rows
+    # are meant to be unique, so no partition holds more than a handful of rows
     # unless the input is broken, in which case the job stops.
     w = Window.partitionBy("item_id")
     counted = checked.withColumn("_copies", F.count(F.lit(1)).over(w))

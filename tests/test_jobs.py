@@ -1,4 +1,4 @@
-"""Whole jobs without reference SQL, checked against exact counts, brute force and laws."""
+"""Whole jobs without expected-result SQL, checked against exact counts, brute force and laws."""
 
 import numpy as np
 import pytest

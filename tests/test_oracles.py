@@ -1,4 +1,4 @@
-"""Deterministic jobs against their DuckDB reference SQL, on small and odd tables."""
+"""Deterministic jobs against their expected results in DuckDB SQL, on small and odd tables."""
 
 import pytest
 
@@ -76,7 +76,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_expected_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     job, sql = CASES[name]
     ok, why = rows_match(job(spark, root), duck(root), sql)

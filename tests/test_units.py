@@ -37,6 +37,8 @@ def test_catalog_third_field_keeps_separators(spark):
         (1, '"Q" x', "A::B"), (2, "T", "")]
 
 
+# Catalogue, rating and flight lines below are made up for the tests, some
+# corrupted on purpose.
 @pytest.mark.parametrize("bad", ["1::only", "x::T::G"])
 def test_catalog_bad_line_fails(spark, bad):
     with pytest.raises(Exception):
