@@ -356,8 +356,12 @@ def upsert_latest_ratings(spark: SparkSession, root: str, out_dir: str | None =
     for start in range(0, len(pending), step):
         chunk = pending[start:start + step]
         version += 1
-        delta = rt.latest_per_pair(
-            ingest.parse_ratings(lines.filter(F.col("source_file").isin(chunk))))
+        if len(chunk) <= 1000:
+            new_lines = lines.filter(F.col("source_file").isin(chunk))
+        else:
+            files = spark.createDataFrame([(f,) for f in chunk], "source_file string")
+            new_lines = lines.join(F.broadcast(files), "source_file", "left_semi")
+        delta = rt.latest_per_pair(ingest.parse_ratings(new_lines))
         full = version % compact_every == 0
         table = delta
         if full and committed:
