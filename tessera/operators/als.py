@@ -12,9 +12,10 @@ the ratings with the other side's factors and one aggregation per id of the
 normal equations ``sum v v^T`` and ``sum r v`` (rank (rank + 1) / 2 + rank
 sums, partially aggregated on the map side, so a hot user costs one row per
 task), followed by a batched ``rank x rank`` solve per id in an Arrow-batched
-pandas UDF.  Factors are written to the shared checkpoint folder after each
-half-sweep, which cuts the lineage and lets a lost executor be replaced
-without recomputing earlier sweeps.
+pandas UDF.  User factors are written to the shared checkpoint folder after
+each sweep, which cuts the lineage (every later step depends on one written
+table) and lets a lost executor be replaced without recomputing earlier
+sweeps.
 """
 
 from __future__ import annotations
@@ -115,8 +116,8 @@ def als_sweeps(lines: DataFrame, start_items: DataFrame, rank: int = 8, lam: flo
                sweeps: int = 10, checkpoint=None) -> DataFrame:
     """Alternate user and item solves from ``start_items`` (``item_id, factors``).
 
-    ``checkpoint(df, name)`` materialises each half-sweep; by default the
-    frames are checkpointed to the session's checkpoint folder.
+    ``checkpoint(df, name)`` materialises the user factors of each sweep; by
+    default they are checkpointed to the session's checkpoint folder.
     Returns ``(side, id, factors)`` for every user and item of ``lines``.
     """
     if checkpoint is None:
@@ -127,10 +128,11 @@ def als_sweeps(lines: DataFrame, start_items: DataFrame, rank: int = 8, lam: flo
     items = start_items.join(ratings.select("item_id").distinct(), "item_id", "left_semi")
     users = None
     for s in range(sweeps):
+        # Only the user side is materialised: each item solve then hangs off
+        # one written table, so lineage stays one step deep with half the writes.
         users = checkpoint(solve_side(ratings, items, "user_id", "item_id", rank, lam),
                            f"users_{s}")
-        items = checkpoint(solve_side(ratings, users, "item_id", "user_id", rank, lam),
-                           f"items_{s}")
+        items = solve_side(ratings, users, "item_id", "user_id", rank, lam)
     out_users = users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"),
                              "factors")
     out_items = items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"),
