@@ -144,7 +144,7 @@ def train_word_vectors(spark: SparkSession, root: str, out: str, dim: int = DIM,
                        min_count: int = MIN_COUNT, seed: int = 42) -> DataFrame:
     """Fit Word2Vec on whole headlines and store ``(word, vector)``."""
     tok = materialize(tokens(spark, root), f"{out}/tokens")
-    total = tx.explode_tokens(tok).count()
+    total = tok.agg(F.sum(F.size("tokens"))).first()[0] or 0
     partitions = max(1, math.ceil(total / TOKENS_PER_W2V_PARTITION))
     model = tx.fit_word2vec(tok, dim=dim, min_count=min_count, seed=seed, partitions=partitions)
     write_table(tx.word_vector_table(model), f"{out}/word_vectors")

@@ -95,13 +95,6 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
             .select("line_no", "user_id", "item_id", "rating", "ts"))
 
 
-def rating_line_report(lines: DataFrame) -> DataFrame:
-    """One row ``(lines, bad_lines)`` counting rating lines that would fail to parse."""
-    parsed = _rating_fields(lines)
-    return parsed.agg(F.count(F.lit(1)).alias("lines"),
-                      F.count_if(~F.coalesce(_rating_ok(), F.lit(False))).alias("bad_lines"))
-
-
 # ---------------------------------------------------------------- catalogue
 
 def parse_catalog(lines: DataFrame) -> DataFrame:
