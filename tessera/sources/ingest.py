@@ -11,9 +11,8 @@ Three line formats arrive:
   valid ones are typed.
 
 Parsing is a projection over the scan: no shuffle, whole-stage code generation,
-no Python.  Checks that must fail the job are expressed as filters that raise,
-so the optimizer cannot prune them away and the failure happens in the same
-pass that reads the data.
+no Python.  Checks that must fail the job raise inside the same pass that
+reads the data.
 """
 
 from __future__ import annotations
@@ -87,12 +86,18 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     ``value`` is split on ``::`` into at most four fields.  Ids are 32-bit
     integers written as sign and digits, the rating a finite decimal, ``ts``
     a 64-bit integer.  Repeated lines and repeated (user, item) pairs are kept.
+    The check runs wherever a parsed field is read; counting lines without
+    reading any field needs no parsing and does not check them.
     """
-    parsed = _rating_fields(lines)
+    parsed = _rating_fields(lines).withColumn("_ok", F.coalesce(_rating_ok(), F.lit(False)))
     message = F.concat(F.lit("malformed rating line "), F.col("line_no").cast("string"),
                        F.lit(": "), F.coalesce(F.col("value"), F.lit("<null>")))
-    return (parsed.filter(fail_unless(_rating_ok(), message))
-            .select("line_no", "user_id", "item_id", "rating", "ts"))
+    # Every typed field raises unless the whole line is valid, so any job that
+    # reads any parsed field checks every line, and the line is parsed once.
+    # (A check in a filter would be pushed below the parse and parse it twice.)
+    checked = [F.when(F.col("_ok"), F.col(c)).otherwise(F.raise_error(message)).alias(c)
+               for c in ("user_id", "item_id", "rating", "ts")]
+    return parsed.select("line_no", *checked)
 
 
 # ---------------------------------------------------------------- catalogue
