@@ -45,6 +45,15 @@ def stream_ingest_flights(spark: SparkSession, root: str, out_dir: str | None =
     return good
 
 
+def stream_flight_report_by_file(spark: SparkSession, root: str, out_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Total, valid and bad flight lines per landing file, kept current as files land."""
+    out = out_dir or run_dir(spark, "stream_flight_report_by_file")
+    lines = _source(spark, root, "flight_lines", FLIGHT_LINES, max_files_per_trigger)
+    jobs.run(jobs.flight_report_by_file(lines, f"{out}/report", f"{out}/_checkpoint"))
+    return jobs.read_flight_report_by_file(spark, f"{out}/report")
+
+
 def stream_item_rating_totals(spark: SparkSession, root: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-item rating count and mean, maintained as rating lines stream in."""

@@ -107,6 +107,35 @@ def read_item_rating_totals(spark: SparkSession, out: str) -> DataFrame:
                          (F.col("t.rating_sum") / F.col("t.ratings")).alias("mean_rating"))
 
 
+def flight_report_by_file(lines: DataFrame, out: str, checkpoint: str,
+                          available_now: bool = True, processing_time: str | None = None
+                          ) -> StreamingQuery:
+    """Running total and valid line counts per landing file, as flight lines arrive.
+
+    One state row per file; a file whose lines keep arriving (or arrive late)
+    is updated in place, so a broken delivery shows while it lands.
+    """
+    counts = ingest.flag_flights(lines).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("total_lines"),
+        F.count_if(F.col("is_valid")).alias("valid_lines"))
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_changelog_writer(out)))
+    return _start(writer, available_now, processing_time)
+
+
+def read_flight_report_by_file(spark: SparkSession, out: str) -> DataFrame:
+    """``(source_file, total_lines, valid_lines, bad_lines, bad_pct)``, latest per file."""
+    log = spark.read.parquet(out)
+    latest = log.groupBy("source_file").agg(
+        F.max_by(F.struct("total_lines", "valid_lines"), "batch_id").alias("t"))
+    total, valid = F.col("t.total_lines"), F.col("t.valid_lines")
+    return latest.select(
+        "source_file", total.alias("total_lines"), valid.alias("valid_lines"),
+        (total - valid).alias("bad_lines"),
+        (F.try_divide((total - valid).cast("double"), total.cast("double")) * 100)
+        .alias("bad_pct"))
+
+
 def daily_rating_counts(lines: DataFrame, out: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None
                         ) -> StreamingQuery:

@@ -65,6 +65,8 @@ CASES = {
     "cross_moments": (matrix.cross_moments, matrix.CROSS_MOMENTS_SQL),
     "stream_ingest_ratings": (streams.stream_ingest_ratings, recommendation.INGEST_RATINGS_SQL),
     "stream_ingest_flights": (streams.stream_ingest_flights, delay.INGEST_FLIGHTS_SQL),
+    "stream_flight_report_by_file": (streams.stream_flight_report_by_file,
+                                     delay.FLIGHT_REPORT_BY_FILE_SQL),
     "stream_item_rating_totals": (streams.stream_item_rating_totals,
                                   streams.ITEM_RATING_TOTALS_SQL),
     "stream_daily_rating_counts": (streams.stream_daily_rating_counts,
