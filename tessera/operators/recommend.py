@@ -187,3 +187,29 @@ def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
     return keyed.select("request_id", "user_id", "genre_key").join(
         titled, ["user_id", "genre_key"], "inner").select(
         "request_id", F.col("rank").cast("int"), "item_id", "title", "prediction")
+
+
+def recommend_all_users(factors: DataFrame, catalog: DataFrame, k: int = 5,
+                        items_per_block: int = 512, users_per_block: int = 256,
+                        stage=None) -> DataFrame:
+    """Top ``k`` catalogue items for every user the model knows, any genre.
+
+    The same blocked scoring as :func:`recommend_top_k`: users and catalogue
+    items known to the model are grouped into blocks and each block pair is
+    scored with one matrix product.  Output: ``(user_id, rank, item_id,
+    title, prediction)``, ties to the smaller item id.
+    """
+    users = factors.filter(F.col("side") == "user").select(
+        F.col("id").alias("user_id"), F.col("factors").alias("uf"),
+        F.lit("").alias("genre_key"))
+    items = factors.filter(F.col("side") == "item").select(
+        F.col("id").alias("item_id"), F.col("factors").alias("vf"))
+    candidates = catalog.select("item_id").join(items, "item_id", "inner").withColumn(
+        "genre_key", F.lit(""))
+    if stage is not None:
+        candidates = stage(candidates)
+    scored = _block_top_k(users, candidates, k, items_per_block, users_per_block)
+    w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id")
+    top = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return top.join(catalog.select("item_id", "title"), "item_id", "inner").select(
+        "user_id", F.col("rank").cast("int"), "item_id", "title", "prediction")

@@ -164,6 +164,15 @@ def recommend_formula(spark: SparkSession, root: str, out_dir: str | None = None
                                stage=_stage(spark, out, "recommend_formula"))
 
 
+def recommend_all_users_formula(spark: SparkSession, root: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Top 5 catalogue items of any genre for every user in train, by the formula model."""
+    out = out_dir or run_dir(spark, "recommend_all_users_formula")
+    s = typed_splits(spark, root, out)
+    return rec.recommend_all_users(rt.formula_factors(s, RANK_FORMULA), catalog(spark, root),
+                                   TOP_K, stage=_stage(spark, out, "recommend_all_users"))
+
+
 def als_fixed_start(spark: SparkSession, root: str, rank: int = RANK_FORMULA,
                     lam: float = 0.1, sweeps: int = 10,
                     out_dir: str | None = None) -> DataFrame:
@@ -524,3 +533,14 @@ SELECT CASE WHEN d < 0 THEN 'lands before its time' WHEN d = 0 THEN 'same day'
             WHEN d <= 60 THEN '31-60 days' ELSE 'over 60 days' END AS lag,
        count(*) AS lines, min(d) AS first_days, max(d) AS last_days
 FROM lagged GROUP BY 1"""
+
+RECOMMEND_ALL_USERS_FORMULA_SQL = f"""WITH {RATINGS_CTE}, {CATALOG_CTE}, {KNOWN_CTE},
+cand AS (
+  SELECT u.user_id, c.item_id, c.title, {_duck_dot('u.user_id', 'c.item_id')} AS prediction
+  FROM known_users u CROSS JOIN catalog c
+  WHERE c.item_id IN (SELECT item_id FROM known_items)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, item_id) AS rank
+  FROM cand)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, title, prediction
+FROM ranked WHERE rank <= 5"""

@@ -26,6 +26,8 @@ CASES = {
     "baseline_improvement_formula": (recommendation.baseline_improvement_formula,
                                      recommendation.BASELINE_IMPROVEMENT_FORMULA_SQL),
     "recommend_formula": (recommendation.recommend_formula, recommendation.RECOMMEND_FORMULA_SQL),
+    "recommend_all_users_formula": (recommendation.recommend_all_users_formula,
+                                    recommendation.RECOMMEND_ALL_USERS_FORMULA_SQL),
     "upsert_latest_ratings": (recommendation.upsert_latest_ratings,
                               recommendation.UPSERT_LATEST_RATINGS_SQL),
     "ingest_flights": (delay.ingest_flights, delay.INGEST_FLIGHTS_SQL),
