@@ -194,21 +194,33 @@ def recommend_all_users(factors: DataFrame, catalog: DataFrame, k: int = 5,
                         stage=None) -> DataFrame:
     """Top ``k`` catalogue items for every user the model knows, any genre.
 
-    The same blocked scoring as :func:`recommend_top_k`: users and catalogue
-    items known to the model are grouped into blocks and each block pair is
-    scored with one matrix product.  Output: ``(user_id, rank, item_id,
-    title, prediction)``, ties to the smaller item id.
+    The same blocked scoring as :func:`recommend_top_k` without genres:
+    users and catalogue items known to the model are hashed into blocks
+    (block counts come from scalar subqueries over the two sides), every user
+    block meets every item block through a join on the two block numbers,
+    and each pair is scored with one matrix product.  Output: ``(user_id,
+    rank, item_id, title, prediction)``, ties to the smaller item id.
     """
     users = factors.filter(F.col("side") == "user").select(
-        F.col("id").alias("user_id"), F.col("factors").alias("uf"),
-        F.lit("").alias("genre_key"))
+        F.col("id").alias("user_id"), F.col("factors").alias("uf"))
     items = factors.filter(F.col("side") == "item").select(
         F.col("id").alias("item_id"), F.col("factors").alias("vf"))
-    candidates = catalog.select("item_id").join(items, "item_id", "inner").withColumn(
-        "genre_key", F.lit(""))
+    candidates = catalog.select("item_id").join(items, "item_id", "inner")
     if stage is not None:
         candidates = stage(candidates)
-    scored = _block_top_k(users, candidates, k, items_per_block, users_per_block)
+    n_users = users.agg(F.ceil(F.count(F.lit(1)) / F.lit(users_per_block))).scalar()
+    n_items = candidates.agg(F.ceil(F.count(F.lit(1)) / F.lit(items_per_block))).scalar()
+    user_blocks = (users.withColumn("_user", F.pmod(F.xxhash64("user_id"), n_users))
+                   .groupBy("_user").agg(F.collect_list(F.struct("user_id", "uf")).alias("_users"))
+                   .withColumn("_item", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                             n_items - 1))))
+    item_blocks = (candidates.withColumn("_item", F.pmod(F.xxhash64("item_id"), n_items))
+                   .groupBy("_item").agg(F.collect_list(F.struct("item_id", "vf")).alias("_items"))
+                   .withColumn("_user", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                             n_users - 1))))
+    pairs = user_blocks.join(item_blocks, ["_user", "_item"], "inner")
+    scored = pairs.select(F.lit("").alias("genre_key"), "_users", "_items").mapInArrow(
+        _top_k_kernel(k), "user_id int, genre_key string, item_id int, prediction double")
     w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id")
     top = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.join(catalog.select("item_id", "title"), "item_id", "inner").select(
