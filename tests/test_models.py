@@ -165,3 +165,22 @@ def test_table_pooling_equals_word2vec_transform(spark):
     theirs = {r.line_no: r._w2v.toArray() for r in model.transform(toks).collect()}
     for k, v in theirs.items():
         assert np.allclose(ours[k], v, atol=1e-6)
+
+
+def test_daily_counts_take_late_lines_across_restarts(spark, scratch):
+    """Made-up rating files; the third resends lines of earlier days, one from 1969."""
+    days = [1_700_000_000 + d * 86400 for d in range(3)]
+    files = [
+        [(0, "a.dat", None, f"1::1::4::{days[0]}"), (1, "a.dat", None, f"2::1::3::{days[0] + 5}")],
+        [(2, "b.dat", None, f"1::2::5::{days[1]}"), (3, "b.dat", None, f"1::3::2::{days[1] + 9}")],
+        [(4, "c.dat", None, f"3::1::1::{days[0] + 60}"), (5, "c.dat", None, "4::2::2::-5"),
+         (6, "c.dat", None, f"1::1::4::{days[0]}")],
+    ]
+    landing = f"{scratch}/landing"
+    out, ck = f"{scratch}/counts", f"{scratch}/ck"
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, RATING_LINES).coalesce(1).write.parquet(f"{landing}/f{n}")
+        src = jobs.read_stream(spark, f"{landing}/*", RATING_LINES, max_files_per_trigger=1)
+        jobs.run(jobs.daily_rating_counts(src, out, ck))
+    got = {str(r.day): (r.ratings, r.users) for r in jobs.read_daily_rating_counts(spark, out).collect()}
+    assert got == {"2023-11-14": (4, 3), "2023-11-15": (2, 1), "1969-12-31": (1, 1)}
