@@ -184,3 +184,27 @@ def test_daily_counts_take_late_lines_across_restarts(spark, scratch):
         jobs.run(jobs.daily_rating_counts(src, out, ck))
     got = {str(r.day): (r.ratings, r.users) for r in jobs.read_daily_rating_counts(spark, out).collect()}
     assert got == {"2023-11-14": (4, 3), "2023-11-15": (2, 1), "1969-12-31": (1, 1)}
+
+
+def test_streamed_topic_labels_each_query_once_across_restarts(spark, data_dir, scratch):
+    from tessera.plans import topics
+    from tessera.sources.tables import NEW_HEADLINES
+
+    root = f"{data_dir}/sf0.001"
+    queries = spark.read.parquet(f"{root}/new_headlines.parquet")
+    vectors = topics.stand_in_vectors(spark, root).cache()
+    labels = topics.topic_labels_formula(spark, root).cache()
+
+    def label(batch):
+        return topics.infer_with(tx.tokenize_lines(batch, "text", "query_id"), vectors,
+                                 tx.FORMULA_DIM, topics.STAND_IN_CENTERS, labels)
+
+    landing, out, ck = f"{scratch}/q", f"{scratch}/labels", f"{scratch}/ck"
+    halves = [queries.filter("query_id % 2 = 0"), queries.filter("query_id % 2 = 1")]
+    for n, part in enumerate(halves):
+        part.coalesce(1).write.parquet(f"{landing}/part{n}")
+        src = jobs.read_stream(spark, f"{landing}/*", NEW_HEADLINES, max_files_per_trigger=1)
+        jobs.run(jobs.per_batch(src, label, out, ck))
+    streamed = spark.read.parquet(out).select("query_id", "cluster_id", "topic")
+    assert streamed.count() == queries.count()
+    assert sorted(streamed.collect()) == sorted(label(queries).collect())
