@@ -7,6 +7,8 @@ working on characters, at the speed of ``bytes.translate`` and ``bytes.split``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +45,68 @@ def crc32_remainder(doc_id: Column, divisor: int) -> Column:
 def read_documents(spark, data_dir: str) -> DataFrame:
     """The corpus table of a data folder."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> list[tuple]:
+    """About ``max_rows`` labelled documents as (text, label), chosen by a hash of the id.
+
+    All labelled documents are used when there are fewer.  Rows without a
+    label are left out; a null text counts as empty.
+    """
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("_label"))
+    rows = known.count()
+    if rows > max_rows:
+        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * max_rows // rows)
+    found = docs.select("doc_id", "text").join(known, "doc_id").select(
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.col("_label").cast("int"),
+        F.xxhash64("doc_id").alias("h"))
+    return [(bytes(r[0]), r[1]) for r in sorted(found.collect(), key=lambda r: (r[2], r[0]))]
+
+
+_kept: dict[str, tuple[int, object]] = {}
+
+
+def per_worker(kind: str, version: int, make):
+    """An object that a Python worker keeps from task to task, such as a cache of word scores.
+
+    Only the latest ``version`` of each ``kind`` is kept.
+    """
+    if kind not in _kept or _kept[kind][0] != version:
+        _kept[kind] = (version, make())
+    return _kept[kind][1]
+
+
+class WordValues:
+    """Values of distinct words, computed in batches and remembered.
+
+    ``compute`` maps a list of words to their values.  Beyond ``limit`` words
+    the memory starts afresh, which costs time but changes no result.
+    """
+
+    def __init__(self, compute, limit: int = 1_000_000):
+        self.compute, self.limit = compute, limit
+        self.values: dict[bytes, object] = {}
+
+    def of(self, word_lists: list[list[bytes]]) -> dict[bytes, object]:
+        """A dictionary that has the values of all words in ``word_lists``."""
+        words = set().union(*word_lists)
+        new = words.difference(self.values)
+        if len(self.values) + len(new) > self.limit:
+            self.values, new = {}, words
+        if new:
+            new = list(new)
+            self.values.update(zip(new, self.compute(new), strict=True))
+        return self.values
+
+
+def text_groups(texts: list[bytes], size: int = 2_000_000) -> Iterator[list[bytes]]:
+    """Consecutive texts in groups of about ``size`` bytes, to bound what is split at once."""
+    group, total = [], 0
+    for text in texts:
+        group.append(text)
+        total += len(text)
+        if total >= size:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
