@@ -11,8 +11,7 @@ Training takes labelled documents apart into sentences.  All sentences of a
 clean document are clean; of a toxic one, the sentence with the most
 suspicious word is toxic.  A sentence is judged by its worst word, and
 training alternates between picking those words and refitting the machine,
-each time with the clean words that came closest to being flagged.  Words
-that lean clearly to toxic documents are always among the toxic examples.
+each time with the clean words that came closest to being flagged.
 
 The kernel is a dot product over character triples, so the fitted machine
 folds into one weight per triple, and the landmarks are not needed to score.
@@ -188,7 +187,6 @@ def train(examples: list[tuple[bytes, int]], landmarks: int = 400, rounds: int =
     share = labels.mean()
     # how far a word leans to toxic documents, in standard deviations of its chance count
     lean = {w: (n - share * (n + clean[w])) / np.sqrt(share * (n + clean[w]) + 1) for w, n in toxic.items()}
-    strong = {w: toxic[w] for w, z in lean.items() if z >= 5}
     usual = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0]))]
     hard = usual[:landmarks // 2]
 
@@ -199,12 +197,12 @@ def train(examples: list[tuple[bytes, int]], landmarks: int = 400, rounds: int =
     toxic_sentences = [[[number[w] for w in s if w in number] for s in sentences[i]]
                        for i in np.flatnonzero(labels)]
     model = ToxicityModel(np.zeros(LETTERS ** 3, np.float32))
-    for _ in range(rounds):
-        worst = Counter()
+    worst: Counter = Counter()
+    for near in [0.8] + [1.0] * (rounds - 1):  # at first, all words nearly as suspicious as the worst
         for document in toxic_sentences:
-            if sentence := max((s for s in document if s), key=lambda s: max(opinion[s]), default=None):
-                worst[words[max(sentence, key=lambda i: opinion[i])]] += 1
-        worst.update(strong)
+            if sentence := max((s for s in document if s), key=lambda s: opinion[s].max(), default=None):
+                worst.update(words[i] for i in sentence
+                             if opinion[i] >= near * max(0.0, opinion[sentence].max()))
         positives = sorted(w for w in worst if clean[w] <= worst[w])
         if not positives:
             break
