@@ -150,6 +150,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns."""
-    columns = docs.columns
-    counted = with_counts(docs)
-    return judge(counted, group_cutoffs(counted)).where("kept").select(*columns)
+    rows = docs.select(F.struct("*").alias("document"), "lang", "source", "text")
+    counted = with_counts(rows)
+    return judge(counted, group_cutoffs(counted)).where("kept").select("document.*")
