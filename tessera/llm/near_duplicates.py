@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shingles import mix, shingle_sets
@@ -80,6 +80,21 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         compute, "doc_id bigint, n_shingles bigint, signature bigint, bands array<bigint>, counts binary")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ``ids``, by bitmaps of 32,768 ids each.
+
+    A bitmap takes up to 64 times less room than the ids, so Spark can send
+    the list to the texts instead of shuffling the texts to the list.
+    """
+    bits = ids.groupBy(F.bitmap_bucket_number("doc_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias("bits"))
+    bits = materialize(bits, run_dir(docs.sparkSession, "wanted-ids"))
+    place = F.bitmap_bit_position("doc_id")
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return docs.withColumn("bucket", F.bitmap_bucket_number("doc_id")).join(bits, "bucket").where(
+        F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1).drop("bucket", "bits")
+
+
 def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -99,7 +114,7 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             found.append(100 * shared >= 80 * (len(a) + len(b) - shared))
         return pa.array(found, pa.bool_())
 
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(
+    sets = with_ids(docs.select(F.col("doc_id").cast("bigint"), "text"), wanted).dropDuplicates(
         ["doc_id"]).mapInArrow(sets_of, "id bigint, shingles binary")
     sets = materialize(sets, run_dir(docs.sparkSession, "shingle-sets"))
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -160,18 +175,22 @@ class CountTree:
 def tree_candidates(rows: DataFrame) -> DataFrame:
     """Pairs from different components that share a band key and pass the count bound.
 
-    ``rows`` has (band, id, component, counts).  Every band's rows meet in
-    one task; only ids outside the band's largest component search the tree.
+    ``rows`` has (band, id, component, counts, bands).  Every band's rows
+    meet in one task; only ids outside the band's largest component search the
+    tree.  A pair that shares several bands comes from the first of them.
     """
-    def search(group: list[tuple]) -> Iterator[tuple[int, int]]:
+    def search(band: int, group: list[tuple]) -> Iterator[tuple[int, int]]:
         ids, labels = (np.array([g[i] for g in group], np.int64) for i in (0, 1))
         points = np.stack([np.frombuffer(g[2], np.int32) for g in group])
+        bands = np.array([g[3] for g in group], np.int64)
         names, counts = np.unique(labels, return_counts=True)
         largest = names[counts.argmax()]
         tree = CountTree(points)
         for i in np.flatnonzero(labels != largest):
             near = tree.near(points[i])
-            for j in near[(labels[near] == largest) | (labels[near] < labels[i])]:
+            near = near[(labels[near] == largest) | (labels[near] < labels[i])]
+            same = bands[near] == bands[i]
+            for j in near[bands[i][same.argmax(axis=1)] == band]:
                 yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +204,7 @@ def tree_candidates(rows: DataFrame) -> DataFrame:
         for batch in batches:
             for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if key != band and group:
-                    for pair in search(group):
+                    for pair in search(band, group):
                         found.add(pair)
                         if len(found) >= 100_000:
                             yield batch_of()
@@ -193,10 +212,10 @@ def tree_candidates(rows: DataFrame) -> DataFrame:
                 band = key
                 group.append(row)
         if group:
-            found.update(search(group))
+            found.update(search(band, group))
         yield batch_of()
 
-    return rows.select("band", "id", "component", "counts").repartition("band").sortWithinPartitions(
+    return rows.select("band", "id", "component", "counts", "bands").repartition("band").sortWithinPartitions(
         "band").mapInArrow(pairs_of, "a bigint, b bigint").distinct()
 
 
@@ -216,9 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = classes.select("id", F.explode("bands").alias("band"))
 
     # a different member of each band is its centre, so that sets get several partners
-    turn = F.xxhash64("id", F.pmod("band", F.lit(4)))
-    centres = keyed.groupBy("band").agg(F.min_by("id", turn).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(keyed.join(centres, "band"), run_dir(spark, "shared-bands"))
+    band = Window.partitionBy("band")
+    turn = F.struct(F.xxhash64("id", F.pmod("band", F.lit(4))), "id")
+    shared = keyed.withColumns({"centre": F.min(turn).over(band)["id"], "n": F.count("*").over(band)}).where("n > 1")
+    shared = materialize(shared, run_dir(spark, "shared-bands"))
     first = shared.where("id <> centre").select(
         F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     first = materialize(first, run_dir(spark, "pairs"))
@@ -230,7 +250,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "id"))
     split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.count("*").alias("n")).where("low <> high and n > 2")
-    rest = labelled.join(split.select("band"), "band").join(classes.select("id", "counts"), "id")
+    rest = labelled.join(split.select("band"), "band").join(classes.select("id", "counts", "bands"), "id")
     more = tree_candidates(rest).join(first, ["a", "b"], "left_anti")
     more = materialize(more, run_dir(spark, "pairs"))
     found = materialize(linked_pairs(docs, more), run_dir(spark, "links"))
