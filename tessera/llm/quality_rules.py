@@ -94,24 +94,25 @@ def group_cutoffs(counted: DataFrame, spread: float = 4.0, min_documents: int =
         *[F.kll_sketch_agg_double(s, F.lit(sketch_size)).alias(s) for s in SIGNALS])
     by_source = materialize(by_source, run_dir(counted.sparkSession, "quality-sketches"))
 
-    def merged(*group: str) -> DataFrame:
-        level = "corpus" if not group else "lang"
-        return by_source.groupBy(*group).agg(
-            F.sum("n").alias(f"{level}_n"),
-            *[F.kll_merge_agg_double(s).alias(f"{level}_{s}") for s in SIGNALS])
+    merge = [F.kll_merge_agg_double(s).alias(s) for s in SIGNALS]
+    by_lang = by_source.groupBy("group_lang").agg(F.sum("n").alias("lang_n"), *merge).withColumnsRenamed(
+        {s: f"lang_{s}" for s in SIGNALS})
 
-    joined = by_source.join(merged("group_lang"), "group_lang").join(
-        F.broadcast(merged()))  # one row
+    def quantile(sketch: str, q: float):
+        return F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+
+    corpus = None if by_source.isEmpty() else by_source.agg(*merge).select(
+        *[quantile(s, q).alias(f"{s}_{q}") for s in SIGNALS for q in (0.5, 0.75)]).first()  # one row of numbers
 
     def cutoff(signal: str, least: float):
-        sketch = (F.when(F.col("n") >= min_documents, F.col(signal))
-                  .when(F.col("lang_n") >= min_documents, F.col(f"lang_{signal}"))
-                  .otherwise(F.col(f"corpus_{signal}")))
-        median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+        median, upper = (
+            F.when(F.col("n") >= min_documents, quantile(signal, q))
+            .when(F.col("lang_n") >= min_documents, quantile(f"lang_{signal}", q))
+            .otherwise(F.lit(corpus[f"{signal}_{q}"] if corpus else None).cast("double")) for q in (0.5, 0.75))
         return (median + F.greatest(spread * (upper - median), F.lit(least))).alias(f"max_{signal}")
 
-    return joined.select("group_lang", "group_source",
-                         *[cutoff(s, least) for s, (_, least) in SIGNALS.items()])
+    return by_source.join(by_lang, "group_lang").select(
+        "group_lang", "group_source", *[cutoff(s, least) for s, (_, least) in SIGNALS.items()])
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:
