@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text forms accepted for typed fields of landing lines.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 TWO_POW_32 = 4294967296
 
@@ -124,23 +124,3 @@ def sq_distance_to(point: Column, center: Sequence[float]) -> Column:
 
 def zeros(dim: int) -> Column:
     return F.array_repeat(F.lit(0.0), dim)
-
-
-def nearest_center(point: Column, centers: Sequence[Sequence[float]]) -> Column:
-    """Struct ``(distance_sq, cluster_id)`` of the nearest of a few constant centres.
-
-    Distances are compared rounded to 9 decimals, then by ``cluster_id``, so a
-    tie in exact arithmetic goes to the smaller id whatever the rounding.
-    The centres are model parameters of bounded size (k of them), inlined as
-    constants so the assignment is a plain per-row expression: no join, no
-    shuffle, no per-point fan-out into k rows.
-    """
-    candidates = []
-    for i, c in enumerate(centers):
-        d = sq_distance_to(point, c)
-        candidates.append(F.struct(F.round(d, 9).alias("_order"),
-                                   F.lit(i).cast("int").alias("cluster_id"),
-                                   d.alias("distance_sq")))
-    best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
-    return F.struct(best["distance_sq"].alias("distance_sq"),
-                    best["cluster_id"].alias("cluster_id"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
+BLOCKS = 10
 
 GRID = ((8, 0.1), (8, 10.0), (12, 0.1), (12, 10.0))
 
@@ -43,15 +44,13 @@ def als_estimator(rank: int = 8, reg_param: float = 0.1, max_iter: int = 10,
 
 
 def fit_als(train: DataFrame, rank: int = 8, reg_param: float = 0.1, max_iter: int = 10,
-            seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALSModel:
+            seed: int = DEFAULT_SEED, blocks: int = BLOCKS) -> ALSModel:
     """Train ALS on explicit ratings; every line counts, repeats included.
 
-    ``blocks`` (user and item blocks) defaults to the session's default
-    parallelism, so the factor updates spread over the whole cluster rather
-    than MLlib's fixed ten blocks.
+    ``blocks`` is the number of user and of item blocks.  The start values
+    depend on it, so it is a fixed number and not the cluster's size; raise it
+    for a large cluster.
     """
-    if blocks is None:
-        blocks = max(1, train.sparkSession.sparkContext.defaultParallelism)
     return als_estimator(rank, reg_param, max_iter, seed, blocks).fit(
         train.select("user_id", "item_id", "rating"))
 

@@ -19,13 +19,18 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import nearest_center
+# Squared distances this close, relative to the squared sizes of point and
+# centres, count as a tie (smaller cluster id wins), so that a tie in exact
+# arithmetic is not decided by floating-point rounding.
+TIE = 1e-14
+# Similarities equal to this many decimals are ranked by word.
+SIMILARITY_DECIMALS = 12
 
-# Above this many centre coordinates the NumPy kernel replaces inline SQL.
-INLINE_LIMIT = 32
-# Distances equal to this many decimals count as a tie (smaller cluster id wins),
-# so a tie in exact arithmetic is not decided by floating-point rounding.
-TIE_DECIMALS = 9
+
+def first_nearest(d2: np.ndarray, points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Column of the smallest squared distance in each row; the first of tied ones."""
+    size = np.einsum("nd,nd->n", points, points) + np.einsum("kd,kd->k", centers, centers).max()
+    return np.argmax(d2 <= (d2.min(axis=1) + TIE * size)[:, None], axis=1)
 
 
 def formula_centers(k: int = 20, dim: int = 8) -> list[list[float]]:
@@ -37,8 +42,6 @@ def formula_centers(k: int = 20, dim: int = 8) -> list[list[float]]:
 def _assign_kernel(centers: np.ndarray, key: str, vec: str, chunk: int = 2048):
     import pyarrow as pa
 
-    decimals = TIE_DECIMALS
-
     def run(batches):
         for b in batches:
             n = b.num_rows
@@ -54,7 +57,7 @@ def _assign_kernel(centers: np.ndarray, key: str, vec: str, chunk: int = 2048):
                 for s in range(0, x.shape[0], chunk):
                     diff = x[s:s + chunk, None, :] - centers[None, :, :]
                     d2 = np.einsum("nkd,nkd->nk", diff, diff)
-                    i = np.argmin(np.round(d2, decimals), axis=1)
+                    i = first_nearest(d2, x[s:s + chunk], centers)
                     best_i[s:s + chunk] = i
                     best_d[s:s + chunk] = d2[np.arange(len(i)), i]
                 cid[present] = best_i
@@ -76,11 +79,6 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]],
     points against the centres it carries.
     """
     c = np.asarray(centers, dtype=float)
-    if c.size <= INLINE_LIMIT:
-        best = nearest_center(F.col(vec), c.tolist())
-        return points.select(key, F.when(F.col(vec).isNotNull(), best).alias("_b")).select(
-            key, F.col("_b.cluster_id").alias("cluster_id"),
-            F.col("_b.distance_sq").alias("distance_sq"))
     key_type = points.schema[key].dataType.simpleString()
     return points.select(key, vec).mapInArrow(
         _assign_kernel(c, key, vec), f"{key} {key_type}, cluster_id int, distance_sq double")
@@ -112,7 +110,7 @@ def _nearest_words_kernel(centers: np.ndarray, k: int):
             rank_of_word[order_words] = np.arange(len(words))
             out_c, out_w, out_s = [], [], []
             for ci in range(centers.shape[0]):
-                top = np.lexsort((rank_of_word, -sims[:, ci]))[:k]
+                top = np.lexsort((rank_of_word, -np.round(sims[:, ci], SIMILARITY_DECIMALS)))[:k]
                 out_c += [ci] * len(top)
                 out_w += list(words[top])
                 out_s += list(sims[top, ci])
@@ -134,13 +132,22 @@ def nearest_words(vectors: DataFrame, centers: Sequence[Sequence[float]],
     c = np.asarray(centers, dtype=float)
     partial = vectors.select("word", "vector").mapInArrow(
         _nearest_words_kernel(c, k), "cluster_id int, word string, similarity double")
-    w = Window.partitionBy("cluster_id").orderBy(F.desc("similarity"), F.asc("word"))
+    w = Window.partitionBy("cluster_id").orderBy(
+        F.round("similarity", SIMILARITY_DECIMALS).desc(), F.asc("word"))
     return (partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("cluster_id", F.col("rank").cast("int"), "word", "similarity"))
 
 
-def topic_labels(nearest: DataFrame) -> DataFrame:
-    """``(cluster_id, topic)``: the ranked words of each centre joined by spaces."""
+def topic_labels(nearest: DataFrame, centers: int | None = None) -> DataFrame:
+    """``(cluster_id, topic)``: the ranked words of each centre joined by spaces.
+
+    With ``centers``, there is a row for each of so many centres, with an
+    empty topic where there are no words.
+    """
+    if centers is not None:
+        every = nearest.sparkSession.range(centers).select(F.col("id").cast("int").alias("cluster_id"))
+        return every.join(topic_labels(nearest), "cluster_id", "left").select(
+            "cluster_id", F.coalesce("topic", F.lit("")).alias("topic"))
     ranked = nearest.groupBy("cluster_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("_w"))
     return ranked.select("cluster_id",
@@ -181,8 +188,6 @@ def center_table(spark: SparkSession, model: KMeansModel) -> DataFrame:
 def _lloyd_kernel(now: np.ndarray, before: np.ndarray | None, vec: str, chunk: int = 2048):
     import pyarrow as pa
 
-    decimals = TIE_DECIMALS
-
     k, d = now.shape
 
     def _nearest(x, centers):
@@ -190,7 +195,7 @@ def _lloyd_kernel(now: np.ndarray, before: np.ndarray | None, vec: str, chunk: i
         for s in range(0, x.shape[0], chunk):
             diff = x[s:s + chunk, None, :] - centers[None, :, :]
             d2 = np.einsum("nkd,nkd->nk", diff, diff)
-            out[s:s + chunk] = np.argmin(np.round(d2, decimals), axis=1)
+            out[s:s + chunk] = first_nearest(d2, x[s:s + chunk], centers)
         return out
 
     def run(batches):

@@ -184,19 +184,22 @@ def arities_from_table(arity_table: DataFrame) -> dict[int, int]:
 def fit_tree(train: DataFrame, arities: dict[int, int], impurity: str = "gini",
              max_depth: int = 3, max_bins: int = 500,
              seed: int = 42) -> DecisionTreeClassificationModel:
-    """Two-class decision tree on ``(label, features)`` with unordered categoricals."""
+    """Two-class decision tree on ``(label, features)`` with unordered categoricals.
+
+    An unordered feature needs a bin for each of its values, and MLlib allows
+    no more bins than training rows.  So the bins grow with the largest
+    arity, and a small table is repeated as a whole: every row counts equally
+    often, and leaves need as many more rows, which leaves the splits as they
+    would be.
+    """
     widest = max(arities.values()) if arities else 0
-    if widest > max_bins:
-        raise ValueError(f"max_bins ({max_bins}) must be at least the largest arity ({widest})")
-    # MLlib caps the bins at the number of training rows, and an unordered
-    # feature needs a bin per value: say so plainly instead of failing inside.
     rows = train.count()
-    if widest > rows:
-        raise ValueError(f"{rows} training rows cannot hold an unordered feature with "
-                         f"{widest} values; more data is needed for this tree")
+    times = max(1, -(-widest // max(rows, 1)))
+    if rows and times > 1:
+        train = train.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).drop("_copy")
     clf = DecisionTreeClassifier(labelCol="label", featuresCol="features",
-                                 impurity=impurity, maxDepth=max_depth, maxBins=max_bins,
-                                 seed=seed)
+                                 impurity=impurity, maxDepth=max_depth, maxBins=max(max_bins, widest),
+                                 minInstancesPerNode=times, seed=seed)
     return clf.fit(with_vector(train, arities))
 
 

@@ -24,6 +24,10 @@ from pyspark.sql import types as T
 DEFAULT_WIDTH = 16
 
 
+class SingularSystem(ValueError):
+    """The rows do not determine the coefficients."""
+
+
 def _x(i: int, col: str = "x") -> Column:
     return F.get(F.col(col), i)
 
@@ -60,12 +64,14 @@ def validate_matrix(df: DataFrame) -> DataFrame:
 MOMENTS_SCHEMA = "kind string, i int, j int, value double"
 
 
-def partial_moments_kernel(width: int, x: str, y: str | None, kinds: tuple[str, ...]):
+def partial_moments_kernel(width: int, x: str, y: str | None, kinds: tuple[str, ...],
+                           shift: np.ndarray | None = None):
     """Per-partition partial sums, as long rows ``(kind, i, j, value)``.
 
     Runs once per Arrow batch stream of a task: the rows of the task are
     folded into p x p sums with NumPy (BLAS), so a task emits at most a few
-    hundred numbers however many rows it reads.
+    hundred numbers however many rows it reads.  ``shift`` is subtracted from
+    the features first.  A row of another width is an error.
     """
     import numpy as np
     import pyarrow as pa
@@ -87,18 +93,17 @@ def partial_moments_kernel(width: int, x: str, y: str | None, kinds: tuple[str,
             lo, hi = int(lengths.min()), int(lengths.max())
             wmin = lo if wmin is None else min(wmin, lo)
             wmax = hi if wmax is None else max(wmax, hi)
-            keep = lengths == width
+            if lo != width or hi != width:
+                raise ValueError(f"every row must have {width} features; found {lo} to {hi}")
             if y is not None:
                 ny += batch.num_rows - batch.column(y).null_count
-            if not keep.all():
-                xs = xs.filter(pa.array(keep))
             mat = xs.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            if shift is not None:
+                mat = mat - shift
             if "xx" in kinds:
                 xx += mat.T @ mat
             if y is not None and ("bb" in kinds or "by" in kinds):
                 yv = batch.column(y)
-                if not keep.all():
-                    yv = yv.filter(pa.array(keep))
                 has_y = ~yv.is_null().to_numpy(zero_copy_only=False)
                 m = mat[has_y]
                 target = yv.to_numpy(zero_copy_only=False)[has_y].astype(float)
@@ -139,21 +144,22 @@ def partial_moments_kernel(width: int, x: str, y: str | None, kinds: tuple[str,
 
 
 def moments(df: DataFrame, width: int = DEFAULT_WIDTH, x: str = "x", y: str | None = "y",
-            kinds: tuple[str, ...] = ("bb", "by")) -> DataFrame:
+            kinds: tuple[str, ...] = ("bb", "by"), shift: np.ndarray | None = None) -> DataFrame:
     """Sums needed for least squares as ``(kind, i, j, value)`` rows.
 
     kinds: ``xx`` is X^T X over all rows (upper triangle), ``bb`` is B^T B and
     ``by`` is B^T y over rows with a target, where B = [1, X].  The counts
     ``rows``, ``rows_with_target`` and the widths ``min_width``/``max_width``
-    always come along.  Rows whose width is not ``width`` are counted in the
-    widths but left out of the products.
+    always come along.  A row whose width is not ``width`` fails the job.
+    With ``shift``, the products are those of ``x - shift``.
 
     Plan: scan -> per-task partial products (Arrow batches, NumPy) -> a
     shuffle of a few hundred rows per task -> grouped sum.  Nothing scales
     with the row count after the first stage.
     """
     cols = [x] + ([y] if y is not None else [])
-    partial = df.select(*cols).mapInArrow(partial_moments_kernel(width, x, y, kinds), MOMENTS_SCHEMA)
+    partial = df.select(*cols).mapInArrow(partial_moments_kernel(width, x, y, kinds, shift),
+                                        MOMENTS_SCHEMA)
     return partial.groupBy("kind", "i", "j").agg(
         F.sum("value").alias("_sum"), F.min("value").alias("_min"),
         F.max("value").alias("_max")).select(
@@ -184,7 +190,11 @@ def cross_moments(df: DataFrame, width: int = DEFAULT_WIDTH, x: str = "x",
 
 @dataclass
 class NormalEquations:
-    """``B^T B`` and ``B^T y`` over rows with a target, plus the shape checks."""
+    """``B^T B`` and ``B^T y`` over rows with a target, plus the shape checks.
+
+    ``B`` is ``[1, X - shift]``: sums around a point among the rows keep their
+    precision when a feature's mean is large against its spread.
+    """
 
     btb: np.ndarray
     bty: np.ndarray
@@ -192,6 +202,7 @@ class NormalEquations:
     rows_with_target: int
     min_width: int | None
     max_width: int | None
+    shift: np.ndarray | None = None
 
     @property
     def complete(self) -> bool:
@@ -220,8 +231,17 @@ def equations_from_rows(rows, width: int) -> NormalEquations:
 def normal_equations(df: DataFrame, width: int = DEFAULT_WIDTH, x: str = "x",
                      y: str = "y") -> NormalEquations:
     """One distributed pass over the matrix; returns the small system on the driver."""
-    rows = moments(df, width, x, y, ("bb", "by")).collect()
-    return equations_from_rows([(r.kind, r.i, r.j, r.value) for r in rows], width)
+    shift = a_point(df, width, x)
+    rows = moments(df, width, x, y, ("bb", "by"), shift).collect()
+    found = equations_from_rows([(r.kind, r.i, r.j, r.value) for r in rows], width)
+    found.shift = shift
+    return found
+
+
+def a_point(df: DataFrame, width: int = DEFAULT_WIDTH, x: str = "x") -> np.ndarray:
+    """The features of any one row, to sum around; zeros for an empty table."""
+    row = df.where(F.size(x) == width).select(x).first()
+    return np.array(row[0], float) if row else np.zeros(width)
 
 
 def check_shape(eq: NormalEquations, width: int) -> None:
@@ -231,25 +251,32 @@ def check_shape(eq: NormalEquations, width: int) -> None:
             f"{eq.min_width} to {eq.max_width}")
 
 
-def solve_ridge(btb: np.ndarray, bty: np.ndarray, lam: float = 0.0) -> np.ndarray:
+def solve_ridge(btb: np.ndarray, bty: np.ndarray, lam: float = 0.0,
+                shift: np.ndarray | None = None) -> np.ndarray:
     """Solve ``(B^T B + lam I) beta = B^T y``; the intercept is penalised too.
 
+    If the sums were taken around ``shift``, the system is solved there with
+    the penalty carried along, and the result is for the features as given.
+
     A singular (rank-deficient) system raises ``ValueError``: a rank check is
     made first because an LU solve need not fail on a nearly singular matrix.
     """
-    a = btb + lam * np.eye(btb.shape[0])
+    back = np.eye(btb.shape[0])  # from coefficients of x - shift to those of x
+    if shift is not None:
+        back[0, 1:] = -shift
+    a = btb + lam * back.T @ back
     if not np.all(np.isfinite(a)) or not np.all(np.isfinite(bty)):
         raise ValueError("normal equations contain non-finite values")
     # Scale rows and columns to unit diagonal so the rank test is not fooled
     # by features of very different magnitudes.
     diag = np.sqrt(np.abs(np.diag(a)))
     if np.any(diag == 0):
-        raise ValueError("singular system: a feature is zero on every row with a target")
+        raise SingularSystem("singular system: a feature is zero on every row with a target")
     scaled = a / np.outer(diag, diag)
     if np.linalg.matrix_rank(scaled) < a.shape[0]:
-        raise ValueError("singular system: features are linearly dependent")
+        raise SingularSystem("singular system: features are linearly dependent")
     beta_scaled = np.linalg.solve(scaled, bty / diag)
-    return beta_scaled / diag
+    return back @ (beta_scaled / diag)
 
 
 def coefficients_frame(spark: SparkSession, beta: np.ndarray) -> DataFrame:
@@ -263,12 +290,12 @@ def fit_ridge(df: DataFrame, lam: float = 0.0, width: int = DEFAULT_WIDTH,
     """Ridge coefficients ``[intercept, b_1..b_p]`` from one pass over ``df``."""
     eq = normal_equations(df, width, x, y)
     check_shape(eq, width)
-    return solve_ridge(eq.btb, eq.bty, lam)
+    return solve_ridge(eq.btb, eq.bty, lam, eq.shift)
 
 
 def ridge_path(eq: NormalEquations, lambdas) -> list[tuple[float, np.ndarray]]:
     """Coefficients for several penalties from the same normal equations."""
-    return [(float(lam), solve_ridge(eq.btb, eq.bty, float(lam))) for lam in lambdas]
+    return [(float(lam), solve_ridge(eq.btb, eq.bty, float(lam), eq.shift)) for lam in lambdas]
 
 
 def predict_linear(df: DataFrame, beta, x: str = "x", y: str = "y") -> DataFrame:

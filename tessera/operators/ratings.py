@@ -177,17 +177,17 @@ def _baseline_aggs(rating: Column, split: Column) -> list[Column]:
         F.count_if(fit).alias("fit_rows"),
         F.sum(F.when(fit, rating)).alias("_fit_sum"),
         F.count_if(test).alias("test_rows"),
-        F.sum(F.when(test, rating)).alias("_test_sum"),
-        F.sum(F.when(test, rating * rating)).alias("_test_sumsq"),
+        F.avg(F.when(test, rating)).alias("_test_mean"),
+        F.var_pop(F.when(test, rating)).alias("_test_variance"),
+        F.var_pop(F.when(fit | test, rating)).alias("_variance"),
     ]
 
 
 def _baseline_columns() -> list[Column]:
     mean = F.try_divide(F.col("_fit_sum"), F.col("fit_rows").cast("double"))
-    n = F.col("test_rows").cast("double")
-    # sum over test of (m - r)^2 = n m^2 - 2 m S + Q, from the same single pass
-    sq = n * mean * mean - 2 * mean * F.col("_test_sum") + F.col("_test_sumsq")
-    rmse = F.sqrt(F.try_divide(F.greatest(sq, F.lit(0.0)), n))
+    # mean of (m - r)^2 over test; equal ratings give exactly 0, whatever m is rounded to
+    spread = F.col("_test_variance") + F.pow(F.col("_test_mean") - mean, 2)
+    rmse = F.sqrt(F.when((F.col("_variance") == 0) & spread.isNotNull(), F.lit(0.0)).otherwise(spread))
     return [mean.alias("mean_rating"), rmse.alias("baseline_rmse")]
 
 

@@ -75,7 +75,7 @@ def fit_coefficients(spark: SparkSession, root: str, lam: float = 0.0):
     """The fitted coefficients as a NumPy array, plus the normal equations."""
     eq = linalg.normal_equations(_rows(spark, root), WIDTH)
     linalg.check_shape(eq, WIDTH)
-    return linalg.solve_ridge(eq.btb, eq.bty, lam), eq
+    return linalg.solve_ridge(eq.btb, eq.bty, lam, eq.shift), eq
 
 
 def ridge_regression_run(spark: SparkSession, root: str, lam: float = 0.0,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import text as tx
 from tessera.plans import topics
 from tessera.sources import ingest
-from tessera.sources.storage import materialize, run_dir, stream_source
+from tessera.sources.storage import materialize, path_exists, run_dir, stream_source
 from tessera.sources.tables import MATRIX_ROWS, NEW_HEADLINES, FLIGHT_LINES, RATING_LINES
 from tessera.streaming import jobs
 from tessera.streaming import ridge as ridge_stream
@@ -81,12 +81,19 @@ def stream_ridge_fit(spark: SparkSession, root: str, out_dir: str | None = None,
     return ridge_stream.read_latest(spark, f"{out}/coefficients")
 
 
+def _stored(spark: SparkSession, path: str, build) -> DataFrame:
+    """The table that an earlier run wrote completely to ``path``, or else a new one."""
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return materialize(build(), path)
+
+
 def stream_infer_topics_formula(spark: SparkSession, root: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Label unseen headlines as they arrive, with the stand-in model built once."""
     out = out_dir or run_dir(spark, "stream_infer_topics_formula")
-    vectors = materialize(topics.stand_in_vectors(spark, root), f"{out}/model/vectors")
-    labels = materialize(topics.topic_labels_formula(spark, root), f"{out}/model/topics")
+    vectors = _stored(spark, f"{out}/model/vectors", lambda: topics.stand_in_vectors(spark, root))
+    labels = _stored(spark, f"{out}/model/topics", lambda: topics.topic_labels_formula(spark, root))
 
     def label(batch: DataFrame) -> DataFrame:
         toks = tx.tokenize_lines(batch, "text", "query_id")

@@ -99,7 +99,7 @@ def nearest_words_formula(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_labels_formula(spark: SparkSession, root: str) -> DataFrame:
     """Each stand-in cluster's five nearest words joined by spaces."""
-    return cl.topic_labels(nearest_words_formula(spark, root))
+    return cl.topic_labels(nearest_words_formula(spark, root), len(STAND_IN_CENTERS))
 
 
 def cluster_members_formula(spark: SparkSession, root: str) -> DataFrame:

@@ -235,7 +235,9 @@ def split_flights_for_write(flagged: DataFrame) -> DataFrame:
 
 def read_flight_outcomes(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """Read the valid table and the quarantine written by :func:`split_flights_for_write`."""
-    both = spark.read.parquet(path)
+    types = {"line_no": "bigint"} | dict.fromkeys(_TEXT_FIELDS, "string") | dict.fromkeys(_DECIMAL_FIELDS, "double")
+    fields = ", ".join(f"{c} {types.get(c, 'int')}" for c in FLIGHT_COLUMNS)
+    both = spark.read.schema(f"{fields}, raw_source_file string, raw_value string, status string").parquet(path)
     valid = both.filter(F.col("status") == "valid").select(*FLIGHT_COLUMNS)
     bad = both.filter(F.col("status") == "bad").select(
         "line_no", F.col("raw_source_file").alias("source_file"),
