@@ -102,8 +102,8 @@ class ToxicityModel:
 
     def margins(self, words: list[bytes]) -> np.ndarray:
         result = [np.empty(0)]
-        for at in range(0, len(words), 50_000):
-            numbers, weights, starts = triples(words[at:at + 50_000])
+        for at in range(0, len(words), 10_000):
+            numbers, weights, starts = triples(words[at:at + 10_000])
             result.append(np.add.reduceat((self.weights[numbers] * weights).sum(axis=1), starts))
         return np.concatenate(result)
 
@@ -162,8 +162,8 @@ class Landmarks:
             -1, width)[:, :-1].astype(np.float32)
 
     def points(self, words: list[bytes]) -> np.ndarray:
-        return np.concatenate([self._spread(*triples(words[at:at + 500])) @ self.map
-                               for at in range(0, len(words), 500)])
+        return np.concatenate([self._spread(*triples(words[at:at + 200])) @ self.map
+                               for at in range(0, len(words), 200)])
 
     def fold(self, w: np.ndarray) -> np.ndarray:
         """One weight per character triple for a linear function of the points."""
@@ -174,13 +174,21 @@ class Landmarks:
 
 def train(examples: list[tuple[bytes, int]], landmarks: int = 400, rounds: int = 4) -> ToxicityModel:
     """Fit on (text, 0 or 1); without examples of both classes every score is near the majority's."""
-    sentences = [[set(folded_words(s)) for s in text.translate(SENTENCES).split(b"\n")] + [set(folded_words(text))]
-                 for text, _ in examples]
-    documents = [set().union(*s) for s in sentences]
+    number: dict[bytes, int] = {}
+
+    def numbered(text: bytes) -> np.ndarray:
+        """The distinct words of a text, each as a number."""
+        return np.array(sorted({number.setdefault(w, len(number)) for w in folded_words(text) if len(w) > 2}),
+                        np.int64)
+
+    documents = [numbered(text) for text, _ in examples]
+    toxic_sentences = [[numbered(s) for s in (*text.translate(SENTENCES).split(b"\n"), text)]
+                       for text, label in examples if label]
     labels = np.array([y for _, y in examples], int)
+    words = list(number)
     toxic, clean = Counter(), Counter()
-    for words, label in zip(documents, labels, strict=True):
-        (toxic if label else clean).update(w for w in words if len(w) > 2)
+    for document, label in zip(documents, labels, strict=True):
+        (toxic if label else clean).update(words[i] for i in document)
     if not toxic or not clean:
         share = 20.0 if toxic else -20.0
         return ToxicityModel(np.zeros(LETTERS ** 3, np.float32), 1.0, share)
@@ -190,20 +198,18 @@ def train(examples: list[tuple[bytes, int]], landmarks: int = 400, rounds: int =
     usual = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0]))]
     hard = usual[:landmarks // 2]
 
-    words = sorted(set(toxic) | set(clean))
-    number = {w: i for i, w in enumerate(words)}
     opinion = np.array([lean.get(w, -1.0) for w in words])
     negatives = set(usual[:1000]) | set(usual[::max(1, len(usual) // 3000)])
-    toxic_sentences = [[[number[w] for w in s if w in number] for s in sentences[i]]
-                       for i in np.flatnonzero(labels)]
     model = ToxicityModel(np.zeros(LETTERS ** 3, np.float32))
     worst: Counter = Counter()
     for near in [0.8] + [1.0] * (rounds - 1):  # at first, all words nearly as suspicious as the worst
         for document in toxic_sentences:
-            if sentence := max((s for s in document if s), key=lambda s: opinion[s].max(), default=None):
+            sentence = max((s for s in document if len(s)), key=lambda s: opinion[s].max(), default=None)
+            if sentence is not None:
                 worst.update(words[i] for i in sentence
                              if opinion[i] >= near * max(0.0, opinion[sentence].max()))
-        positives = sorted(w for w in worst if clean[w] <= worst[w])
+        often = {w for w, n in worst.items() if n > 1} or set(worst)  # one document may hold any rare word
+        positives = sorted(w for w in often if clean[w] <= worst[w])
         if not positives:
             break
         points = positives + sorted(negatives - set(positives))
@@ -216,7 +222,7 @@ def train(examples: list[tuple[bytes, int]], landmarks: int = 400, rounds: int =
         close = [words[i] for i in np.argsort(-opinion, kind="stable")[:6000] if clean[words[i]]]
         hard = close[:landmarks // 2]
         negatives |= set(close)
-    best = np.array([max((opinion[number[w]] for w in d if w in number), default=-9.0) for d in documents])
+    best = np.array([opinion[d].max(initial=-9.0) for d in documents])
     slope, offset = logistic(best, labels)
     return ToxicityModel(model.weights, slope, offset)
 
