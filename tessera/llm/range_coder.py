@@ -24,39 +24,55 @@ LANES, STEPS = 16384, 64
 MAGIC = b"TIDS"
 HEADER = struct.Struct("<4sIIIII")  # magic, ids, id range, lanes, words, checksum of the ids
 TABLE = 1 << 18
+MIX = 1 << 16
 U = np.uint64
 _TOP = U(1) << U(32)
 
 
 class Model:
-    """Predictions and frequencies shared by the lanes of a block."""
+    """Predictions and frequencies shared by the lanes of a block.
+
+    A table entry is the predicted id times 8 plus its confidence, 0 to 7.
+    """
 
     def __init__(self, id_range: int, lanes: int):
         self.id_range = id_range
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
-        self.guess = [np.zeros(TABLE, np.int32), np.zeros(TABLE, np.int32)]
-        self.trust = [np.zeros(TABLE, np.int8), np.zeros(TABLE, np.int8)]
+        self.tables = [np.zeros(TABLE, np.int64), np.zeros(TABLE, np.int64)]
         self.mix = np.ones((64, 3), np.int64)
         self.counts = np.ones(id_range, np.int64)
-
-    def predict(self):
-        """Order-2 and order-1 guesses, the mix for each lane, and cumulated order-0 counts."""
-        two = ((self.before * 0x2F0B4C47 + self.last * 0x9E3779B1) >> 7) & (TABLE - 1)
-        self.slots = (two, self.last & (TABLE - 1))
-        guesses = [g[s] for g, s in zip(self.guess, self.slots, strict=True)]
-        self.context = self.trust[0][two].astype(np.int64) * 8 + self.trust[1][self.slots[1]]
-        return (*guesses, self.mix[self.context], np.concatenate(([0], np.cumsum(self.counts))))
-
-    def learn(self, ids: np.ndarray, kinds: np.ndarray) -> None:
-        """Every lane's id updates the tables; of lanes in the same context the last one counts."""
-        np.add.at(self.mix, (self.context, kinds), 24)
+        self.sums = np.zeros(id_range + 1, np.uint32)  # the coder's words bound them
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Order-2 and order-1 guesses of every lane.
+
+        Also sets where each kind of each context lies in a range of 2**16
+        (``starts`` and ``sizes``), and the cumulated order-0 counts (``sums``).
+        """
+        self.slots = (((self.before * 0x2F0B4C47 + self.last * 0x9E3779B1) >> 7) & (TABLE - 1),
+                      self.last & (TABLE - 1))
+        self.entries = [t.take(s) for t, s in zip(self.tables, self.slots, strict=True)]
+        self.sure = [e & 7 for e in self.entries]
+        self.context = (self.sure[0] * 8 + self.sure[1]) * 3
+        sizes = 1 + self.mix * (MIX - 3) // self.mix.sum(axis=1, keepdims=True)
+        sizes[:, 2] = MIX - sizes[:, 0] - sizes[:, 1]
+        self.sizes, self.starts = sizes.ravel().astype(U), (np.cumsum(sizes, axis=1) - sizes).ravel().astype(U)
+        np.cumsum(self.counts, out=self.sums[1:], dtype=np.uint32)
+        return self.entries[0] >> 3, self.entries[1] >> 3
+
+    def learn(self, ids: np.ndarray, chosen: np.ndarray, right: tuple[np.ndarray, np.ndarray]) -> None:
+        """Every lane's id updates the tables; of lanes in the same context the last one counts.
+
+        ``chosen`` is each lane's context plus kind, ``right`` tells which
+        guesses were.
+        """
+        self.mix += 24 * np.bincount(chosen, minlength=192).reshape(64, 3)
         crowded = self.mix.sum(axis=1) > 1 << 20
         self.mix[crowded] = (self.mix[crowded] >> 1) + 1
-        for guess, trust, slot in zip(self.guess, self.trust, self.slots, strict=True):
-            right, sure = guess[slot] == ids, trust[slot]
-            trust[slot] = np.where(right, np.minimum(sure + 1, 7), np.maximum(sure - 2, 0))
-            guess[slot] = np.where(right | (sure > 1), guess[slot], ids)
+        fresh = ids << 3
+        for table, slot, entry, sure, hit in zip(self.tables, self.slots, self.entries, self.sure, right, strict=True):
+            table[slot] = np.where(hit, entry + (sure < 7), np.where(sure > 1, entry - 2, fresh))
         self.counts += 8 * np.bincount(ids, minlength=self.id_range)
         self.before, self.last = self.last, ids
 
@@ -71,7 +87,7 @@ class Writer:
         self.lane = np.arange(lanes)
 
     def put(self, start, size, total) -> None:
-        unit = self.range // total
+        unit = self.range // total  # fast, as all lanes share the total
         add = unit * start
         self.low += add
         over, back = self.lane[self.low < add], 1
@@ -106,9 +122,9 @@ class Reader:
         self.code = self.words[self.at - 2] << U(32) | self.words[self.at - 1]
         self.range = np.full(lanes, ~U(0))
 
-    def place(self, total) -> np.ndarray:
+    def place(self, total, lanes=slice(None)) -> np.ndarray:
         self.unit = self.range // total
-        return np.minimum(self.code // self.unit, total - U(1))
+        return np.minimum(self.code[lanes] // self.unit[lanes], total - U(1))
 
     def take(self, start, size) -> None:
         self.code -= self.unit * start
@@ -135,15 +151,15 @@ def encode_block(ids: np.ndarray) -> bytes:
     table[:n] = ids
     model, out = Model(id_range, lanes), Writer(lanes, steps)
     for now in np.ascontiguousarray(table.reshape(lanes, steps).T):
-        two, one, mix, sums = model.predict()
-        kinds = np.where(two == now, 0, np.where(one == now, 1, 2))
-        parts = np.cumsum(mix, axis=1).astype(U)
-        size = mix[np.arange(lanes), kinds].astype(U)
-        out.put(parts[np.arange(lanes), kinds] - size, size, parts[:, 2])
-        rare = kinds == 2
-        start, total = sums[now].astype(U), U(sums[-1])
-        out.put(np.where(rare, start, U(0)), np.where(rare, sums[now + 1].astype(U) - start, total), total)
-        model.learn(now, kinds)
+        two, one = model.predict()
+        right = two == now, one == now
+        kinds = np.where(right[0], 0, 2 - right[1])
+        chosen = model.context + kinds
+        out.put(model.starts.take(chosen), model.sizes.take(chosen), U(MIX))
+        rare, total = kinds == 2, U(model.sums[-1])
+        start, size = model.sums.take(now).astype(U), model.counts.take(now).astype(U)
+        out.put(start * rare, np.where(rare, size, total), total)
+        model.learn(now, chosen, right)
     data = out.finish()
     return HEADER.pack(MAGIC, n, id_range, lanes, len(data) // 4, crc32(ids.astype("<u4").tobytes())) + data
 
@@ -159,19 +175,21 @@ def decode_block(header: bytes, read) -> np.ndarray:
     model, source = Model(id_range, lanes), Reader(read(4 * words), lanes)
     table = np.empty((steps, lanes), np.uint32)
     for step in range(steps):
-        two, one, mix, sums = model.predict()
-        parts = np.cumsum(mix, axis=1).astype(U)
-        place = source.place(parts[:, 2])
-        kinds = (place >= parts[:, 0]).astype(np.int64) + (place >= parts[:, 1])
-        size = mix[np.arange(lanes), kinds].astype(U)
-        source.take(parts[np.arange(lanes), kinds] - size, size)
-        rare, total = kinds == 2, U(sums[-1])
-        number = np.searchsorted(sums, source.place(total).astype(np.int64), "right") - 1
-        start = sums[number].astype(U)
-        source.take(np.where(rare, start, U(0)), np.where(rare, sums[number + 1].astype(U) - start, total))
-        now = np.where(rare, number, np.where(kinds == 0, two, one)).astype(np.int64)
+        two, one = model.predict()
+        place = source.place(U(MIX))
+        kinds = ((place >= model.starts.take(model.context + 1)).astype(np.int64)
+                 + (place >= model.starts.take(model.context + 2)))
+        chosen = model.context + kinds
+        source.take(model.starts.take(chosen), model.sizes.take(chosen))
+        rare, total = np.flatnonzero(kinds == 2), U(model.sums[-1])
+        found = np.searchsorted(model.sums, source.place(total, rare).astype(np.uint32), "right") - 1
+        start, size = np.zeros(lanes, U), np.full(lanes, total)
+        start[rare], size[rare] = model.sums.take(found), model.counts.take(found)
+        source.take(start, size)
+        now = np.where(kinds == 0, two, one)
+        now[rare] = found
         table[step] = now
-        model.learn(now, kinds)
+        model.learn(now, chosen, (two == now, one == now))
     ids = np.ascontiguousarray(table.T).ravel()[:n]
     if crc32(ids.astype("<u4").tobytes()) != checksum:
         raise ValueError("a block of ids doesn't match its checksum")
