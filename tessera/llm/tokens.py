@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
-from tessera.llm.text import LOWER, WordValues, per_worker, text_groups
+from tessera.llm.text import LOWER, per_worker
 
 END_ID = 2
 END = array("I", [END_ID]).tobytes()
@@ -22,6 +22,11 @@ Encoder = Callable[[list[bytes]], Iterator[bytes]]
 #: UTF-8 of white space beyond ASCII's usual six.
 OTHER_SPACE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
                          rb"|\xe2\x81\x9f|\xe3\x80\x80")
+#: The bytes that those begin with; most texts have none, which is quicker to see.
+MAY_BE_SPACE = re.compile(rb"[\x1c-\x1f\xc2\xe1-\xe3]")
+#: A stop or comma that may belong to a longer run of punctuation.
+STOP_IN_RUN = re.compile(rb"[^a-z0-9 \t\n\r\x0b\x0c][.,]")
+STOP_AFTER_WORD = re.compile(rb"(?<=[a-z])(?=[.,])")
 #: How byte-level BPE splits a text before merging.  The last but one
 #: alternative only matters where white space characters follow each other.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -54,6 +59,31 @@ def byte_encoder(ranks_file: str) -> Encoder:
     return encode
 
 
+class WordIds(dict):
+    """Ids of words, found on first use and kept.
+
+    Beyond ``limit`` words it starts afresh, which costs time but changes no id.
+    """
+
+    def __init__(self, ids_of: Callable[[bytes], bytes], limit: int = 1_000_000):
+        super().__init__()
+        self.ids_of, self.limit = ids_of, limit
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        ids = self[word] = self.ids_of(word)
+        return ids
+
+
+def word_pieces(text: bytes) -> list[bytes]:
+    """The lower-cased text in pieces that never merge: words apart from the stop or comma after them."""
+    text = text.translate(LOWER)
+    if STOP_IN_RUN.search(text):
+        return STOP_AFTER_WORD.sub(b" ", text).split()
+    return text.replace(b".", b" .").replace(b",", b" ,").split()
+
+
 def word_encoder(tokenizer_file: str) -> Encoder:
     """A tokenizer that lower-cases, drops white space and merges within words only.
 
@@ -73,17 +103,15 @@ def word_encoder(tokenizer_file: str) -> Encoder:
                 return array("I", [token.id for token in merge(text)]).tobytes()
             return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-        return ids_of, WordValues(lambda pieces: list(map(ids_of, pieces)))
+        return WordIds(ids_of)
 
-    ids_of, known = per_worker("word-level", crc32(tokenizer_file.encode()), load)
-    mark = re.compile(rb"(?<=[a-z])(?=[.,])")
+    known = per_worker("word-level", crc32(tokenizer_file.encode()), load)
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
-        for group in text_groups(texts):
-            # a word and the stop or comma after it never merge
-            lists = [[] if OTHER_SPACE.search(t) else mark.sub(b" ", t.translate(LOWER)).split() for t in group]
-            values = known.of(lists).__getitem__
-            for text, pieces in zip(group, lists, strict=True):
-                yield (b"".join(map(values, pieces)) if pieces else ids_of(text)) + END
+        for text in texts:
+            if MAY_BE_SPACE.search(text) and OTHER_SPACE.search(text):
+                yield known.ids_of(text) + END
+            else:
+                yield b"".join(map(known.__getitem__, word_pieces(text))) + END
 
     return encode
