@@ -1,8 +1,9 @@
 """Find licence statements in a corpus by an exact set-similarity join.
 
-A text block (a line, or a run of 64 words of a longer one) matches a licence
-template when it holds at least ``CONTAINMENT`` of the template's words.
-Comparing every block with every template is avoided by the usual exact
+A text matches a licence template when some 64 words in a row, wherever its
+lines break, hold at least ``CONTAINMENT`` of the template's words; long
+templates get more room.  The text is searched in overlapping blocks, and
+comparing every block with every template is avoided by the usual exact
 filters of set-similarity joins: words are ordered from globally rare to
 common, a block must share a word with the rare prefix of the template
 (prefix filter), must be long enough (length filter) and must still have
@@ -47,7 +48,7 @@ TEMPLATES = {
 }
 
 CONTAINMENT = 0.9
-BLOCK_WORDS = 64
+SPAN_WORDS = 64
 
 
 class TemplateIndex:
@@ -67,6 +68,9 @@ class TemplateIndex:
                 self.prefix.setdefault(ranks[position], []).append((len(self.sets), position))
             self.sets.append((label, ranks, need))
         self.rare = frozenset(ordered[r] for r in self.prefix)
+        self.wanted = {label: (frozenset(ordered[r] for r in ranks), need) for label, ranks, need in self.sets}
+        #: words in a row that a statement may take up
+        self.span = max(SPAN_WORDS, 2 * max((len(letter_words(t.encode())) for t in templates.values()), default=0))
 
     def matches(self, block: list[bytes]) -> dict[str, float]:
         """Template label -> containment, for templates that ``block`` holds."""
@@ -85,12 +89,34 @@ class TemplateIndex:
         return found
 
 
-def text_blocks(text: bytes) -> Iterator[list[bytes]]:
-    """The lines of a text as words; longer ones in half-overlapping runs."""
-    for line in text.split(b"\n"):
-        words = letter_words(line)
-        for start in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-            yield words[start:start + BLOCK_WORDS]
+    def statements(self, words: list[bytes]) -> dict[str, float]:
+        """Template label -> best containment within ``span`` words in a row of a text."""
+        found: dict[str, float] = {}
+        for block in text_blocks(words, self.span):
+            if not self.rare.isdisjoint(block):
+                for label in self.matches(block):
+                    wanted, need = self.wanted[label]
+                    held = most_within(block, wanted, self.span)
+                    if held >= need:
+                        found[label] = max(held / len(wanted), found.get(label, 0.0))
+        return found
+
+
+def text_blocks(words: list[bytes], span: int) -> Iterator[list[bytes]]:
+    """Half-overlapping blocks of a text, so that any ``span`` words in a row are inside one."""
+    for start in range(0, max(1, len(words) - span), span):
+        yield words[start:start + 2 * span]
+
+
+def most_within(words: list[bytes], wanted: frozenset[bytes], span: int) -> int:
+    """The most different words of ``wanted`` that stand within ``span`` words in a row."""
+    last: dict[bytes, int] = {}
+    most = 0
+    for at, word in enumerate(words):
+        if word in wanted:
+            last[word] = at
+            most = max(most, sum(at - place < span for place in last.values()))
+    return most
 
 
 def phrase_starts(words: list[bytes], phrase: list[bytes]) -> list[int]:
@@ -143,17 +169,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     def scan(text: bytes) -> tuple:
         words = letter_words(text)
         starts: list[int] = []
-        base, found = set(), {}
+        base = set()
         if not openers.isdisjoint(words):
             for phrase, label in phrases.items():
                 if places := phrase_starts(words, list(phrase)):
                     starts += places
                     base.add(label)
-        if not index.rare.isdisjoint(words):
-            for block in text_blocks(text):
-                if not index.rare.isdisjoint(block):
-                    for label, share in index.matches(block).items():
-                        found[label] = max(share, found.get(label, 0.0))
+        found = {} if index.rare.isdisjoint(words) else index.statements(words)
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
                 ",".join(sorted(base)), ",".join(sorted(base | set(found))),
                 1.0 if base else max(found.values(), default=0.0))

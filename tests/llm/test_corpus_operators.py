@@ -83,6 +83,28 @@ def test_template_filters_lose_no_match():
         assert index.matches([w.encode() for w in block]) == pytest.approx(expected)
 
 
+def test_statements_are_found_across_line_breaks():
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this"""
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES, {})
+    for label, text in (("mit-grant", mit), ("bsd", bsd), ("mpl-2.0", mpl)):
+        for before in range(0, 140, 7):
+            words = f"{prose(1, before)}\n{text}\n{prose(2, 90)}".encode()
+            assert label in index.statements(license_scan.letter_words(words))
+    # any length of template, at any place; words far apart are no statement
+    long = [f"t{i}" for i in range(150)]
+    index = license_scan.TemplateIndex({"long": " ".join(long), "short": "alpha beta gamma"}, {})
+    for before in range(0, 700, 50):
+        words = [w.encode() for w in ["x"] * before + long + ["y"] * 400]
+        assert index.statements(words) == {"long": 1.0}
+    apart = [b"alpha"] + [b"x"] * index.span + [b"beta", b"gamma"]
+    assert index.statements(apart) == {} and index.statements(apart[2:] + [b"alpha"]) == {"short": 1.0}
+
+
 def test_phrase_index_matches_brute_force(spark, odd_docs):
     long = prose(3, 30_000).split()
     items = [(1, " ".join(long[500:530])), (2, "one two"), (3, None), (4, prose(77, 20)), (5, prose(1, 12)), (2, "")]
