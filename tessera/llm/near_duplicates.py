@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shingles import mix, shingle_sets
-from tessera.llm.text import read_documents, utf8
+from tessera.llm.text import read_documents, utf8, with_row_keys
 from tessera.sources.storage import materialize, run_dir
 
 BANDS, ROWS = 40, 5
@@ -271,10 +271,18 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest doc_id of their group; all rows without doc_id stay."""
-    groups = materialize(near_duplicates(docs), run_dir(docs.sparkSession, "groups"))
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.where("doc_id is null").unionByName(
-        kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    """The document with the smallest doc_id of each group.
+
+    Groups depend on the texts alone: different texts stay under a repeated
+    doc_id, and copies go also among rows without one.
+    """
+    keyed = with_row_keys(docs)
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
+        keyed.select("_row", "doc_id"), "_row")
+    groups = materialize(groups, run_dir(docs.sparkSession, "groups"))
+    first = groups.groupBy("component_id").agg(
+        F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"),
+        F.count("*").alias("n")).where("n > 1")
+    others = groups.join(first, "component_id").where("_row <> first").select("_row")
+    return keyed.join(others, "_row", "left_anti").select(*docs.columns)

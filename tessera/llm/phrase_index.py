@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import letter_words, read_documents, utf8
+from tessera.llm.text import letter_words, read_documents, utf8, with_row_keys
 from tessera.sources.storage import materialize, run_dir
 
 WINDOW = 10
@@ -164,7 +164,10 @@ def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
 
 
 def merge_blocks(results: list[DataFrame]) -> DataFrame:
-    """One result from searches of the same documents for different blocks of phrases."""
+    """One result from searches of the same documents for different blocks of phrases.
+
+    Every document needs a doc_id of its own.
+    """
     if len(results) == 1:
         return results[0]
     both = results[0]
@@ -182,17 +185,13 @@ def merge_blocks(results: list[DataFrame]) -> DataFrame:
     ).select("doc_id", "n_words", covered.alias("n_hit"), "item_ids", "spans")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                  block_bytes: int = 32_000_000) -> DataFrame:
-    """Search every document for all windows of all benchmark items.
+def count_blocks(benchmark: DataFrame, block_bytes: int = 32_000_000) -> int:
+    """In how many blocks a benchmark is sent to the tasks."""
+    return 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
 
-    The benchmark is sent to the tasks in blocks of about ``block_bytes`` of
-    text; each block costs one pass over the corpus, and documents that share
-    a doc_id are merged if there are several blocks.  Null texts have no
-    words, and an empty benchmark matches nothing.
-    """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // block_bytes
+
+def search_blocks(docs: DataFrame, benchmark: DataFrame, window: int, blocks: int) -> DataFrame:
+    """Search documents for all windows of a benchmark, one pass for each block of it."""
     results = []
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -203,6 +202,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     return merge_blocks(results)
 
 
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
+                  block_bytes: int = 32_000_000) -> DataFrame:
+    """Search every document for all windows of all benchmark items.
+
+    The benchmark is sent to the tasks in blocks of about ``block_bytes`` of
+    text; each block costs one pass over the corpus.  Every row has a result
+    of its own, also where doc_id is null or repeated.  Null texts have no
+    words, and an empty benchmark matches nothing.
+    """
+    blocks = count_blocks(benchmark, block_bytes)
+    if blocks == 1:
+        return search_blocks(docs, benchmark, window, blocks)
+    keyed = with_row_keys(docs.select("doc_id", "text"))
+    found = search_blocks(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark, window, blocks)
+    return keyed.select("doc_id", "_row").join(
+        found.withColumnRenamed("doc_id", "_row"), "_row").drop("_row")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every corpus document repeats benchmark items."""
     found = contamination(read_documents(spark, data_dir),
@@ -214,6 +231,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window; rows without doc_id are judged together."""
-    bad = contamination(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_bad"]), "left_anti")
+    """The documents without any benchmark window, each judged by its own text."""
+    keyed = with_row_keys(docs)
+    found = search_blocks(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark, WINDOW,
+                          count_blocks(benchmark))
+    bad = found.where("n_hit > 0").select(F.col("doc_id").alias("_row"))
+    return keyed.join(bad, "_row", "left_anti").select(*docs.columns)

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.sources.storage import materialize, run_dir
+
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 CONTINUATION = bytes(range(0x80, 0xC0))
 
@@ -47,6 +49,15 @@ def read_documents(spark, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own in ``_row``, as doc_id may be null or repeated.
+
+    They are written to shared storage, so that a repeated task finds the same keys.
+    """
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()),
+                       run_dir(docs.sparkSession, "keyed-rows"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> list[tuple]:
     """About ``max_rows`` labelled documents as (text, label), chosen by a hash of the id.
 

@@ -130,6 +130,27 @@ def test_phrase_index_matches_brute_force(spark, odd_docs):
     assert clean.columns == odd_docs.columns and clean.count() < odd_docs.count()
 
 
+def test_rows_are_judged_by_their_own_text(spark):
+    leak, other = prose(5, 40), prose(6, 40)
+    rows = [(None, leak), (None, other), (None, prose(7, 40)), (1, leak), (1, prose(8, 40)), (2, prose(9, 40)),
+            (None, prose(9, 40)), (None, prose(10, 40)), (None, prose(10, 40)), (3, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, leak[:200]), (2, other[:200])], "item_id bigint, text string")
+
+    def texts(df):
+        return sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+
+    assert texts(phrase_index.drop_contaminated(docs, benchmark)) == sorted(
+        (r for r in rows if r[1] not in (leak, other)), key=str)
+    for size in (1 << 20, 150):
+        found = phrase_index.contamination(docs, benchmark, block_bytes=size).collect()
+        assert sorted((str(r.doc_id), r.n_hit > 0) for r in found) == sorted(
+            (str(d), t in (leak, other)) for d, t in rows)
+    # copies: the leak under 1 and without id, text 9 under 2 and without id, text 10 twice without id
+    assert texts(near_duplicates.keep_one_of_each(docs)) == sorted(
+        [rows[i] for i in (1, 2, 3, 4, 5, 7, 9, 10)], key=str)
+
+
 def test_proximity_search_allows_words_in_between(spark):
     docs = spark.createDataFrame([(1, "red x green blue"), (2, "red green blue"), (3, "blue green red")],
                                  "doc_id bigint, text string")
