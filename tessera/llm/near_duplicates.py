@@ -10,7 +10,9 @@ part.  The rest is a candidate search with an exact check:
 * What still shares a key across groups goes through a count-vector R-tree:
   shingles are hashed into 64 groups, and a set is the point of its group
   counts.  Two sets share at most the sum of the smaller counts, so boxes and
-  points that cannot reach the threshold are passed over.
+  points that cannot reach the threshold are passed over.  Finer groups, more
+  of them for longer texts, then tell apart texts with a common template.
+  Bands with many sets are searched block against block in separate tasks.
 * Surviving pairs are checked on the whole sets, and links are joined into
   components.
 """
@@ -31,6 +33,7 @@ from tessera.sources.storage import materialize, run_dir
 BANDS, ROWS = 40, 5
 GROUPS = 64
 LEAF = 32
+BLOCK = 20_000
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _BAND = mix(np.arange(1000, 1000 + ROWS, dtype=np.uint64)) | np.uint64(1)
 
@@ -47,11 +50,11 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, signature, bands, counts) of every document."""
+    """(doc_id, n_shingles, signature, bands, counts, bits) of every document."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sets = batch.column(0), []
-            sizes, signatures, bands, counts = [], [], [], []
+            sizes, signatures, bands, counts, bits = [], [], [], [], []
 
             def finish():
                 full = [s for s in sets if len(s)]
@@ -65,6 +68,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 signatures.append(int(mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)))
                 counts.append(np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
                               .astype(np.int32).tobytes())
+                bits.append(presence_bits(s))
                 sets.append(s)
                 held += len(s)
                 if held > 100_000:
@@ -73,11 +77,11 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             finish()
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                ["doc_id", "n_shingles", "signature", "bands", "counts"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(counts, pa.binary()), pa.array(bits, pa.binary())],
+                ["doc_id", "n_shingles", "signature", "bands", "counts", "bits"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        compute, "doc_id bigint, n_shingles bigint, signature bigint, bands array<bigint>, counts binary")
+        compute, "doc_id bigint, n_shingles bigint, signature bigint, bands array<bigint>, counts binary, bits binary")
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -172,51 +176,117 @@ class CountTree:
         return self.order[at]
 
 
-def tree_candidates(rows: DataFrame) -> DataFrame:
-    """Pairs from different components that share a band key and pass the count bound.
+class Presence:
+    """Which hash groups each set occupies, with at least four groups to a shingle.
 
-    ``rows`` has (band, id, component, counts, bands).  Every band's rows
-    meet in one task; only ids outside the band's largest component search the
-    tree.  A pair that shares several bands comes from the first of them.
+    A group that only one of two sets occupies holds a shingle that they do
+    not share.  That passes over long texts whose group counts look alike.
     """
-    def search(band: int, group: list[tuple]) -> Iterator[tuple[int, int]]:
-        ids, labels = (np.array([g[i] for g in group], np.int64) for i in (0, 1))
-        points = np.stack([np.frombuffer(g[2], np.int32) for g in group])
-        bands = np.array([g[3] for g in group], np.int64)
-        names, counts = np.unique(labels, return_counts=True)
-        largest = names[counts.argmax()]
-        tree = CountTree(points)
-        for i in np.flatnonzero(labels != largest):
-            near = tree.near(points[i])
-            near = near[(labels[near] == largest) | (labels[near] < labels[i])]
-            same = bands[near] == bands[i]
-            for j in near[bands[i][same.argmax(axis=1)] == band]:
-                yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
+    def __init__(self, bits: list[bytes], sizes: np.ndarray):
+        self.sizes = sizes
+        self.width = np.array([len(b) // 8 for b in bits])
+        self.place = np.empty(len(bits), np.int64)
+        self.rows = {}
+        for width in np.unique(self.width):
+            same = np.flatnonzero(self.width == width)
+            self.place[same] = np.arange(len(same))
+            self.rows[width] = np.frombuffer(b"".join(bits[i] for i in same), np.uint64).reshape(-1, width)
+
+    def near(self, bits: bytes, size: int, among: np.ndarray) -> np.ndarray:
+        """Those numbers of ``among`` whose sets may be similar enough to a set."""
+        own, kept = np.frombuffer(bits, np.uint64)[None], [among[:0]]
+        for width in np.unique(self.width[among]):
+            some = among[self.width[among] == width]
+            a, b = own, self.rows[width][self.place[some]]
+            while a.shape[1] != b.shape[1]:
+                a, b = (halved(a), b) if a.shape[1] > b.shape[1] else (a, halved(b))
+            shared = np.minimum(size - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
+                                self.sizes[some] - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
+            kept.append(some[9 * shared >= 4 * (size + self.sizes[some])])
+        return np.concatenate(kept)
+
+
+def halved(bits: np.ndarray) -> np.ndarray:
+    """Presence bits for half as many groups."""
+    middle = bits.shape[1] // 2
+    return bits[:, :middle] | bits[:, middle:]
+
+
+def presence_bits(shingles: np.ndarray) -> bytes:
+    """One bit for each hash group, in a power of two of at least 64 groups."""
+    groups = 1 << max(6, (4 * len(shingles) - 1).bit_length())
+    held = np.zeros(groups, bool)
+    held[(shingles & np.uint64(groups - 1)).astype(np.int64)] = True
+    return np.packbits(held, bitorder="little").tobytes()
+
+
+def search_cells(rows: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Deal the rows of each band to cells of about ``block`` points and ``block`` seekers.
+
+    ``rows`` has (band, n, n_seekers, largest, id, component, ...).  All rows
+    are points; those outside the band's largest component also seek.  Every
+    seeker meets every point of its band in exactly one cell.
+    """
+    point_blocks, seeker_blocks = (F.ceil(F.col(c) / block).cast("int") for c in ("n", "n_seekers"))
+    turn = F.xxhash64("id", "band")
+    as_point = F.transform(F.sequence(F.lit(0), seeker_blocks - 1), lambda q: F.struct(
+        F.pmod(turn, point_blocks).cast("int").alias("p"), q.alias("q"), F.lit(False).alias("seeks")))
+    as_seeker = F.transform(F.sequence(F.lit(0), point_blocks - 1), lambda p: F.struct(
+        p.alias("p"), F.pmod(turn, seeker_blocks).cast("int").alias("q"), F.lit(True).alias("seeks")))
+    cells = F.when(F.col("component") == F.col("largest"), as_point).otherwise(F.concat(as_point, as_seeker))
+    return rows.withColumn("cell", F.explode(cells)).select("*", "cell.*").drop("cell")
+
+
+def tree_candidates(rows: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Pairs from different components that share a band key and pass the count bounds.
+
+    ``rows`` is as for ``search_cells``, with counts, bits and bands.  Each
+    cell builds a tree of its points, and its seekers then search it one by
+    one.  A pair that shares several bands comes from the first of them.
+    """
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, band, found = [], None, set()
+        cell, points, tree, found = None, [], None, []
 
         def batch_of() -> pa.RecordBatch:
-            pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
+            pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
             found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], ["a", "b"])
 
+        held = 0
         for batch in batches:
-            for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if key != band and group:
-                    for pair in search(band, group):
-                        found.add(pair)
-                        if len(found) >= 100_000:
-                            yield batch_of()
-                    group = []
-                band = key
-                group.append(row)
-        if group:
-            found.update(search(band, group))
+            for band, p, q, seeks, largest, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (band, p, q) != cell:
+                    cell, points, tree = (band, p, q), [], None
+                if not seeks:
+                    points.append((*row[:4], np.array(row[4], np.int64)))
+                    continue
+                if not points:
+                    continue
+                if tree is None:
+                    ids, labels = (np.array([x[i] for x in points], np.int64) for i in (0, 1))
+                    counts = np.stack([np.frombuffer(x[2], np.int32) for x in points])
+                    tree, bands = CountTree(counts), np.stack([x[4] for x in points])
+                    presence = Presence([x[3] for x in points], tree.sizes)
+                own, label, count, bits, keys = row
+                count = np.frombuffer(count, np.int32)
+                near = tree.near(count)
+                near = near[(labels[near] == largest) | (labels[near] < label)]
+                near = presence.near(bits, int(count.sum()), near)
+                keys = np.array(keys, np.int64)
+                near = near[keys[(bands[near] == keys).argmax(axis=1)] == band]
+                if len(near):
+                    found.append(np.stack([np.full(len(near), own, np.int64), ids[near]], axis=1))
+                    held += len(near)
+                if held >= 100_000:
+                    yield batch_of()
+                    held = 0
         yield batch_of()
 
-    return rows.select("band", "id", "component", "counts", "bands").repartition("band").sortWithinPartitions(
-        "band").mapInArrow(pairs_of, "a bigint, b bigint").distinct()
+    return search_cells(rows, block).select(
+        "band", "p", "q", "seeks", "largest", "id", "component", "counts", "bits", "bands").repartition(
+        "band", "p", "q").sortWithinPartitions("band", "p", "q", "seeks").mapInArrow(
+        pairs_of, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -229,8 +299,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prints = materialize(fingerprints(docs), run_dir(spark, "fingerprints"))
     usable = prints.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("n_shingles", "signature").agg(
-        F.min_by(F.struct("doc_id", "bands", "counts"), "doc_id").alias("first")).select(
-        "n_shingles", "signature", F.col("first.doc_id").alias("id"), "first.bands", "first.counts")
+        F.min_by(F.struct("doc_id", "bands", "counts", "bits"), "doc_id").alias("first")).select(
+        "n_shingles", "signature", F.col("first.doc_id").alias("id"), "first.bands", "first.counts", "first.bits")
     classes = materialize(classes, run_dir(spark, "classes"))
     keyed = classes.select("id", F.explode("bands").alias("band"))
 
@@ -248,9 +318,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # bands whose members are still apart
     labelled = shared.select("band", "id").join(groups, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("n")).where("low <> high and n > 2")
-    rest = labelled.join(split.select("band"), "band").join(classes.select("id", "counts", "bands"), "id")
+    parts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+    split = parts.groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
+        (F.sum("n") - F.max("n")).alias("n_seekers")).where("n_seekers > 0 and n > 2")
+    rest = labelled.join(split, "band").join(classes.select("id", "counts", "bits", "bands"), "id")
     more = tree_candidates(rest).join(first, ["a", "b"], "left_anti")
     more = materialize(more, run_dir(spark, "pairs"))
     found = materialize(linked_pairs(docs, more), run_dir(spark, "links"))

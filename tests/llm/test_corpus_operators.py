@@ -195,6 +195,25 @@ def test_count_tree_keeps_every_similar_point():
         assert set(tree.near(points[i])) == set(np.flatnonzero(9 * shared >= 4 * (points.sum(axis=1) + points[i].sum())))
 
 
+def test_common_templates_form_few_pairs_in_any_blocks(spark):
+    # texts of 1,000 shingles that share 700 of them, and two real pairs, one with lengths apart
+    random = np.random.default_rng(4)
+    common = random.integers(0, 2**63, 700).astype(np.uint64)
+    sets = [np.concatenate([common, random.integers(0, 2**63, 300).astype(np.uint64)]) for _ in range(60)]
+    sets += [np.concatenate([sets[3][:-40], sets[4][-40:]]), sets[7][:-180]]
+    groups = near_duplicates.GROUPS
+    rows = [(band, 62, 61, 0, i, i, np.bincount((s % np.uint64(groups)).astype(int), minlength=groups)
+             .astype(np.int32).tobytes(), near_duplicates.presence_bits(s), [5, 6])
+            for i, s in enumerate(sets) for band in (5, 6)]
+    rows = spark.createDataFrame(rows, "band bigint, n bigint, n_seekers bigint, largest bigint, id bigint, "
+                                       "component bigint, counts binary, bits binary, bands array<bigint>")
+    for block in (1000, 10):
+        pairs = {(r.a, r.b) for r in near_duplicates.tree_candidates(rows, block).collect()}
+        assert {(3, 60), (7, 61)} <= pairs and len(pairs) < 20
+    cells = near_duplicates.search_cells(rows, 10).groupBy("band", "p", "q", "seeks").count()
+    assert cells.agg(F.max("count")).first()[0] < 25
+
+
 def test_long_chains_become_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a bigint, b bigint")
     got = {r.id: r.component for r in near_duplicates.components(links, spark).collect()}
