@@ -2,10 +2,11 @@
 
 Rules name a host and a path prefix.  For pages that no rule covers, hosts
 are judged by the company they keep.  Trust starts at hosts whose pages are
-allowed by rule and follows links forward (personalised PageRank); distrust
-starts at hosts whose pages are blocked and follows links backward, to the
-hosts that link to them.  A host is blocked when its distrust outweighs its
-trust by a margin.
+allowed by rule and follows links forward; distrust starts at hosts whose
+pages are blocked and follows links backward, to the hosts that link to them.
+Both are chances of a random walk.  A host is blocked when its distrust
+outweighs its trust by a margin, by default when most of its walks end on
+blocked pages.
 
 Links are the absolute ones in the pages' html.  A site's hosts also count as
 linked through their parent domain (``blog.example.org`` and ``example.org``).
@@ -71,35 +72,52 @@ def host_edges(pages: DataFrame) -> DataFrame:
         "source", "target").agg(F.count("*").alias("links"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 8,
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
               written_every: int = 4) -> DataFrame:
-    """Trust and distrust of every host after ``steps`` rounds.
-
-    ``seeds`` has (host, trust, distrust), each between 0 and 1.  Each round
-    a host passes its trust on to the hosts that it links to, and its distrust
-    back to the hosts that link to it, in proportion to the links.  The
-    scores are written to shared storage every few rounds.
+    """Trust and distrust of every host, each between 0 and 1, once they have settled.
+
+    ``seeds`` has (host, trust, distrust): the shares of a host's pages that
+    rules allow and block.  Distrust is the chance that a reader who starts on
+    the host and follows links ends on a blocked page: a host that has pages
+    under a rule ends the walk on one of its pages, any other leads on with a
+    chance of ``damping``.  Trust is the same for allowed pages, against the links.  So
+    neither depends on the size of the graph.  The scores are written to
+    shared storage every few rounds, until no score is further than
+    ``tolerance`` from its final value.
     """
     spark = edges.sparkSession
     out = edges.groupBy("source").agg(F.sum("links").alias("sent"))
     back = edges.groupBy("target").agg(F.sum("links").alias("received"))
     shares = edges.join(out, "source").join(back, "target").select(F.explode(F.array(
         F.struct(F.col("source").alias("giver"), F.col("target").alias("taker"),
-                 (F.col("links") / F.col("sent")).alias("trust_share"), F.lit(0.0).alias("distrust_share")),
+                 (F.col("links") / F.col("received")).alias("trust_share"), F.lit(0.0).alias("distrust_share")),
         F.struct(F.col("target").alias("giver"), F.col("source").alias("taker"), F.lit(0.0).alias("trust_share"),
-                 (F.col("links") / F.col("received")).alias("distrust_share")))).alias("s")).select("s.*")
+                 (F.col("links") / F.col("sent")).alias("distrust_share")))).alias("s")).select("s.*")
+    # hosts with pages under a rule keep their own shares, which links would only inflate
+    open_pages = seeds.select(F.col("host").alias("taker"), (F.col("trust") + F.col("distrust") == 0).cast("double").alias("open"))
+    shares = shares.join(open_pages, "taker", "left").withColumn("open", F.coalesce("open", F.lit(1.0))).where("open > 0").groupBy(
+        "giver", "taker").agg(*[F.sum(damping * F.col("open") * F.col(f"{c}_share")).alias(f"{c}_share")
+                                for c in ("trust", "distrust")])
     shares = materialize(shares, run_dir(spark, "host-shares"))
-    start = seeds.select("host", *[((1 - damping) * F.col(c)).alias(c) for c in ("trust", "distrust")])
-    scores = start
-    for step in range(1, steps + 1):
-        passed = shares.join(scores, shares["giver"] == scores["host"]).select(
-            F.col("taker").alias("host"),
-            *[(damping * F.col(f"{c}_share") * F.col(c)).alias(c) for c in ("trust", "distrust")])
-        scores = start.unionByName(passed).groupBy("host").agg(
-            *[F.sum(c).alias(c) for c in ("trust", "distrust")])
-        if step % written_every == 0 or step == steps:
-            scores = materialize(scores, run_dir(spark, "host-scores"))
-    return scores
+    # what arrived in the latest round, and the sum of all rounds
+    start = seeds.select("host", "trust", "distrust", F.col("trust").alias("new_trust"),
+                         F.col("distrust").alias("new_distrust"))
+    scores, left = start, 1.0
+    while left > tolerance:
+        for _ in range(written_every):
+            passed = shares.join(scores, shares["giver"] == scores["host"]).select(
+                F.col("taker").alias("host"), *[(F.col(f"{c}_share") * F.col(f"new_{c}")).alias(f"new_{c}")
+                                                for c in ("trust", "distrust")])
+            scores = scores.select("host", "trust", "distrust", F.lit(0.0).alias("new_trust"),
+                                   F.lit(0.0).alias("new_distrust")).unionByName(
+                passed.select("host", F.col("new_trust").alias("trust"), F.col("new_distrust").alias("distrust"),
+                              "new_trust", "new_distrust")).groupBy("host").agg(
+                *[F.sum(c).alias(c) for c in ("trust", "distrust", "new_trust", "new_distrust")])
+        scores = materialize(scores, run_dir(spark, "host-scores"))
+        # later rounds add at most this much to any score
+        newest = scores.agg(F.max(F.greatest("new_trust", "new_distrust"))).first()[0] or 0.0
+        left = newest * damping / (1 - damping)
+    return scores.select("host", "trust", "distrust")
 
 
 def judge_pages(pages: DataFrame, rules=RULES, margin: float = 0.5) -> DataFrame:

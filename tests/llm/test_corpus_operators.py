@@ -327,6 +327,19 @@ def test_url_rules_and_host_graph(spark):
     assert (got[6].rule, got[6].verdict, got[7].verdict) == (None, "block", "allow")
 
 
+def test_spam_hosts_are_blocked_and_clean_hubs_are_not(spark):
+    def links(*hosts):
+        return " ".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
+
+    pages = [("https://shop.net/es/1", ""), ("https://hub.org/", links("shop.net", *[f"h{i}.org" for i in range(30)]))]
+    pages += [(f"https://spam{i}.org/", links("shop.net")) for i in range(50)]
+    pages += [("https://ring.org/", links("spam1.org")), ("https://h1.org/", links("hub.org")),
+              ("https://mixed.org/", links("shop.net", "news.com")), ("http://news.com/", links("mixed.org"))]
+    got = {r.host: r.verdict for r in url_trust.judge_pages(
+        spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert {h for h, v in got.items() if v == "block"} == {"shop.net", "ring.org", *[f"spam{i}.org" for i in range(50)]}
+
+
 def test_classifiers_on_held_out_rows(spark, data_dir, odd_docs):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     for job, label in ((quality_classifier.scored_documents, "quality"), (toxicity.scored_documents, "toxic")):
