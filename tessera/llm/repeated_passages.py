@@ -212,57 +212,81 @@ def split_by_place(rows: DataFrame, length: int, width: int) -> DataFrame:
     return rows.select("key", "chunk", "start", "ahead", "content", "snippet").mapInArrow(split, SNIPPET)
 
 
-def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
-    """Starts of all rotations in the order of their first ``length`` symbols or more, by doubling."""
+def suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all rotations in the order of their first ``length`` symbols or more, by doubling.
+
+    Also returns how many of the first 8 symbols each shares with the one before it.
+    """
     n = len(text)
+    bits = np.uint64(n.bit_length())
+    if 3 * n.bit_length() > 64:
+        raise ValueError("a block holds less than 2 MB")
     wide = np.concatenate((text, text[:8])).astype(np.uint64)
     key = np.zeros(n, np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | wide[i:n + i]
     order = np.argsort(key)
-    new = np.diff(key[order], prepend=~key[order[0]]) != 0
-    rank, known = np.empty(n, np.int64), 8
+    key = key[order]
+    differs = key[1:] ^ key[:-1]
+    common = np.zeros(n, np.uint8)
+    for i in range(8):
+        common[1:] += differs < np.uint64(1 << (8 * i)) if i else differs == 0
+    new = common < 8
+    rank, known = np.empty(n, np.uint64), 8
     while True:
         heads = np.flatnonzero(new)
         rank[order] = np.repeat(heads, np.diff(np.append(heads, n)))
         tied = np.flatnonzero(~(new & np.append(new[1:], True)))
         if known >= length or not len(tied):
-            return order
+            return order, common
         places = order[tied]
-        pair = (rank[places] << 32) | rank[(places + known) % n]
-        by = np.argsort(pair)
-        order[tied], pair = places[by], pair[by]
-        new[tied] = np.diff(pair, prepend=-1) != 0
+        behind = places + known
+        behind[behind >= n] -= n
+        pair = (((rank[places] << bits) | rank[behind]) << bits) | places.astype(np.uint64)
+        pair.sort()
+        order[tied] = pair & ((np.uint64(1) << bits) - np.uint64(1))
+        pair >>= bits
+        new[tied] = np.append(True, pair[1:] != pair[:-1])
         known *= 2
 
 
-def long_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+def long_prefixes(text: np.ndarray, order: np.ndarray, common: np.ndarray, length: int) -> np.ndarray:
     """Whether each suffix shares ``length`` symbols or more with the one before it in the order.
 
     The interval of a string holds the suffixes that begin with it.  Extended
     to the left by a symbol, it becomes an interval that ends where a common
     prefix of the string's length ends, unless a shorter one was found there.
+    The search starts from the strings of 8 symbols, whose intervals follow
+    from the ``common`` first symbols.
     """
     n = len(text)
     transform = text[order - 1]
-    by_symbol = np.argsort(transform, kind="stable")
-    place = np.empty(n, np.int64)
-    place[by_symbol] = np.arange(n)
+    by_symbol = np.argsort(transform, kind="stable").astype(np.int32)
+    place = np.empty(n, np.int32)
+    place[by_symbol] = np.arange(n, dtype=np.int32)
     same = transform[by_symbol[1:]] == transform[by_symbol[:-1]]
-    earlier, later = np.full(n, -1), np.full(n, n)
+    earlier, later = np.full(n, -1, np.int32), np.full(n, n, np.int32)
     earlier[by_symbol[1:][same]] = by_symbol[:-1][same]
     later[by_symbol[:-1][same]] = by_symbol[1:][same]
 
-    open_ = np.ones(n + 1, bool)
-    open_[[0, n]] = False
-    low, high = np.array([0]), np.array([n])
-    for _ in range(length):
+    open_ = np.append(common == 8, False)
+    edges = np.append(np.flatnonzero(common < 8), n).astype(np.int32)
+    latest = np.flatnonzero(common[edges[1:-1]] == 7)
+    low, high = edges[latest], edges[latest + 1]
+    for _ in range(8, length):
+        single = high - low == 1
+        alone = place[low[single]]
+        low, high = low[~single], high[~single]
         sizes = high - low
-        rows = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
-        begins = np.sort(place[rows[earlier[rows] < np.repeat(low, sizes)]])
-        ends = np.sort(place[rows[later[rows] >= np.repeat(high, sizes)]]) + 1
-        new = open_[ends]
-        low, high = begins[new], ends[new]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        rows = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32) + np.repeat(low - ends + sizes, sizes)
+        begins = place[rows[earlier[rows] < np.repeat(low, sizes)]]
+        ends = place[rows[later[rows] >= np.repeat(high, sizes)]]
+        begins.sort()
+        ends.sort()
+        low, high = np.concatenate((alone, begins)), np.concatenate((alone, ends)) + 1
+        new = open_[high]
+        low, high = low[new], high[new]
         if not len(low):
             break
         open_[high] = False
@@ -272,8 +296,8 @@ def long_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
 def repeated_windows(texts: list[bytes], length: int) -> list[tuple[int, int, int]]:
     """(number of the text, first window, last window) of windows that occur at least twice in the texts."""
     joined = np.frombuffer(BETWEEN.join(texts) + LAST, np.uint8)
-    order = suffix_order(joined, length)
-    long = np.flatnonzero(long_prefixes(joined, order, length))
+    order, common = suffix_order(joined, length)
+    long = np.flatnonzero(long_prefixes(joined, order, common, length))
     repeated = np.zeros(len(joined), bool)
     repeated[order[long]] = repeated[order[long - 1]] = True
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
@@ -355,7 +379,7 @@ def merged(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.stack([start[new], reach[np.append(np.flatnonzero(new)[1:], len(start)) - 1]], axis=1)
 
 
-def remove_repeated(docs: DataFrame, length: int = 400, block_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeated(docs: DataFrame, length: int = 400, block_bytes: int = 1 << 18) -> DataFrame:
     """Every row of ``docs`` without the passages that occur more than once.
 
     Returns doc_id, ``n_bytes`` of the text, the removed ``spans`` (maximal
