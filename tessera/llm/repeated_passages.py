@@ -303,7 +303,7 @@ def repeated_windows(texts: list[bytes], length: int) -> list[tuple[int, int, in
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
     found = []
     for number, (begin, end) in enumerate(pairwise(begins.tolist())):
-        inside = repeated[begin:end - length]
+        inside = repeated[begin:max(begin, end - length)]
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)).tolist()
         found += [(number, a, b - 1) for a, b in zip(edges[::2], edges[1::2], strict=True)]
     return found
