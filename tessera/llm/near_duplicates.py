@@ -349,12 +349,12 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     doc_id, and copies go also among rows without one.
     """
     keyed = with_row_keys(docs)
-    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "document.text"))
     groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
-        keyed.select("_row", "doc_id"), "_row")
+        keyed.select("_row", "document.doc_id"), "_row")
     groups = materialize(groups, run_dir(docs.sparkSession, "groups"))
     first = groups.groupBy("component_id").agg(
         F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"),
         F.count("*").alias("n")).where("n > 1")
     others = groups.join(first, "component_id").where("_row <> first").select("_row")
-    return keyed.join(others, "_row", "left_anti").select(*docs.columns)
+    return keyed.join(others, "_row", "left_anti").select("document.*")

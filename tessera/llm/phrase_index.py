@@ -215,8 +215,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     if blocks == 1:
         return search_blocks(docs, benchmark, window, blocks)
     keyed = with_row_keys(docs.select("doc_id", "text"))
-    found = search_blocks(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark, window, blocks)
-    return keyed.select("doc_id", "_row").join(
+    found = search_blocks(keyed.select(F.col("_row").alias("doc_id"), "document.text"), benchmark, window, blocks)
+    return keyed.select("document.doc_id", "_row").join(
         found.withColumnRenamed("doc_id", "_row"), "_row").drop("_row")
 
 
@@ -233,7 +233,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark window, each judged by its own text."""
     keyed = with_row_keys(docs)
-    found = search_blocks(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark, WINDOW,
+    found = search_blocks(keyed.select(F.col("_row").alias("doc_id"), "document.text"), benchmark, WINDOW,
                           count_blocks(benchmark))
     bad = found.where("n_hit > 0").select(F.col("doc_id").alias("_row"))
-    return keyed.join(bad, "_row", "left_anti").select(*docs.columns)
+    return keyed.join(bad, "_row", "left_anti").select("document.*")

@@ -150,7 +150,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    rows = docs.select(F.struct("*").alias("document"), "lang", "source", "text")
-    counted = with_counts(rows)
+    """The documents that pass, with their own columns.
+
+    They are written once with their counts, so each text is read by Python
+    once and cutoffs and verdicts follow from the written counts.
+    """
+    rows = with_counts(docs.select(F.struct("*").alias("document")), "document.text")
+    counted = materialize(rows, run_dir(docs.sparkSession, "quality-documents")).withColumns(
+        {"lang": F.col("document.lang"), "source": F.col("document.source")})
     return judge(counted, group_cutoffs(counted)).where("kept").select("document.*")

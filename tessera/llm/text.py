@@ -50,11 +50,11 @@ def read_documents(spark, data_dir: str) -> DataFrame:
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a key of their own in ``_row``, as doc_id may be null or repeated.
+    """Each row of the documents as ``document``, with a key in ``_row``, as doc_id may be null or repeated.
 
     They are written to shared storage, so that a repeated task finds the same keys.
     """
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()),
+    return materialize(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("document")),
                        run_dir(docs.sparkSession, "keyed-rows"))
 
 
@@ -74,38 +74,43 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return [(bytes(r[0]), r[1]) for r in sorted(found.collect(), key=lambda r: (r[2], r[0]))]
 
 
-_kept: dict[str, tuple[int, object]] = {}
+_kept: dict[tuple[str, int], object] = {}
 
 
 def per_worker(kind: str, version: int, make):
     """An object that a Python worker keeps from task to task, such as a cache of word scores.
 
-    Only the latest ``version`` of each ``kind`` is kept.
+    Only the latest is kept, so a job's later steps do not carry the memory of earlier ones.
     """
-    if kind not in _kept or _kept[kind][0] != version:
-        _kept[kind] = (version, make())
-    return _kept[kind][1]
+    if (kind, version) not in _kept:
+        _kept.clear()
+        made = make()
+        _kept.clear()  # of what ``make`` itself asked for
+        _kept[kind, version] = made
+    return _kept[kind, version]
 
 
 class WordValues:
     """Values of distinct words, computed in batches and remembered.
 
-    ``compute`` maps a list of words to their values.  Beyond ``limit`` words
-    the memory starts afresh, which costs time but changes no result.
+    ``compute`` maps a list of words to their values.  Beyond about
+    ``max_bytes`` the memory starts afresh, which costs time but changes no result.
     """
 
-    def __init__(self, compute, limit: int = 1_000_000):
-        self.compute, self.limit = compute, limit
+    def __init__(self, compute, max_bytes: int = 60_000_000):
+        self.compute, self.max_bytes = compute, max_bytes
         self.values: dict[bytes, object] = {}
+        self.size = 0
 
     def of(self, word_lists: list[list[bytes]]) -> dict[bytes, object]:
         """A dictionary that has the values of all words in ``word_lists``."""
         words = set().union(*word_lists)
         new = words.difference(self.values)
-        if len(self.values) + len(new) > self.limit:
-            self.values, new = {}, words
+        if self.size > self.max_bytes:
+            self.values, self.size, new = {}, 0, words
         if new:
             new = list(new)
+            self.size += sum(map(len, new)) + 120 * len(new)  # with the entry, the number and their headers
             self.values.update(zip(new, self.compute(new), strict=True))
         return self.values
 

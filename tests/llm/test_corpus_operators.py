@@ -365,3 +365,12 @@ def test_inserted_letters_stay_close_to_the_insult():
 
 def test_tokenizer_folder_is_named():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_filters_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, prose(1, 90), "en", "s", "keep me", "me too"), (2, prose(2, 90), "en", "s", "", "")],
+                                 "doc_id bigint, text string, lang string, source string, _row string, document string")
+    benchmark = spark.createDataFrame([(1, prose(3, 30))], "item_id bigint, text string")
+    for kept in (quality_rules.keep_good_documents(docs), near_duplicates.keep_one_of_each(docs),
+                 phrase_index.drop_contaminated(docs, benchmark)):
+        assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
