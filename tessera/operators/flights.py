@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import fail_unless, hash_unit
@@ -88,10 +88,11 @@ def category_dictionary(flights: DataFrame, columns=CATEGORY_COLUMNS) -> DataFra
 
 
 def encode_categories(flights: DataFrame, dictionary: DataFrame,
-                      columns=CATEGORY_COLUMNS) -> DataFrame:
+                      columns=CATEGORY_COLUMNS, strict: bool = True) -> DataFrame:
     """Add ``<column>_code`` for each categorical column by exact lookup.
 
-    A value missing from the dictionary fails the job.  The dictionary is
+    A value missing from the dictionary fails the job, or without ``strict``
+    gets a null code.  The dictionary is
     small, so adaptive execution turns these lookups into broadcast joins
     once it has measured it.
     """
@@ -100,6 +101,8 @@ def encode_categories(flights: DataFrame, dictionary: DataFrame,
         codes = dictionary.filter(F.col("feature") == c).select(
             F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
         out = out.join(codes, c, "left")
+        if not strict:
+            continue
         missing = F.concat(F.lit(f"{c} value not in the dictionary: "),
                            F.coalesce(F.col(c), F.lit("<null>")))
         out = out.filter(fail_unless(F.col(f"{c}_code").isNotNull(), missing))
@@ -124,7 +127,12 @@ def flight_features(flights: DataFrame, dictionary: DataFrame,
                     threshold: float = 40.0) -> DataFrame:
     """``(line_no, label, features)`` with the eight features in model order."""
     encoded = encode_categories(delay_label(flights, threshold), dictionary)
-    feats = F.array(
+    return encoded.select("line_no", "label", feature_array().alias("features"))
+
+
+def feature_array() -> Column:
+    """The eight features of an encoded flight in model order."""
+    return F.array(
         (F.col("day_of_month") - 1).cast("double"),
         (F.col("day_of_week") - 1).cast("double"),
         F.col("sched_dep"), F.col("sched_arr"),
@@ -133,7 +141,23 @@ def flight_features(flights: DataFrame, dictionary: DataFrame,
         F.col("origin_code").cast("double"),
         F.col("dest_code").cast("double"),
     )
-    return encoded.select("line_no", "label", feats.alias("features"))
+
+
+def score_unseen(model: DecisionTreeClassificationModel, dictionary: DataFrame, flights: DataFrame,
+                 threshold: float = 40.0) -> DataFrame:
+    """``(line_no, label, known, prediction)`` of flights that may have values the tree never saw.
+
+    Those are not ``known`` and get no prediction.
+    """
+    codes = [f"{c}_code" for c in CATEGORY_COLUMNS]
+    known = F.lit(True)
+    for code in codes:
+        known = known & F.col(code).isNotNull()
+    encoded = encode_categories(delay_label(flights, threshold), dictionary, strict=False).withColumn("known", known)
+    rows = encoded.fillna(0, codes).select("line_no", "label", "known", feature_array().alias("features"))
+    arities = arities_from_table(categorical_arities(dictionary))
+    return model.transform(with_vector(rows, arities)).select(
+        "line_no", "label", "known", F.when(F.col("known"), F.col("prediction")).alias("prediction"))
 
 
 # ---------------------------------------------------------------- sampling

@@ -313,3 +313,154 @@ def residual_rmse(predictions: DataFrame) -> DataFrame:
         F.count("residual").alias("rows"),
         F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
     )
+
+
+# ---------------------------------------------------------------- wide matrices
+
+def wide_gram_matrix(df: DataFrame, width: int, x: str = "x", tile: int = 128) -> DataFrame:
+    """``X^T X`` as ``(i, j, value)`` for hundreds of columns; a table without rows gives zeros.
+
+    Each task folds its rows into one matrix and emits its upper triangle as
+    binary tiles.  Tiles of the same place are added in two levels, first
+    those of some tasks each, so no task adds up all of them and a row per
+    cell exists only in the result.  A row of another width is an error.
+    """
+    import pyarrow as pa
+
+    places = [(i, j) for i in range(0, width, tile) for j in range(i, width, tile)]
+    schema = "i int, j int, part int, cells binary"
+
+    def tiles(total: np.ndarray, part: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array([i for i, _ in places], pa.int32()), pa.array([j for _, j in places], pa.int32()),
+            pa.array([part] * len(places), pa.int32()),
+            pa.array([total[i:i + tile, j:j + tile].tobytes() for i, j in places], pa.binary())],
+            ["i", "j", "part", "cells"])
+
+    def fold(batches):
+        from pyspark import TaskContext
+
+        total = np.zeros((width, width))
+        for batch in batches:
+            lists = batch.column(0)
+            if set(pa.compute.list_value_length(lists).unique().to_pylist()) - {width}:
+                raise ValueError(f"every row must have {width} features")
+            rows = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            total += rows.T @ rows
+        yield tiles(total, TaskContext.get().partitionId() % 256)
+
+    def add(batches):
+        key = total = None
+        for batch in batches:
+            for *place, cells in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if place != key:
+                    if key:
+                        yield one_tile(key, total)
+                    key, total = place, 0.0
+                total = total + np.frombuffer(cells)
+        if key:
+            yield one_tile(key, total)
+
+    def one_tile(place: list[int], total: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array([p], pa.int32()) for p in place), pa.array([total.tobytes()], pa.binary())],
+            ["i", "j", "part", "cells"])
+
+    def spread(batches):
+        for batch in batches:
+            for i, j, _, cells in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                block = np.frombuffer(cells).reshape(min(tile, width - i), -1)
+                rows, columns = np.indices(block.shape, np.int32)
+                for a, b in ((rows + np.int32(i), columns + np.int32(j)), (columns + np.int32(j), rows + np.int32(i))):
+                    yield pa.RecordBatch.from_arrays([pa.array(a.ravel()), pa.array(b.ravel()), pa.array(block.ravel())],
+                                                     ["i", "j", "value"])
+                    if i == j:
+                        break
+
+    def added(parts: DataFrame) -> DataFrame:
+        return parts.repartition("i", "j", "part").sortWithinPartitions("i", "j", "part").mapInArrow(add, schema)
+
+    none = df.sparkSession.range(0, 1, 1, 1).mapInArrow(lambda _: iter([tiles(np.zeros((width, width)), 0)]), schema)
+    some = added(df.select(x).mapInArrow(fold, schema).unionByName(none))
+    return added(some.withColumn("part", F.lit(0))).mapInArrow(spread, "i int, j int, value double")
+
+
+# ---------------------------------------------------------------- chosen columns of a table
+
+@dataclass
+class ColumnFit:
+    """Least-squares coefficients by term, and how many rows they rest on."""
+
+    terms: list[str]
+    coefficients: np.ndarray
+    used_rows: int
+    omitted_rows: int
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([(t, float(c)) for t, c in zip(self.terms, self.coefficients, strict=True)],
+                                     "term string, coefficient double")
+
+
+def merge_moments(a: tuple, b: tuple) -> tuple:
+    """Counts, means and centred products of two sets of rows as those of both together."""
+    n = a[0] + b[0]
+    if not a[0] or not b[0]:
+        return (a if a[0] else b)[:3] + (a[3] + b[3],)
+    apart = b[1] - a[1]
+    return (n, a[1] + apart * (b[0] / n), a[2] + b[2] + np.outer(apart, apart) * (a[0] * b[0] / n), a[3] + b[3])
+
+
+def fit_columns(df: DataFrame, target: str, features: list[str], lam: float = 0.0) -> ColumnFit:
+    """Coefficients of ``target`` on the intercept and ``features`` of any table.
+
+    Rows with a null, NaN or infinite value in a chosen column are left out
+    and counted.  Tasks reduce their rows to counts, means and centred
+    products, which keep their precision whatever the columns' offsets and
+    merge in any order.  ``lam`` is added to the intercept's entry too.  A
+    singular system, also for want of rows, raises ``SingularSystem``.
+    """
+    import pyarrow as pa
+
+    size = len(features) + 1
+    schema = "part int, used bigint, omitted bigint, means array<double>, products array<double>"
+    empty = (0, np.zeros(size), np.zeros((size, size)), 0)
+
+    def packed(part: int, moments: tuple) -> pa.RecordBatch:
+        n, means, products, omitted = moments
+        return pa.RecordBatch.from_pylist([{"part": part, "used": n, "omitted": omitted, "means": means.tolist(),
+                                            "products": products.ravel().tolist()}],
+                                          pa.schema([("part", pa.int32()), ("used", pa.int64()), ("omitted", pa.int64()),
+                                                     ("means", pa.list_(pa.float64())),
+                                                     ("products", pa.list_(pa.float64()))]))
+
+    def unpacked(row) -> tuple:
+        return row["used"], np.array(row["means"]), np.array(row["products"]).reshape(size, size), row["omitted"]
+
+    def fold(batches):
+        from pyspark import TaskContext
+
+        total = empty
+        for batch in batches:
+            rows = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], axis=1)
+            good = rows[np.isfinite(rows).all(axis=1)]
+            means = good.mean(axis=0) if len(good) else np.zeros(size)
+            total = merge_moments(total, (len(good), means, (good - means).T @ (good - means), len(rows) - len(good)))
+        yield packed(TaskContext.get().partitionId() % 256, total)
+
+    def merge(batches):
+        found: dict[int, tuple] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                found[row["part"]] = merge_moments(found.get(row["part"], empty), unpacked(row))
+        for part, moments in found.items():
+            yield packed(part, moments)
+
+    chosen = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate([*features, target])])
+    total = empty
+    for row in chosen.mapInArrow(fold, schema).repartition("part").mapInArrow(merge, schema).collect():  # 256 at most
+        total = merge_moments(total, unpacked(row))
+    n, means, products, omitted = total
+    btb = np.zeros((size, size))
+    btb[0, 0], btb[1:, 1:] = n, products[:-1, :-1]
+    bty = np.append(n * means[-1], products[:-1, -1])
+    return ColumnFit(["intercept", *features], solve_ridge(btb, bty, lam, means[:-1]), n, omitted)

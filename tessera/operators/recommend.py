@@ -225,3 +225,38 @@ def recommend_all_users(factors: DataFrame, catalog: DataFrame, k: int = 5,
     top = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.join(catalog.select("item_id", "title"), "item_id", "inner").select(
         "user_id", F.col("rank").cast("int"), "item_id", "title", "prediction")
+
+
+def most_similar_items(ratings: DataFrame, k: int = 5, basket: int = 128) -> DataFrame:
+    """``(item_id, rank, similar_item_id, common, similarity)``: the ``k`` items with the most shared raters.
+
+    ``common`` users rated both; ``similarity`` is their share of the users
+    who rated either.  Ties go to the larger ``common``, then the smaller id.
+    Each user's items are dealt into baskets, and baskets are paired before
+    items are, so the pairs of a user with very many items spread over tasks.
+    """
+    rated = ratings.select("user_id", "item_id").distinct()
+    raters = rated.groupBy("item_id").agg(F.count("*").alias("raters"))
+    sizes = rated.groupBy("user_id").agg(F.ceil(F.count("*") / basket).cast("int").alias("baskets"))
+    baskets = rated.join(sizes.where("baskets > 0"), "user_id").withColumn(
+        "basket", F.pmod(F.xxhash64("item_id"), F.col("baskets")).cast("int")).groupBy("user_id", "basket").agg(
+        F.collect_list("item_id").alias("items"), F.first("baskets").alias("baskets"))
+    # basket b of n meets the baskets from b on: the pair (b, c) is a row with both lists
+    left = baskets.select("user_id", F.col("items").alias("one"), F.col("basket").alias("b"),
+                          F.explode(F.expr("sequence(basket, baskets - 1)")).alias("c"))
+    right = baskets.select("user_id", F.col("basket").alias("c"), F.col("items").alias("other"))
+    pairs = left.join(right, ["user_id", "c"]).repartition("user_id", "b", "c").select(
+        F.explode("one").alias("x"), "other", (F.col("b") == F.col("c")).alias("same")).select(
+        "x", F.explode("other").alias("y"), "same").where("not same or x < y")
+    common = pairs.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(
+        F.count("*").alias("common"))
+    both = common.select(F.explode(F.array(F.struct(F.col("x").alias("item_id"), F.col("y").alias("similar_item_id")),
+                                           F.struct(F.col("y").alias("item_id"), F.col("x").alias("similar_item_id"))))
+                         .alias("pair"), "common").select("pair.*", "common")
+    scored = both.join(raters, "item_id").join(
+        raters.select(F.col("item_id").alias("similar_item_id"), F.col("raters").alias("others")), "similar_item_id").select(
+        "item_id", "similar_item_id", "common",
+        (F.col("common") / (F.col("raters") + F.col("others") - F.col("common"))).alias("similarity"))
+    best = Window.partitionBy("item_id").orderBy(F.desc("similarity"), F.desc("common"), "similar_item_id")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "item_id", F.col("rank").cast("int").alias("rank"), "similar_item_id", "common", "similarity")

@@ -7,14 +7,20 @@ table; the tests compare the jobs with them.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import flights as fl
+from tessera.operators import linalg
 from tessera.sources import ingest
 from tessera.sources.storage import materialize, run_dir, write_table
 from tessera.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 40.0
 KEEP_ON_TIME = 0.15
 TRAIN_SHARE = 0.7
@@ -197,6 +203,36 @@ def delay_tree_run(spark: SparkSession, root: str, out_dir: str | None = None,
     return spark.read.parquet(f"{out}/summary")
 
 
+def store_delay_model(spark: SparkSession, root: str, path: str, last_day: int = 24) -> None:
+    """Train on flights up to ``last_day`` of the month; store tree and dictionaries under ``path``."""
+    flights = valid(spark, root).where(F.col("day_of_month") <= last_day)
+    dictionary = materialize(fl.category_dictionary(flights), f"{path}/dictionary")
+    rows = fl.downsample_class(fl.flight_features(flights, dictionary), 0.0, KEEP_ON_TIME)
+    train = materialize(fl.train_test_split(rows, TRAIN_SHARE).where("split = 'train'"), f"{path}/train")
+    model = fl.fit_tree(train, fl.arities_from_table(fl.categorical_arities(dictionary)))
+    model.write().save(f"{path}/model")
+
+
+def score_flights(spark: SparkSession, path: str, flights: DataFrame) -> DataFrame:
+    """Predictions for ``flights`` by the tree stored under ``path``; trains nothing, drops no flight."""
+    model = DecisionTreeClassificationModel.load(f"{path}/model")
+    return fl.score_unseen(model, spark.read.parquet(f"{path}/dictionary"), flights)
+
+
+def score_new_flights(spark: SparkSession, root: str, last_day: int = 24, out_dir: str | None = None) -> DataFrame:
+    """Delay predictions for the rest of the month by a tree stored after ``last_day``."""
+    path = out_dir or run_dir(spark, "score_new_flights")
+    store_delay_model(spark, root, path, last_day)
+    return score_flights(spark, path, valid(spark, root).where(F.col("day_of_month") > last_day))
+
+
+def arrival_delay_regression(spark: SparkSession, root: str, lam: float = 0.0) -> DataFrame:
+    """How departure delay, scheduled time and distance add up to the arrival delay."""
+    fit = linalg.fit_columns(valid(spark, root), "arr_delay", ["dep_delay", "sched_elapsed", "distance"], lam)
+    log.info("arrival delay: %d flights used, %d left out", fit.used_rows, fit.omitted_rows)
+    return fit.frame(spark)
+
+
 # ---------------------------------------------------------------- expected results in SQL
 
 def _duck_int(f: str) -> str:

@@ -11,6 +11,9 @@ the raw tables; the tests compare the jobs with them.
 
 from __future__ import annotations
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -314,6 +317,66 @@ def recommendation_run(spark: SparkSession, root: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/summary")
 
 
+def recommend_from_model(spark: SparkSession, path: str, items: DataFrame, wanted: DataFrame, k: int = TOP_K,
+                         out_dir: str | None = None) -> DataFrame:
+    """Top ``k`` items per request by the model stored at ``path``, without ratings or training."""
+    from pyspark.ml.recommendation import ALSModel
+
+    out = out_dir or run_dir(spark, "recommend_from_model")
+    model = ALSModel.load(path)
+    factors = materialize(als_ops.factor_table(model), f"{out}/factors")
+    return rec.recommend_top_k(wanted, items, factors, k, model.rank, stage=_stage(spark, out, "recommend_from_model"))
+
+
+def recommend_from_saved_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the best tuned recommender, then answer the requests from the stored model alone."""
+    path = path or f"{run_dir(spark, 'saved_recommender')}/model"
+    save_best_recommender(spark, root, path)
+    return recommend_from_model(spark, path, catalog(spark, root), requests(spark, root))
+
+
+def similar_items(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every rated item the ``k`` items whose raters overlap most with its own, with titles."""
+    similar = rec.most_similar_items(ratings(spark, root), k)
+    titles = catalog(spark, root).select(F.col("item_id").alias("similar_item_id"), F.col("title").alias("similar_title"))
+    return similar.join(titles, "similar_item_id", "left").select(
+        "item_id", "rank", "similar_item_id", "similar_title", "common", "similarity")
+
+
+CUTOFFS = (date(2025, 7, 1), date(2025, 10, 1), date(2026, 1, 1), date(2026, 4, 1))
+
+
+def recommender_backtest(spark: SparkSession, root: str, cutoffs: tuple[date, ...] = CUTOFFS, rank: int = 8,
+                         reg_param: float = 0.1, max_iter: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The recommender at past dates: trained on what had landed, tested on the next three months' lines.
+
+    The lines are parsed once for all ``cutoffs``, each at midnight UTC.
+    """
+    out = out_dir or run_dir(spark, "recommender_backtest")
+    lines = materialize(ingest.parse_ratings(read_table(spark, root, "rating_lines"), ("received_at",)), f"{out}/ratings")
+    result = None
+    for day in cutoffs:
+        start, end = (F.lit(f"{d} 00:00:00 UTC").cast("timestamp") for d in (day, three_months_after(day)))
+        split = F.when(F.col("received_at") < start, "train").when(F.col("received_at") < end, "test")
+        parts = lines.withColumn("split", split).where("split is not null")
+        train = parts.where("split = 'train'")
+        factors = spark.createDataFrame([], "side string, id int, factors array<double>")
+        if not train.isEmpty():
+            factors = materialize(als_ops.factor_table(als_ops.fit_als(train, rank, reg_param, max_iter)),
+                                  f"{out}/factors/{day}")
+        row = rt.baseline_improvement(parts, factors, rank).select(
+            F.lit(day).alias("cutoff"), F.col("fit_rows").alias("train_rows"), "test_rows",
+            F.col("test_scored_rows").alias("scored_rows"), "model_rmse", "baseline_rmse", "improvement_pct")
+        result = row if result is None else result.unionByName(row)
+    return materialize(result, f"{out}/summary")
+
+
+def three_months_after(day: date) -> date:
+    """The same day three calendar months later, or that month's last day if it has no such day."""
+    year, month = day.year + (day.month + 2) // 12, (day.month + 2) % 12 + 1
+    return date(year, month, min(day.day, monthrange(year, month)[1]))
+
+
 # ---------------------------------------------------------------- upsert
 
 def upsert_latest_ratings(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -544,3 +607,18 @@ ranked AS (
   FROM cand)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, title, prediction
 FROM ranked WHERE rank <= 5"""
+
+SIMILAR_ITEMS_SQL = """
+WITH rated AS (SELECT DISTINCT split_part(value, '::', 1)::INT AS u, split_part(value, '::', 2)::INT AS i FROM rating_lines),
+raters AS (SELECT i, count(*) AS n FROM rated GROUP BY i),
+common AS (SELECT a.i AS x, b.i AS y, count(*) AS c FROM rated a JOIN rated b ON a.u = b.u AND a.i <> b.i GROUP BY 1, 2),
+ranked AS (
+  SELECT x, y, c, c::DOUBLE / (p.n + q.n - c) AS s,
+         row_number() OVER (PARTITION BY x ORDER BY c::DOUBLE / (p.n + q.n - c) DESC, c DESC, y) AS r
+  FROM common JOIN raters p ON p.i = x JOIN raters q ON q.i = y
+)
+SELECT x AS item_id, CAST(r AS INT) AS rank, y AS similar_item_id, t.title AS similar_title, c AS common, s AS similarity
+FROM ranked LEFT JOIN (
+  SELECT split_part(value, '::', 1)::INT AS i, split_part(value, '::', 2) AS title FROM catalog_lines) t ON t.i = y
+WHERE r <= 5
+"""

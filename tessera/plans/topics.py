@@ -230,6 +230,31 @@ def headline_topics_run(spark: SparkSession, root: str, out_dir: str | None = No
             .select("line_no", "title", "cluster_id", "topic"))
 
 
+def label_headlines(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:
+    """Topic of each tokenised headline by the model that ``headline_topics_run`` stored under ``path``.
+
+    ``words`` and ``known_words`` count the tokens and those the model has a
+    vector for.  Nothing is trained, and a null text gives nulls.
+    """
+    vectors = spark.read.parquet(f"{path}/word_vectors")
+    centers = [r.center for r in spark.read.parquet(f"{path}/centers").orderBy("cluster_id").collect()]  # k rows
+    found = infer_with(new, vectors, len(centers[0]), centers, spark.read.parquet(f"{path}/topics"))
+    known = tx.explode_tokens(new, "query_id").join(
+        vectors.select(F.col("word").alias("token")), "token", "left_semi").groupBy("query_id").agg(
+        F.count("*").cast("int").alias("known"))
+    words = F.when(F.col("tokens").isNotNull(), F.size("tokens"))
+    return new.join(known, "query_id", "left").select(
+        "query_id", words.alias("words"),
+        F.when(F.col("tokens").isNotNull(), F.coalesce("known", F.lit(0))).alias("known_words")).join(found, "query_id")
+
+
+def label_headlines_from_saved_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Topics of unseen headlines by a stored model, with how many of their words it knows."""
+    path = out_dir or run_dir(spark, "label_headlines")
+    headline_topics_run(spark, root, path)
+    return label_headlines(spark, path, new_tokens(spark, root))
+
+
 # ---------------------------------------------------------------- expected results in SQL
 
 _POW11 = ", ".join(str(11 ** j) for j in range(8))

@@ -59,10 +59,10 @@ _INT_FIELDS = {"flight_number": 4, "distance": 16}
 
 # ---------------------------------------------------------------- ratings
 
-def _rating_fields(lines: DataFrame) -> DataFrame:
+def _rating_fields(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     # The split is computed once in its own projection; the optimizer keeps
     # it there because several fields read it.
-    split = lines.select("line_no", "value", F.split(F.col("value"), "::", 4).alias("_parts"))
+    split = lines.select("line_no", "value", *keep, F.split(F.col("value"), "::", 4).alias("_parts"))
     parts = F.col("_parts")
     return split.select(
         "line_no",
@@ -72,6 +72,7 @@ def _rating_fields(lines: DataFrame) -> DataFrame:
         parse_decimal(field(parts, 2)).alias("rating"),
         parse_long(field(parts, 3)).alias("ts"),
         "value",
+        *keep,
     )
 
 
@@ -80,16 +81,18 @@ def _rating_ok() -> Column:
             & F.col("rating").isNotNull() & F.col("ts").isNotNull())
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
+def parse_ratings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed ratings ``(line_no, user_id, item_id, rating, ts)``; any bad line fails the job.
 
+    Columns of ``lines`` named in ``keep`` come along.
+
     ``value`` is split on ``::`` into at most four fields.  Ids are 32-bit
     integers written as sign and digits, the rating a finite decimal, ``ts``
     a 64-bit integer.  Repeated lines and repeated (user, item) pairs are kept.
     The check runs wherever a parsed field is read; counting lines without
     reading any field needs no parsing and does not check them.
     """
-    parsed = _rating_fields(lines).withColumn("_ok", F.coalesce(_rating_ok(), F.lit(False)))
+    parsed = _rating_fields(lines, keep).withColumn("_ok", F.coalesce(_rating_ok(), F.lit(False)))
     message = F.concat(F.lit("malformed rating line "), F.col("line_no").cast("string"),
                        F.lit(": "), F.coalesce(F.col("value"), F.lit("<null>")))
     # Every typed field raises unless the whole line is valid, so any job that
@@ -97,7 +100,7 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     # (A check in a filter would be pushed below the parse and parse it twice.)
     checked = [F.when(F.col("_ok"), F.col(c)).otherwise(F.raise_error(message)).alias(c)
                for c in ("user_id", "item_id", "rating", "ts")]
-    return parsed.select("line_no", *checked)
+    return parsed.select("line_no", *checked, *keep)
 
 
 # ---------------------------------------------------------------- catalogue

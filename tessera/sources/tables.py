@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.sources.text_files import line_table
+
 RATING_LINES = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("source_file", T.StringType()),
@@ -65,26 +67,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def read_lines(spark: SparkSession, path: str, with_line_no: bool = True) -> DataFrame:
-    """Read plain text files as ``(line_no, source_file, value)``, one row per line.
+def read_table(spark: SparkSession, root: str | dict[str, str], name: str) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` with its declared schema.
 
-    ``line_no`` is unique and rises with the position of a line inside its
-    split, but it is not dense: numbering lines densely would need one task
-    per file.  Landing tables that already carry a line key should be read
-    with :func:`read_table` instead.
+    ``root`` can also map table names to paths: of Parquet where the path ends
+    in ``.parquet``, else of plain text files, whose lines make the table.
     """
-    from pyspark.sql import functions as F
-
-    df = spark.read.text(path)
-    if not with_line_no:
-        return df
-    return df.select(
-        F.monotonically_increasing_id().alias("line_no"),
-        F.input_file_name().alias("source_file"),
-        "value",
-    )
+    if isinstance(root, str):
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    if root[name].endswith(".parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(root[name])
+    return line_table(spark, root[name], SCHEMAS[name].names)
