@@ -194,7 +194,7 @@ def read_chunks(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
         one, other, written = vocabularies(ranks_file, model_file)
         for batch in batches:
             at = 0
-            for chunk in text_groups(utf8(batch.column("text")), 32_000_000):
+            for chunk in text_groups(utf8(batch.column("text")), 12_000_000):
                 ids = batch.column("doc_id").slice(at, len(chunk))
                 at += len(chunk)
                 counts, digests, links = [], [], []
