@@ -4,9 +4,9 @@ Fixed cutoffs that suit one language or site reject good text of another.
 Here every document gets a few signals (symbols, capitals, repeated lines and
 repeated wording); a mergeable KLL quantile sketch of each signal is kept per
 (language, source), and a document is rejected when a signal lies far above
-the usual range of its own group.  Sketches merge upwards, so a source with
-few documents borrows the range of its language, and a rare language that of
-the whole corpus.
+the usual range of its own group.  Sketches merge upwards: a source's range is
+blended with that of its language and of the whole corpus, which counts for
+less the more documents the source has.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text import CONTINUATION, WHITE_SPACE, read_documents, spaced_words, utf8
@@ -25,12 +25,13 @@ CAPITALS = bytes(range(65, 91))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals",
           "n_lines")
 
-#: Signal -> (expression over the counts, least distance above the median that counts as unusual).
+#: Signal -> (expression over the counts, distance above the median that is never unusual, for
+#: groups whose texts are all alike).
 SIGNALS = {
     "symbols_per_word": ("n_symbols / greatest(n_words, 1)", 0.25),
-    "capital_share": ("n_capitals / greatest(word_chars, 1)", 0.25),
-    "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.5),
-    "repeated_word_share": ("n_repeat_words / greatest(n_words, 1)", 0.3),
+    "capital_share": ("n_capitals / greatest(word_chars, 1)", 0.05),
+    "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.35),
+    "repeated_word_share": ("n_repeat_words / greatest(n_words, 1)", 0.1),
 }
 
 
@@ -74,19 +75,26 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("text_counts", counts(F.col(text)))
 
 
-def group_cutoffs(counted: DataFrame, spread: float = 4.0, min_documents: int = 300,
+def fails_base_rules(counts: str = "text_counts") -> Column:
+    """Under 50 words, or over half of the words in repeated three-word windows."""
+    return (F.col(f"{counts}.n_words") < 50) | (
+        100 * F.col(f"{counts}.n_repeat_words") > 50 * F.col(f"{counts}.n_words"))
+
+
+def group_cutoffs(counted: DataFrame, spread: float = 20.0, upper: float = 0.9, weight: int = 1000,
                   sketch_size: int = 400) -> DataFrame:
     """Cutoffs per (lang, source) from merged quantile sketches.
 
     The cutoff of a signal is its median plus ``spread`` times the distance
-    from median to upper quartile, and at least the signal's least distance
-    above the median.  Documents too short for the base rules are left out of
-    the sketches.  Groups of fewer than ``min_documents`` use their
-    language's sketch, or else the corpus's.
+    from median to ``upper`` quantile; where nearly all texts are alike, it is
+    the signal's own distance above the median.  A source's quantiles are
+    averaged with those of its language, which count like ``weight``
+    documents, and a language's likewise with the corpus's.  Documents that
+    fail the base rules are left out.
     """
     keys = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"group_{c}")
             for c in ("lang", "source")]
-    signals = counted.select(*keys, "text_counts.*").where("n_words >= 50").select(
+    signals = counted.where(~fails_base_rules()).select(*keys, "text_counts.*").select(
         "group_lang", "group_source",
         *[F.expr(f"cast({e} as double)").alias(s) for s, (e, _) in SIGNALS.items()])
     by_source = signals.groupBy("group_lang", "group_source").agg(
@@ -98,18 +106,22 @@ def group_cutoffs(counted: DataFrame, spread: float = 4.0, min_documents: int =
     by_lang = by_source.groupBy("group_lang").agg(F.sum("n").alias("lang_n"), *merge).withColumnsRenamed(
         {s: f"lang_{s}" for s in SIGNALS})
 
-    def quantile(sketch: str, q: float):
+    def quantile(sketch: str, q: float) -> Column:
         return F.kll_sketch_get_quantile_double(sketch, F.lit(q))
 
     corpus = None if by_source.isEmpty() else by_source.agg(*merge).select(
-        *[quantile(s, q).alias(f"{s}_{q}") for s in SIGNALS for q in (0.5, 0.75)]).first()  # one row of numbers
+        *[quantile(s, q).alias(f"{s}_{q}") for s in SIGNALS for q in (0.5, upper)]).first()  # one row of numbers
+
+    def blended(signal: str, q: float) -> Column:
+        def average(own: Column, n: Column, wider: Column) -> Column:
+            return (n * own + weight * wider) / (n + weight)
+
+        whole = F.lit(corpus[f"{signal}_{q}"] if corpus else None).cast("double")
+        return average(quantile(signal, q), F.col("n"), average(quantile(f"lang_{signal}", q), F.col("lang_n"), whole))
 
-    def cutoff(signal: str, least: float):
-        median, upper = (
-            F.when(F.col("n") >= min_documents, quantile(signal, q))
-            .when(F.col("lang_n") >= min_documents, quantile(f"lang_{signal}", q))
-            .otherwise(F.lit(corpus[f"{signal}_{q}"] if corpus else None).cast("double")) for q in (0.5, 0.75))
-        return (median + F.greatest(spread * (upper - median), F.lit(least))).alias(f"max_{signal}")
+    def cutoff(signal: str, least: float) -> Column:
+        median = blended(signal, 0.5)
+        return (median + F.greatest(spread * (blended(signal, upper) - median), F.lit(least))).alias(f"max_{signal}")
 
     return by_source.join(by_lang, "group_lang").select(
         "group_lang", "group_source", *[cutoff(s, least) for s, (_, least) in SIGNALS.items()])
@@ -118,14 +130,11 @@ def group_cutoffs(counted: DataFrame, spread: float = 4.0, min_documents: int =
 def judge(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with ``text_counts``.
 
-    Documents under 50 words, or with over half of their words in repeated
-    three-word windows, fail the base rules.  The others are kept unless a
-    signal exceeds its group's cutoff.  A group without sketch (all its
-    documents are short) has no cutoffs.
+    Documents that pass the base rules are kept unless a signal exceeds their
+    group's cutoff.
     """
     c = "text_counts"
-    failed = (F.col(f"{c}.n_words") < 50) | (
-        100 * F.col(f"{c}.n_repeat_words") > 50 * F.col(f"{c}.n_words"))
+    failed = fails_base_rules(c)
     unusual = F.lit(False)
     for signal, (expression, _) in SIGNALS.items():
         for count in COUNTS:
