@@ -4,9 +4,9 @@ Only piece lengths matter for packing, and there are at most ``CAPACITY``
 different ones.  So the plan is made on the counts per length: take the
 longest piece left, enumerate the fillings of the rest of its sequence that
 no other filling dominates, and use the chosen one as often as the counts
-allow (bin completion).  The search backs up when the space wasted so far
-exceeds what the lower bound permits, and falls back to the best-fit plan if
-nothing better turns up.
+allow (bin completion).  The best-fit plan comes first; every better plan
+takes its place, and the search backs up when the space wasted so far rules
+out a plan with fewer sequences.
 
 The plan is then dealt out by rank: the pieces of one length are numbered
 over the whole corpus from counts per partition, and ranges of numbers map to
@@ -61,92 +61,143 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES)
 
 
-def fillings(room: int, counts: list[int], present: int, most: int = 30, effort: int = 1000
-             ) -> list[tuple[int, tuple[int, ...]]]:
-    """Undominated ways (waste, lengths) to fill ``room``, least waste first.
+def fillings(room: int, counts: list[int], present: int, most: int
+             ) -> tuple[list[tuple[int, ...]], int, bool]:
+    """Undominated ways to fill ``room``, the steps taken, and whether these are all there are.
 
-    Among equals, those whose shortest piece is longest come first, which
-    saves the short pieces for later gaps.
-
-    Only fillings that no remaining piece fits into any more are formed,
-    longest pieces first, so none is a part of another.  ``present`` has bit
-    n set if there is a piece of length n.
+    A filling is left out if a piece that remains would still fit.  Least
+    waste comes first; among equals, those whose shortest piece is longest,
+    which saves the short pieces for later gaps.  ``present`` has bit n set if
+    there is a piece of length n.  The search ends early after about ``most``
+    fillings, longest pieces first.
     """
     found: dict[tuple[int, ...], int] = {}
-    steps = 0
+    steps, least = 0, room
 
-    def grow(room: int, top: int, chosen: tuple[int, ...]) -> bool:
-        nonlocal steps
-        size = (present & ((1 << (min(room, top) + 1)) - 1)).bit_length() - 1
+    def longest(below: int, chosen: tuple[int, ...]) -> int:
+        """The longest piece of at most ``below`` that is not yet used up, or 0."""
+        size = (present & ((1 << (below + 1)) - 1)).bit_length() - 1
         while size > 0 and counts[size] <= chosen.count(size):
             size = (present & ((1 << size) - 1)).bit_length() - 1
-        if size <= 0:
+        return max(size, 0)
+
+    def grow(room: int, top: int, chosen: tuple[int, ...]) -> bool:
+        """Add pieces of at most ``top``; false if the search ended early."""
+        nonlocal steps, least
+        size = longest(min(room, top), chosen)
+        if not size and not longest(room, chosen):
             found[chosen] = room
-            return room == 0 and len(found) >= most
-        while size > 0:
+            least = min(least, room)
+        while size:
             steps += 1
-            if counts[size] > chosen.count(size) and grow(room - size, size, (*chosen, size)):
-                return True
-            if steps > effort:
-                return True
-            if found and min(found.values()) == 0 and len(found) >= most:
-                return True
-            size = (present & ((1 << size) - 1)).bit_length() - 1
-        return False
+            if steps > 32 * most or len(found) >= most and least == 0:
+                return False
+            if not grow(room - size, size, (*chosen, size)):
+                return False
+            size = longest(size - 1, chosen)
+        return True
+
+    whole = grow(room, room, ())
+    return sorted(found, key=lambda f: (found[f], -min(f, default=0), f)), steps + 1, whole
+
 
-    grow(room, room, ())
-    return sorted(((waste, lengths) for lengths, waste in found.items()),
-                  key=lambda f: (f[0], -min(f[1], default=0), f[1]))[:most]
+def least_sequences(pieces: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan can go below.
+
+    For every length k: pieces that leave less than k stand alone as far as
+    pieces of k and more go, so the gaps beside them take none of those.
+    """
+    sizes = sorted(pieces)
+    least = -(-sum(size * n for size, n in pieces.items()) // capacity)
+    for k in (size for size in sizes if 2 * size <= capacity):
+        alone = sum(pieces[size] for size in sizes if size > capacity - k)
+        halves = sum(pieces[size] for size in sizes if capacity < 2 * size <= 2 * (capacity - k))
+        volume = sum(size * pieces[size] for size in sizes if k <= size <= capacity - k)
+        least = max(least, alone + max(halves, -(-volume // capacity)))
+    return max(least, sum(n for size, n in pieces.items() if 2 * size > capacity))
+
+
+def complete_bins(pieces: dict[int, int], capacity: int, spare: float, width: int, steps: float
+                  ) -> tuple[list[tuple[tuple[int, ...], int]] | None, float, bool]:
+    """A plan that wastes at most ``spare``, the steps left, and whether the search was exhaustive.
+
+    The longest piece left gets the best filling of its sequence, as often as
+    counts and waste allow.  When no filling stays within the waste, the last
+    choice is undone and the next one tried, among them the same filling once.
+    """
+    counts = [pieces.get(size, 0) for size in range(capacity + 1)]
+    present = sum(1 << size for size in range(1, capacity + 1) if counts[size])
+    plan: list[tuple[tuple[int, ...], int]] = []
+    untried: list[list[tuple[tuple[int, ...], int]]] = []
+    exhaustive = True
+    while present:
+        top = present.bit_length() - 1
+        counts[top] -= 1
+        found, taken, whole = fillings(capacity - top, counts, present, width)
+        counts[top] += 1
+        steps -= taken
+        exhaustive &= whole
+        often, once = [], []
+        for rest in found:
+            lengths = (top, *rest)
+            waste = capacity - sum(lengths)
+            times = min(counts[size] // n for size, n in Counter(lengths).items())
+            if waste:
+                times = int(min(times, spare // waste))
+            if times:
+                often.append((lengths, times))
+            if times > 1:
+                once.append((lengths, 1))
+        options = (often + once)[::-1]
+        while not options:
+            if not plan:
+                return None, steps, exhaustive
+            lengths, times = plan.pop()
+            spare += (capacity - sum(lengths)) * times
+            for size in lengths:
+                counts[size] += times
+                present |= 1 << size
+            options = untried.pop()
+        if steps < 0:
+            return None, steps, False
+        lengths, times = options.pop()
+        spare -= (capacity - sum(lengths)) * times
+        for size in lengths:
+            counts[size] -= times
+            if not counts[size]:
+                present &= ~(1 << size)
+        plan.append((lengths, times))
+        untried.append(options)
+    return plan, steps, exhaustive
 
 
-def plan_sequences(pieces: dict[int, int], capacity: int = CAPACITY, nodes: int = 4000
+def plan_sequences(pieces: dict[int, int], capacity: int = CAPACITY, steps: int = 500_000
                    ) -> list[tuple[tuple[int, ...], int]]:
-    """(lengths in one sequence, number of such sequences) for counts of piece lengths."""
+    """(lengths in one sequence, number of such sequences) for counts of piece lengths.
+
+    The best-fit plan is the first incumbent.  The search then asks for a plan
+    of one sequence less, again and again, and looks at more fillings whenever
+    it finds none.  It ends when the plan is proven to be the shortest, or
+    after about ``steps`` steps, as packing has no fast exact method.
+    """
+    def length(plan: list[tuple[tuple[int, ...], int]]) -> int:
+        return sum(times for _, times in plan)
+
     total = sum(size * n for size, n in pieces.items())
-    spare = -total % capacity  # waste that the lower bound on sequences allows
-
-    def search(choices: int, spare: float, nodes: int) -> list[tuple[tuple[int, ...], int]] | None:
-        counts = [pieces.get(size, 0) for size in range(capacity + 1)]
-        present = sum(1 << size for size in range(1, capacity + 1) if counts[size])
-        plan: list[tuple[tuple[int, ...], int]] = []
-        open_choices: list[tuple[list, int]] = []
-        wasted = 0
-        while present or wasted > spare:
-            options = []
-            if wasted <= spare:
-                longest = present.bit_length() - 1
-                counts[longest] -= 1
-                options = [(w, (longest, *rest)) for w, rest in fillings(capacity - longest, counts, present)[:choices]]
-                counts[longest] += 1
-            while not options:  # too much waste, or nothing left to try: undo the last choice
-                if not open_choices:
-                    return None
-                lengths, times = plan.pop()
-                for size in lengths:
-                    counts[size] += times
-                    present |= 1 << size
-                options, waste = open_choices.pop()
-                wasted -= waste
-            nodes -= 1
-            if nodes < 0:
-                return None
-            waste, lengths = options.pop(0)
-            needed = Counter(lengths)
-            times = min(counts[size] // n for size, n in needed.items())
-            for size, n in needed.items():
-                counts[size] -= n * times
-                if not counts[size]:
-                    present &= ~(1 << size)
-            plan.append((lengths, times))
-            open_choices.append((options, waste * times))
-            wasted += waste * times
-        return plan
-
-    best_fit = search(1, float("inf"), 1 << 60)
-    sequences = sum(times for _, times in best_fit)
-    if sequences * capacity - total > spare:
-        return search(6, spare, nodes) or best_fit
-    return best_fit
+    least = least_sequences(pieces, capacity)
+    best, _, _ = complete_bins(pieces, capacity, float("inf"), 30, float("inf"))
+    width = 30
+    while length(best) > least and steps > 0:
+        granted = min(steps, 10_000 * width)
+        better, left, exhaustive = complete_bins(pieces, capacity, (length(best) - 1) * capacity - total, width, granted)
+        steps -= granted - left
+        if better is not None:
+            best = better
+        elif exhaustive:
+            break
+        else:
+            width *= 4
+    return best
 
 
 def deal_out(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
