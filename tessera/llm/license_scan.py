@@ -10,6 +10,9 @@ common, a block must share a word with the rare prefix of the template
 enough words after the shared position (positional filter).  The templates
 are a short fixed list, so the corpus itself is never shuffled.
 
+Some licences differ by a word or a number, so that one statement fits several
+templates.  The one that fits it most tightly gets it.
+
 Fixed licence phrases are counted besides, word by word.
 """
 
@@ -34,12 +37,16 @@ PHRASES = {
 
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2 0",
+    "gpl-2.0": "this work is licensed under the gnu general public license version 2",
     "gpl-3.0": "this work is licensed under the gnu general public license version 3",
     "mit-notice": "released under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of "
                  "this software and associated documentation files",
     "cc-by-4.0": "licensed under cc by 4 0",
     "cc-by-nc-4.0": "licensed under cc by nc 4 0",
+    "cc-by-nc-nd-4.0": "licensed under cc by nc nd 4 0",
+    "cc-by-nc-sa-4.0": "licensed under cc by nc sa 4 0",
+    "cc-by-nd-4.0": "licensed under cc by nd 4 0",
     "cc-by-sa-4.0": "licensed under cc by sa 4 0",
     "bsd": "redistribution and use in source and binary forms with or without modification are "
            "permitted provided that the following conditions are met",
@@ -69,6 +76,10 @@ class TemplateIndex:
             self.sets.append((label, ranks, need))
         self.rare = frozenset(ordered[r] for r in self.prefix)
         self.wanted = {label: (frozenset(ordered[r] for r in ranks), need) for label, ranks, need in self.sets}
+        #: templates of which one fits the other's own text
+        self.rivals = {a: [b for b, (other, least) in self.wanted.items()
+                           if a != b and len(own & other) >= min(need, least)]
+                       for a, (own, need) in self.wanted.items()}
         #: words in a row that a statement may take up
         self.span = max(SPAN_WORDS, 2 * max((len(letter_words(t.encode())) for t in templates.values()), default=0))
 
@@ -88,35 +99,52 @@ class TemplateIndex:
                         found[label] = shared / len(wanted)
         return found
 
-
     def statements(self, words: list[bytes]) -> dict[str, float]:
-        """Template label -> best containment within ``span`` words in a row of a text."""
-        found: dict[str, float] = {}
-        for block in text_blocks(words, self.span):
+        """Template label -> best containment within ``span`` words in a row of a text.
+
+        Where rival templates fit overlapping words, the statement belongs to
+        the one with the fewest missing and foreign words, then the longest.
+        """
+        places = set()
+        for first, block in text_blocks(words, self.span):
             if not self.rare.isdisjoint(block):
                 for label in self.matches(block):
                     wanted, need = self.wanted[label]
-                    held = most_within(block, wanted, self.span)
-                    if held >= need:
-                        found[label] = max(held / len(wanted), found.get(label, 0.0))
+                    for odd, start, stop, held in tight_places(block, wanted, need, self.span):
+                        places.add((odd, -len(wanted), label, first + start, first + stop, held / len(wanted)))
+        found: dict[str, float] = {}
+        taken: dict[str, bytearray] = {}
+        for _, _, label, start, stop, held in sorted(places):
+            if any(rival in taken and 1 in taken[rival][start:stop] for rival in self.rivals[label]):
+                continue
+            found[label] = max(held, found.get(label, 0.0))
+            taken.setdefault(label, bytearray(len(words)))[start:stop] = b"\1" * (stop - start)
         return found
 
 
-def text_blocks(words: list[bytes], span: int) -> Iterator[list[bytes]]:
-    """Half-overlapping blocks of a text, so that any ``span`` words in a row are inside one."""
+def text_blocks(words: list[bytes], span: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Half-overlapping blocks of a text with their starts; any ``span`` words in a row are inside one."""
     for start in range(0, max(1, len(words) - span), span):
-        yield words[start:start + 2 * span]
+        yield start, words[start:start + 2 * span]
+
 
+def tight_places(words: list[bytes], wanted: frozenset[bytes], need: int, span: int
+                 ) -> Iterator[tuple[int, int, int, int]]:
+    """Where ``need`` different words of ``wanted`` stand within ``span`` words in a row.
 
-def most_within(words: list[bytes], wanted: frozenset[bytes], span: int) -> int:
-    """The most different words of ``wanted`` that stand within ``span`` words in a row."""
+    For each end: (missing and foreign words, start, stop) of the tightest
+    place, and how many wanted words the whole span before the end holds.
+    """
     last: dict[bytes, int] = {}
-    most = 0
     for at, word in enumerate(words):
         if word in wanted:
             last[word] = at
-            most = max(most, sum(at - place < span for place in last.values()))
-    return most
+            if len(last) >= need:
+                starts = sorted((place for place in last.values() if at - place < span), reverse=True)
+                if len(starts) >= need:
+                    odd, start = min((at - starts[k - 1] + 1 + len(wanted) - 2 * k, starts[k - 1])
+                                     for k in range(need, len(starts) + 1))
+                    yield odd, start, at + 1, len(starts)
 
 
 def phrase_starts(words: list[bytes], phrase: list[bytes]) -> list[int]:
