@@ -4,9 +4,9 @@ Rules name a host and a path prefix.  For pages that no rule covers, hosts
 are judged by the company they keep.  Trust starts at hosts whose pages are
 allowed by rule and follows links forward; distrust starts at hosts whose
 pages are blocked and follows links backward, to the hosts that link to them.
-Both are chances of a random walk.  A host is blocked when its distrust
-outweighs its trust by a margin, by default when most of its walks end on
-blocked pages.
+A host shares its trust among all its outgoing links, so a single link from a
+large site lends little.  A host is blocked when it has some distrust and that
+makes up most of its trust and distrust together.
 
 Links are the absolute ones in the pages' html.  A site's hosts also count as
 linked through their parent domain (``blog.example.org`` and ``example.org``).
@@ -74,25 +74,27 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
               written_every: int = 4) -> DataFrame:
-    """Trust and distrust of every host, each between 0 and 1, once they have settled.
+    """Trust and distrust of every host, once they have settled.
 
     ``seeds`` has (host, trust, distrust): the shares of a host's pages that
     rules allow and block.  Distrust is the chance that a reader who starts on
     the host and follows links ends on a blocked page: a host that has pages
     under a rule ends the walk on one of its pages, any other leads on with a
-    chance of ``damping``.  Trust is the same for allowed pages, against the links.  So
-    neither depends on the size of the graph.  The scores are written to
-    shared storage every few rounds, until no score is further than
-    ``tolerance`` from its final value.
+    chance of ``damping``.  So it lies between 0 and 1 in a graph of any size.
+    Trust is a personalised PageRank from the allowed pages: each host passes
+    on ``damping`` of what it receives, in equal parts per outgoing link, and
+    a host with many trusted links may exceed 1.  The scores are written to
+    shared storage every few rounds, until later rounds can add at most
+    ``tolerance`` to any distrust, and that share to all trust together.
     """
     spark = edges.sparkSession
     out = edges.groupBy("source").agg(F.sum("links").alias("sent"))
-    back = edges.groupBy("target").agg(F.sum("links").alias("received"))
-    shares = edges.join(out, "source").join(back, "target").select(F.explode(F.array(
+    share = F.col("links") / F.col("sent")
+    shares = edges.join(out, "source").select(F.explode(F.array(
         F.struct(F.col("source").alias("giver"), F.col("target").alias("taker"),
-                 (F.col("links") / F.col("received")).alias("trust_share"), F.lit(0.0).alias("distrust_share")),
+                 share.alias("trust_share"), F.lit(0.0).alias("distrust_share")),
         F.struct(F.col("target").alias("giver"), F.col("source").alias("taker"), F.lit(0.0).alias("trust_share"),
-                 (F.col("links") / F.col("sent")).alias("distrust_share")))).alias("s")).select("s.*")
+                 share.alias("distrust_share")))).alias("s")).select("s.*")
     # hosts with pages under a rule keep their own shares, which links would only inflate
     open_pages = seeds.select(F.col("host").alias("taker"), (F.col("trust") + F.col("distrust") == 0).cast("double").alias("open"))
     shares = shares.join(open_pages, "taker", "left").withColumn("open", F.coalesce("open", F.lit(1.0))).where("open > 0").groupBy(
@@ -114,17 +116,18 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
                               "new_trust", "new_distrust")).groupBy("host").agg(
                 *[F.sum(c).alias(c) for c in ("trust", "distrust", "new_trust", "new_distrust")])
         scores = materialize(scores, run_dir(spark, "host-scores"))
-        # later rounds add at most this much to any score
-        newest = scores.agg(F.max(F.greatest("new_trust", "new_distrust"))).first()[0] or 0.0
-        left = newest * damping / (1 - damping)
+        newest = scores.agg(F.greatest(F.max("new_distrust"), F.try_divide(F.sum("new_trust"), F.sum("trust")))).first()[0]
+        left = (newest or 0.0) * damping / (1 - damping)
     return scores.select("host", "trust", "distrust")
 
 
-def judge_pages(pages: DataFrame, rules=RULES, margin: float = 0.5) -> DataFrame:
+def judge_pages(pages: DataFrame, rules=RULES, least: float = 0.1, share: float = 0.5) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages with (url, html).
 
-    A null url or one without ``://`` has an empty host, which no rule covers
-    and no link reaches; it is allowed.
+    Without a rule, a page is blocked if its host's distrust is over ``least``
+    and over ``share`` of its trust and distrust together.  A null url or one
+    without ``://`` has an empty host, which no rule covers and no link
+    reaches; it is allowed.  Repeated rows stay, each with the same verdict.
     """
     judged = with_rules(pages, rules)
     seeds = judged.where("host <> ''").groupBy("host").agg(
@@ -132,7 +135,8 @@ def judge_pages(pages: DataFrame, rules=RULES, margin: float = 0.5) -> DataFrame
           for v, c in (("allow", "trust"), ("block", "distrust"))])
     seeds = materialize(seeds, run_dir(pages.sparkSession, "host-seeds"))
     scores = propagate(host_edges(judged), seeds)
-    blocked = scores.where(F.col("distrust") - F.col("trust") > margin).select("host", F.lit(True).alias("_bad"))
+    blocked = scores.where((F.col("distrust") > least) & (
+        F.col("distrust") > share * (F.col("trust") + F.col("distrust")))).select("host", F.lit(True).alias("_bad"))
     return judged.drop("html").join(blocked, "host", "left").withColumn("verdict", F.coalesce(
         "rule_verdict", F.when(F.col("_bad"), F.lit("block")).otherwise(F.lit("allow")))).drop("_bad", "rule_verdict")
 

@@ -49,6 +49,23 @@ def test_adaptive_rules_keep_usual_text_and_drop_outliers(spark):
     assert kept == set(range(600))
 
 
+def test_cutoffs_follow_the_spread_of_each_source(spark):
+    # signs in every text of one source, to varying degrees; hardly any in the other
+    def row(i, signs, source):
+        words = prose(i, 100).split()
+        return i, " ".join(w + "$" * (k < signs) for k, w in enumerate(words)), "en", source
+
+    def cutoffs(n):
+        rows = [row(i, 20 + i % 60, "prices") for i in range(n)] + [row(i, 0, "prose") for i in range(900)]
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+        found = quality_rules.group_cutoffs(quality_rules.with_counts(docs), weight=100).collect()
+        return {r.group_source: r.max_symbols_per_word for r in found}
+
+    few, more = cutoffs(299), cutoffs(301)
+    assert few["prices"] > few["prose"] + 0.2
+    assert few == pytest.approx(more, rel=0.1)  # two more texts change little
+
+
 def test_quality_filter_returns_the_columns_it_got(odd_docs):
     kept = quality_rules.keep_good_documents(odd_docs)
     assert kept.columns == odd_docs.columns
@@ -105,6 +122,20 @@ of this software and associated documentation files (the "Software"), to deal"""
     assert index.statements(apart) == {} and index.statements(apart[2:] + [b"alpha"]) == {"short": 1.0}
 
 
+def test_a_statement_gets_the_licence_that_fits_it_best():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES, {})
+    gpl = "This work is licensed under the GNU General Public License, version {}. See section 3."
+    cases = {"Licensed under CC BY-NC 4.0.": {"cc-by-nc-4.0"}, "Licensed under CC BY-SA 4.0.": {"cc-by-sa-4.0"},
+             "Licensed under CC BY 4.0.": {"cc-by-4.0"}, "Licensed under CC BY-NC-SA 4.0.": {"cc-by-nc-sa-4.0"},
+             gpl.format(2): {"gpl-2.0"}, gpl.format(3): {"gpl-3.0"},
+             "Text: licensed under CC BY 4.0. Photos: licensed under CC BY-NC 4.0.": {"cc-by-4.0", "cc-by-nc-4.0"},
+             "Licensed under CC BY-NC 4.0. Again, licensed under CC BY-NC 4.0.": {"cc-by-nc-4.0"}}
+    for text, labels in cases.items():
+        for before in (0, 40, 61, 64, 100):
+            words = license_scan.letter_words(f"{prose(1, before)} {text} {prose(2, 90)}".encode())
+            assert index.statements(words).keys() == labels
+
+
 def test_phrase_index_matches_brute_force(spark, odd_docs):
     long = prose(3, 30_000).split()
     items = [(1, " ".join(long[500:530])), (2, "one two"), (3, None), (4, prose(77, 20)), (5, prose(1, 12)), (2, "")]
@@ -287,15 +318,42 @@ def test_packing_places_every_piece_once(odd_docs):
         assert p.ids_crc32 == zlib.crc32(ids[4 * p.start:4 * (p.start + p.length)])
 
 
-def test_bin_completion_reaches_the_bound():
+def fewest_bins(sizes, capacity):
+    """By trying each piece in every open bin and in a new one."""
+    best = len(sizes)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(sizes):
+            best = len(rooms)
+            return
+        for i, room in enumerate(rooms):
+            if room >= sizes[at]:
+                place(at + 1, [*rooms[:i], room - sizes[at], *rooms[i + 1:]])
+        place(at + 1, [*rooms, capacity - sizes[at]])
+
+    place(0, [])
+    return best
+
+
+def test_bin_completion_finds_the_shortest_plan():
     random = np.random.default_rng(5)
-    for n in (1, 7, 400, 5000):
+    for capacity in (20, 50, 1024):
+        for n in [*range(1, 9)] * 10:
+            sizes = random.integers(1, random.choice([capacity, capacity // 2]) + 1, n).tolist()
+            plan = packing.plan_sequences(dict(Counter(sizes)), capacity)
+            assert sum(t for _, t in plan) == fewest_bins(sizes, capacity)
+    # gaps of 24 beside the long pieces take none of the others
+    plan = packing.plan_sequences({1000: 43, **dict.fromkeys([109, 234, 314, 385, 410, 434, 458, 596], 1)})
+    assert sum(t for _, t in plan) == 46
+    for n in (400, 5000):
         sizes = Counter(random.integers(1, 1025, n).tolist()) + Counter(random.integers(1, 200, 3 * n).tolist())
         plan = packing.plan_sequences(dict(sizes))
         assert sum((Counter({s: k * t for s, k in Counter(p).items()}) for p, t in plan), Counter()) == sizes
         assert all(sum(p) <= 1024 for p, _ in plan)
-        least = max(-(-sum(s * k for s, k in sizes.items()) // 1024), sum(k for s, k in sizes.items() if s > 512))
-        assert sum(t for _, t in plan) <= least + 1 + n // 100
+        assert sum(t for _, t in plan) == packing.least_sequences(sizes, 1024)
 
 
 def test_archives_round_trip_in_chunks(spark, scratch):
@@ -319,7 +377,7 @@ def test_url_rules_and_host_graph(spark):
              (7, "https://good.org/", link("news.com")), (8, "http://news.com/en", link("good.org")),
              (9, "a://b?c://d/e", "")]
     got = {r.page_id: r for r in url_trust.judge_pages(
-        spark.createDataFrame(pages, "page_id bigint, url string, html string"), margin=0.1).collect()}
+        spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     assert (got[1].host, got[1].path, got[1].rule, got[1].verdict) == (
         "www.example.com", "/en/a", "www.example.com/en/", "allow")
     assert (got[2].rule, got[2].verdict) == ("example.com/en/", "block")
@@ -340,6 +398,15 @@ def test_spam_hosts_are_blocked_and_clean_hubs_are_not(spark):
     assert {h for h, v in got.items() if v == "block"} == {"shop.net", "ring.org", *[f"spam{i}.org" for i in range(50)]}
 
 
+def test_one_link_of_a_large_site_rescues_no_host(spark):
+    many = " ".join(f'<a href="https://{h}/">x</a>' for h in ["spam.org", *[f"h{i}.org" for i in range(1000)]])
+    pages = [("https://shop.net/es/1", ""), ("https://spam.org/", '<a href="https://shop.net/">x</a>'),
+             ("https://large.com/", many), ("https://h5.org/", "")]
+    got = {r.host: r.verdict for r in url_trust.judge_pages(
+        spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert got == {"shop.net": "block", "spam.org": "block", "large.com": "allow", "h5.org": "allow"}
+
+
 def test_classifiers_on_held_out_rows(spark, data_dir, odd_docs):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     for job, label in ((quality_classifier.scored_documents, "quality"), (toxicity.scored_documents, "toxic")):
