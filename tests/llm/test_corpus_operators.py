@@ -66,6 +66,19 @@ def test_cutoffs_follow_the_spread_of_each_source(spark):
     assert few == pytest.approx(more, rel=0.1)  # two more texts change little
 
 
+def test_a_repeated_line_in_a_short_text_is_kept(spark):
+    def text(i, repeated):
+        lines = [prose(10 * i + k, 25) for k in range(4)]
+        return "\n".join(lines + lines[:1] * repeated)
+
+    docs = spark.createDataFrame([(i, text(i, i % 50 == 0), "en", "s") for i in range(400)],
+                                 "doc_id bigint, text string, lang string, source string")
+    counted = quality_rules.with_counts(docs)
+    judged = quality_rules.judge(counted, quality_rules.group_cutoffs(counted)).where("not base_failed")
+    rows = judged.select("kept", (F.col("text_counts.n_repeat_words") / F.col("text_counts.n_words")).alias("share")).collect()
+    assert all(r.kept for r in rows if r.share <= 0.3)
+
+
 def test_quality_filter_returns_the_columns_it_got(odd_docs):
     kept = quality_rules.keep_good_documents(odd_docs)
     assert kept.columns == odd_docs.columns
