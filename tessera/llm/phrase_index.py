@@ -14,7 +14,8 @@ enough of them stand in a row for the shortest phrase to fit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -27,6 +28,8 @@ from tessera.llm.text import letter_words, read_documents, utf8, with_row_keys
 from tessera.sources.storage import materialize, run_dir
 
 WINDOW = 10
+#: Text of the benchmark that is sent to the tasks at once.
+BLOCK_BYTES = 8_000_000
 
 SEGMENT = ("doc_ids array<bigint>, doc_starts array<int>, doc_words array<int>, "
            "terms array<int>, term_starts array<int>, positions binary")
@@ -36,27 +39,45 @@ MATCHES = ("doc_id bigint, n_words bigint, n_hit bigint, item_ids array<string>,
 
 @dataclass
 class Phrases:
-    """Distinct phrases of a benchmark as term numbers, with the items that hold them."""
+    """The phrases of a benchmark, as places in its words.
+
+    The words of all items stand one after another in ``terms``, as numbers.
+    Phrase n has ``sizes[n]`` words from ``starts[n]`` on and belongs to item
+    ``owners[n]``.  Overlapping phrases so share their words, and a benchmark
+    takes about as much memory as its text.
+    """
 
     vocabulary: dict[bytes, int]
-    phrases: list[tuple[tuple[int, ...], tuple[str, ...]]]
+    terms: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    owners: np.ndarray
+    items: list[str]
 
     @property
     def shortest(self) -> int:
-        return min((len(p) for p, _ in self.phrases), default=1)
+        return int(self.sizes.min()) if len(self.sizes) else 1
 
     @classmethod
-    def of(cls, items: list[tuple[object, str | None]], window: int = WINDOW) -> Phrases:
+    def of(cls, items: Iterable[tuple[object, str | None]], window: int = WINDOW) -> Phrases:
         """All runs of ``window`` words of each item; shorter items are one phrase."""
         vocabulary: dict[bytes, int] = {}
-        holders: dict[tuple[int, ...], set[str]] = {}
+        terms, starts, sizes, owners, names = array("i"), array("i"), array("i"), array("i"), []
         for item, text in items:
-            terms = [vocabulary.setdefault(w, len(vocabulary))
-                     for w in letter_words((text or "").encode())]
-            for start in range(max(1, len(terms) - window + 1) if terms else 0):
-                holders.setdefault(tuple(terms[start:start + window]), set()).add(
-                    "" if item is None else str(item))
-        return cls(vocabulary, [(p, tuple(sorted(ids))) for p, ids in holders.items()])
+            begin = len(terms)
+            terms.extend(vocabulary.setdefault(w, len(vocabulary)) for w in letter_words((text or "").encode()))
+            if words := len(terms) - begin:
+                phrases = max(1, words - window + 1)
+                starts.extend(range(begin, begin + phrases))
+                sizes.extend(repeat(min(words, window), phrases))
+                owners.extend(repeat(len(names), phrases))
+                names.append("" if item is None else str(item))
+        return cls(vocabulary, *(np.array(a, np.int32) for a in (terms, starts, sizes, owners)), names)
+
+    def within(self, held: np.ndarray) -> np.ndarray:
+        """Numbers of the phrases whose words are all marked in ``held``."""
+        before = np.concatenate(([0], np.cumsum(held[self.terms], dtype=np.int32)))
+        return np.flatnonzero(before[self.starts + self.sizes] - before[self.starts] == self.sizes)
 
 
 def build_index(docs: DataFrame, vocabulary: dict[bytes, int], shortest: int = 1) -> DataFrame:
@@ -94,7 +115,7 @@ def build_index(docs: DataFrame, vocabulary: dict[bytes, int], shortest: int = 1
     return docs.select("doc_id", "text").mapInArrow(segments, SEGMENT)
 
 
-def occurrences(phrase: tuple[int, ...], postings: dict[int, np.ndarray], slop: int = 0) -> np.ndarray:
+def occurrences(phrase: Sequence[int], postings: dict[int, np.ndarray], slop: int = 0) -> np.ndarray:
     """Start positions of a phrase, from its rarest term on.
 
     With ``slop``, every other term may stand up to so many words away from
@@ -115,13 +136,6 @@ def occurrences(phrase: tuple[int, ...], postings: dict[int, np.ndarray], slop:
 
 def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
     """Per document: its words, the words inside any match, the matching items and spans."""
-    lengths = np.array([len(p) for p, _ in wanted.phrases], np.int64)
-    widest = int(lengths.max(initial=1))
-    # absent places point to one more term, which every segment "has"
-    padded = np.full((len(lengths), widest), len(wanted.vocabulary), np.int64)
-    for row, (phrase, _) in zip(padded, wanted.phrases, strict=True):
-        row[:len(phrase)] = phrase
-
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -131,20 +145,22 @@ def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
         positions = np.frombuffer(row["positions"], np.int32).astype(np.int64)
         postings = dict(zip(row["terms"], np.split(positions, row["term_starts"][1:]), strict=False))
         starts, words = np.array(row["doc_starts"], np.int64), np.array(row["doc_words"], np.int64)
-        held = np.zeros(len(wanted.vocabulary) + 1, bool)
+        held = np.zeros(len(wanted.vocabulary), bool)
         held[row["terms"]] = True
-        held[-1] = True
         items: list[set[str]] = [set() for _ in words]
         change = np.zeros(int((words + 1).sum()) + 1, np.int32)
-        for number in np.flatnonzero(held[padded].all(axis=1)):
-            phrase, holders = wanted.phrases[number]
-            begins = occurrences(phrase, postings, slop)
+        places: dict[bytes, np.ndarray] = {}  # of phrases that items share
+        for number in wanted.within(held):
+            phrase = wanted.terms[wanted.starts[number]:wanted.starts[number] + wanted.sizes[number]]
+            begins = places.get(key := phrase.tobytes())
+            if begins is None:
+                begins = places[key] = occurrences(phrase.tolist(), postings, slop)
             if len(begins):
                 owner = np.searchsorted(starts, begins, "right") - 1
                 inside = ((owner >= 0) & (begins >= starts[owner])
                           & (begins + len(phrase) <= starts[owner] + words[owner]))
                 for doc in np.unique(owner[inside]):
-                    items[doc].update(holders)
+                    items[doc].add(wanted.items[wanted.owners[number]])
                 np.add.at(change, begins[inside], 1)
                 np.add.at(change, begins[inside] + len(phrase), -1)
         edges = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(change) > 0, [0])).astype(np.int8)))
@@ -185,7 +201,7 @@ def merge_blocks(results: list[DataFrame]) -> DataFrame:
     ).select("doc_id", "n_words", covered.alias("n_hit"), "item_ids", "spans")
 
 
-def count_blocks(benchmark: DataFrame, block_bytes: int = 32_000_000) -> int:
+def count_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     """In how many blocks a benchmark is sent to the tasks."""
     return 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
 
@@ -203,7 +219,7 @@ def search_blocks(docs: DataFrame, benchmark: DataFrame, window: int, blocks: in
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                  block_bytes: int = 32_000_000) -> DataFrame:
+                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Search every document for all windows of all benchmark items.
 
     The benchmark is sent to the tasks in blocks of about ``block_bytes`` of

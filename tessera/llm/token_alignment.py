@@ -45,7 +45,7 @@ def byte_vocabulary(ranks_file: str) -> Vocabulary:
     """Byte-level BPE from a file of base64 tokens and ranks."""
     with open(ranks_file, "rb") as lines:
         ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
-    encoder = byte_encoder(ranks_file)
+    encoder = byte_encoder(ranks_file, special=False)
     return Vocabulary([ranks.get(i, b"") for i in range(max(ranks) + 1)],
                       lambda texts: [np.frombuffer(ids, np.uint32)[:-1].astype(np.int64)
                                      for ids in encoder([b" " + t for t in texts])])

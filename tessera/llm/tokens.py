@@ -1,7 +1,8 @@
 """Token ids of whole texts by public tokenizers, as little-endian unsigned 32-bit integers.
 
-Every text ends with ``END_ID``, also an empty one.  Special tokens written
-out in a text are ordinary text.
+Every text ends with ``END_ID``, also an empty one.  A special token written
+out in a text gets its own id, as a plain call of the tokenizers library gives
+it, unless the caller asks for ordinary text.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ STOP_AFTER_WORD = re.compile(rb"(?<=[a-z])(?=[.,])")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 SPLIT_SPACES = SPLIT + r"|\s+(?!\S)|\s+"
 SPACES = re.compile(r"\s\s")
+#: The special token of byte-level vocabularies; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 
 
 def tokenizer_path(name: str) -> str:
@@ -39,21 +42,29 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def byte_encoder(ranks_file: str) -> Encoder:
-    """Byte-level BPE from a file of base64 tokens and ranks."""
+def byte_encoder(ranks_file: str, special: bool = True) -> Encoder:
+    """Byte-level BPE from a file of base64 tokens and ranks.
+
+    Without ``special``, a written-out special token is ordinary text.
+    """
     def load():
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        return [tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return [tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks,
+                                  special_tokens={END_OF_TEXT: len(ranks)})
                 for name, pattern in (("spaces", SPLIT_SPACES), ("words", SPLIT + r"|\s+"))]
 
     with_spaces, words = per_worker("byte-level", crc32(ranks_file.encode()), load)
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
         for text in map(bytes.decode, texts):
-            ids = with_spaces(text) if SPACES.search(text) else words(text)
+            encoding = with_spaces if SPACES.search(text) else words
+            if special and END_OF_TEXT in text:
+                ids = encoding.encode(text, allowed_special="all")
+            else:
+                ids = encoding.encode_ordinary(text)
             yield array("I", ids).tobytes() + END
 
     return encode
@@ -87,14 +98,14 @@ def word_pieces(text: bytes) -> list[bytes]:
 def word_encoder(tokenizer_file: str) -> Encoder:
     """A tokenizer that lower-cases, drops white space and merges within words only.
 
-    Each distinct word is encoded once and its ids are remembered.
+    Each distinct word is encoded once and its ids are remembered.  Texts with
+    unusual white space or ``<|``, which special tokens begin with, are encoded whole.
     """
     def load():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
         merge = tokenizer.model.tokenize
 
         def ids_of(piece: bytes) -> bytes:
@@ -109,7 +120,7 @@ def word_encoder(tokenizer_file: str) -> Encoder:
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
         for text in texts:
-            if MAY_BE_SPACE.search(text) and OTHER_SPACE.search(text):
+            if b"<|" in text or MAY_BE_SPACE.search(text) and OTHER_SPACE.search(text):
                 yield known.ids_of(text) + END
             else:
                 yield b"".join(map(known.__getitem__, word_pieces(text))) + END

@@ -286,13 +286,13 @@ def test_range_coder_round_trip_and_checksum(ids):
 def tokenizer(name):
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(tokens.tokenizer_path(name))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(tokens.tokenizer_path(name))
 
 
 def test_encoders_equal_the_tokenizers_library(odd_docs):
-    texts = [(r.text or "") for r in odd_docs.collect()] + ["it's,ok.,x .. \u2003z", " a  b \n c ", "don't STOP\u0130"]
+    texts = [(r.text or "") for r in odd_docs.collect()] + ["it's,ok.,x .. \u2003z", " a  b \n c ", "don't STOP\u0130",
+                                                               "a<|endoftext|>b  <|endoftext|>. c", "x <|ENDOFTEXT|> <|y",
+                                                               "<|startoftext|> Word,<|endoftext|>"]
     for encode, name in ((tokens.byte_encoder(tokens.tokenizer_path("byte_bpe_50k.tiktoken")), "byte_bpe_50k.json"),
                          (tokens.word_encoder(tokens.tokenizer_path("word_bpe_49k.json")), "word_bpe_49k.json")):
         library = tokenizer(name)
