@@ -15,12 +15,13 @@ enough of them stand in a row for the shortest phrase to fit.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,33 @@ class Phrases:
         return np.flatnonzero(before[self.starts + self.sizes] - before[self.starts] == self.sizes)
 
 
+def index_segment(batch: pa.RecordBatch, vocabulary: dict[bytes, int], shortest: int) -> pa.RecordBatch:
+    """The index of one batch of (doc_id, text), as one row of ``SEGMENT``."""
+    lengths, found = [], []
+    for text in utf8(batch.column(1)):
+        words = letter_words(text)
+        lengths.append(len(words))
+        found.append(np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int32, len(words)))
+        found.append(np.array([-1], np.int32))  # texts never touch
+    terms = np.concatenate(found) if found else np.empty(0, np.int32)
+    words_of = np.array(lengths, np.int64)
+    starts = np.cumsum(words_of + 1) - words_of - 1
+    # runs of indexed words: [first, last) pairs from the changes of "is indexed"
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], terms >= 0, [0])).astype(np.int8)))
+    first, last = edges[::2], edges[1::2]
+    long = last - first >= shortest
+    first, size = first[long], (last - first)[long]
+    at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+    at = at[np.argsort(terms[at], kind="stable")]
+    distinct, begins = np.unique(terms[at], return_index=True)
+    return pa.RecordBatch.from_arrays([
+        pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
+        pa.array([starts], pa.list_(pa.int32())), pa.array([words_of], pa.list_(pa.int32())),
+        pa.array([distinct], pa.list_(pa.int32())), pa.array([begins], pa.list_(pa.int32())),
+        pa.array([at.astype(np.int32).tobytes()], pa.binary()),
+    ], [f.split()[0] for f in SEGMENT.split(", ")])
+
+
 def build_index(docs: DataFrame, vocabulary: dict[bytes, int], shortest: int = 1) -> DataFrame:
     """Index the words of ``vocabulary`` in every text of (doc_id, text).
 
@@ -88,29 +116,7 @@ def build_index(docs: DataFrame, vocabulary: dict[bytes, int], shortest: int = 1
     """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths, found = [], []
-            for text in utf8(batch.column(1)):
-                words = letter_words(text)
-                lengths.append(len(words))
-                found.append(np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int32, len(words)))
-                found.append(np.array([-1], np.int32))  # texts never touch
-            terms = np.concatenate(found) if found else np.empty(0, np.int32)
-            words_of = np.array(lengths, np.int64)
-            starts = np.cumsum(words_of + 1) - words_of - 1
-            # runs of indexed words: [first, last) pairs from the changes of "is indexed"
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], terms >= 0, [0])).astype(np.int8)))
-            first, last = edges[::2], edges[1::2]
-            long = last - first >= shortest
-            first, size = first[long], (last - first)[long]
-            at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-            at = at[np.argsort(terms[at], kind="stable")]
-            distinct, begins = np.unique(terms[at], return_index=True)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
-                pa.array([starts], pa.list_(pa.int32())), pa.array([words_of], pa.list_(pa.int32())),
-                pa.array([distinct], pa.list_(pa.int32())), pa.array([begins], pa.list_(pa.int32())),
-                pa.array([at.astype(np.int32).tobytes()], pa.binary()),
-            ], [f.split()[0] for f in SEGMENT.split(", ")])
+            yield index_segment(batch, vocabulary, shortest)
 
     return docs.select("doc_id", "text").mapInArrow(segments, SEGMENT)
 
@@ -134,47 +140,49 @@ def occurrences(phrase: Sequence[int], postings: dict[int, np.ndarray], slop: in
     return starts
 
 
+def answer_segment(row: dict, wanted: Phrases, slop: int = 0) -> pa.RecordBatch:
+    """``MATCHES`` of one segment's documents, in the order in which it holds them."""
+    positions = np.frombuffer(row["positions"], np.int32).astype(np.int64)
+    postings = dict(zip(row["terms"], np.split(positions, row["term_starts"][1:]), strict=False))
+    starts, words = np.array(row["doc_starts"], np.int64), np.array(row["doc_words"], np.int64)
+    held = np.zeros(len(wanted.vocabulary), bool)
+    held[row["terms"]] = True
+    items: list[set[str]] = [set() for _ in words]
+    change = np.zeros(int((words + 1).sum()) + 1, np.int32)
+    places: dict[bytes, np.ndarray] = {}  # of phrases that items share
+    for number in wanted.within(held):
+        phrase = wanted.terms[wanted.starts[number]:wanted.starts[number] + wanted.sizes[number]]
+        begins = places.get(key := phrase.tobytes())
+        if begins is None:
+            begins = places[key] = occurrences(phrase.tolist(), postings, slop)
+        if len(begins):
+            owner = np.searchsorted(starts, begins, "right") - 1
+            inside = ((owner >= 0) & (begins >= starts[owner])
+                      & (begins + len(phrase) <= starts[owner] + words[owner]))
+            for doc in np.unique(owner[inside]):
+                items[doc].add(wanted.items[wanted.owners[number]])
+            np.add.at(change, begins[inside], 1)
+            np.add.at(change, begins[inside] + len(phrase), -1)
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(change) > 0, [0])).astype(np.int8)))
+    spans: list[list[dict]] = [[] for _ in words]
+    hits = np.zeros(len(words), np.int64)
+    for start, stop in zip(edges[::2], edges[1::2], strict=True):
+        doc = np.searchsorted(starts, start, "right") - 1
+        spans[doc].append({"start": int(start - starts[doc]), "stop": int(stop - starts[doc])})
+        hits[doc] += stop - start
+    return pa.RecordBatch.from_arrays([
+        pa.array(row["doc_ids"], pa.int64()), pa.array(words), pa.array(hits),
+        pa.array([sorted(i) for i in items], pa.list_(pa.string())),
+        pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
+    ], ["doc_id", "n_words", "n_hit", "item_ids", "spans"])
+
+
 def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
     """Per document: its words, the words inside any match, the matching items and spans."""
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield from answer_segment(row)
-
-    def answer_segment(row: dict) -> Iterator[pa.RecordBatch]:
-        positions = np.frombuffer(row["positions"], np.int32).astype(np.int64)
-        postings = dict(zip(row["terms"], np.split(positions, row["term_starts"][1:]), strict=False))
-        starts, words = np.array(row["doc_starts"], np.int64), np.array(row["doc_words"], np.int64)
-        held = np.zeros(len(wanted.vocabulary), bool)
-        held[row["terms"]] = True
-        items: list[set[str]] = [set() for _ in words]
-        change = np.zeros(int((words + 1).sum()) + 1, np.int32)
-        places: dict[bytes, np.ndarray] = {}  # of phrases that items share
-        for number in wanted.within(held):
-            phrase = wanted.terms[wanted.starts[number]:wanted.starts[number] + wanted.sizes[number]]
-            begins = places.get(key := phrase.tobytes())
-            if begins is None:
-                begins = places[key] = occurrences(phrase.tolist(), postings, slop)
-            if len(begins):
-                owner = np.searchsorted(starts, begins, "right") - 1
-                inside = ((owner >= 0) & (begins >= starts[owner])
-                          & (begins + len(phrase) <= starts[owner] + words[owner]))
-                for doc in np.unique(owner[inside]):
-                    items[doc].add(wanted.items[wanted.owners[number]])
-                np.add.at(change, begins[inside], 1)
-                np.add.at(change, begins[inside] + len(phrase), -1)
-        edges = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(change) > 0, [0])).astype(np.int8)))
-        spans: list[list[dict]] = [[] for _ in words]
-        hits = np.zeros(len(words), np.int64)
-        for start, stop in zip(edges[::2], edges[1::2], strict=True):
-            doc = np.searchsorted(starts, start, "right") - 1
-            spans[doc].append({"start": int(start - starts[doc]), "stop": int(stop - starts[doc])})
-            hits[doc] += stop - start
-        yield pa.RecordBatch.from_arrays([
-            pa.array(row["doc_ids"], pa.int64()), pa.array(words), pa.array(hits),
-            pa.array([sorted(i) for i in items], pa.list_(pa.string())),
-            pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
-        ], ["doc_id", "n_words", "n_hit", "item_ids", "spans"])
+                yield answer_segment(row, wanted, slop)
 
     return index.mapInArrow(answer, MATCHES)
 
@@ -206,12 +214,17 @@ def count_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     return 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
 
 
+def phrase_blocks(benchmark: DataFrame, window: int, blocks: int) -> Iterator[Phrases]:
+    """The phrases of a benchmark, one block of its items after another."""
+    for block in range(blocks):
+        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield Phrases.of([(r[0], r[1]) for r in part.select("item_id", "text").collect()], window)
+
+
 def search_blocks(docs: DataFrame, benchmark: DataFrame, window: int, blocks: int) -> DataFrame:
     """Search documents for all windows of a benchmark, one pass for each block of it."""
     results = []
-    for block in range(blocks):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        wanted = Phrases.of([(r[0], r[1]) for r in part.select("item_id", "text").collect()], window)
+    for wanted in phrase_blocks(benchmark, window, blocks):
         index = materialize(build_index(docs, wanted.vocabulary, wanted.shortest),
                             run_dir(docs.sparkSession, "phrase-index"))
         results.append(search(index, wanted))
@@ -247,9 +260,24 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, each judged by its own text."""
-    keyed = with_row_keys(docs)
-    found = search_blocks(keyed.select(F.col("_row").alias("doc_id"), "document.text"), benchmark, WINDOW,
-                          count_blocks(benchmark))
-    bad = found.where("n_hit > 0").select(F.col("doc_id").alias("_row"))
-    return keyed.join(bad, "_row", "left_anti").select("document.*")
+    """The documents without any benchmark window, each judged by its own text.
+
+    Each batch of documents is indexed, searched and filtered where it is
+    read, so no document is shuffled or written on the way.  Null texts stay,
+    and an empty benchmark removes nothing.
+    """
+    for wanted in phrase_blocks(benchmark, WINDOW, count_blocks(benchmark)):
+        docs = docs.mapInArrow(clean_rows(wanted, docs.columns.index("text")), docs.schema)
+    return docs
+
+
+def clean_rows(wanted: Phrases, text: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A filter of batches that leaves the rows whose column number ``text`` holds no phrase."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.RecordBatch.from_arrays([pa.array(range(len(batch)), pa.int64()), batch.column(text)],
+                                              ["doc_id", "text"])
+            segment = index_segment(rows, wanted.vocabulary, wanted.shortest).to_pylist()[0]
+            yield batch.filter(pc.equal(answer_segment(segment, wanted).column("n_hit"), 0))
+
+    return keep
