@@ -227,36 +227,102 @@ def recommend_all_users(factors: DataFrame, catalog: DataFrame, k: int = 5,
         "user_id", F.col("rank").cast("int"), "item_id", "title", "prediction")
 
 
-def most_similar_items(ratings: DataFrame, k: int = 5, basket: int = 128) -> DataFrame:
+def _shared_raters_kernel(k: int, rows: int = 256):
+    """Count the shared raters of two blocks of items and keep each item's best ``k`` of the other block.
+
+    The rows of one pair of blocks follow each other: the ids and rater counts
+    of both blocks, then each user's items as places in the blocks.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    def best(common, ids, raters, other_ids, other_raters):
+        for start in range(0, len(ids), rows):
+            part = slice(start, start + rows)
+            shared = common[part]
+            share = shared / (raters[part, None] + other_raters - shared)
+            each = np.arange(len(shared))
+            for _ in range(min(k, len(other_ids))):
+                top = share.max(axis=1)
+                found = top > 0
+                if not found.any():
+                    break
+                # places rise with the ids, so the first of equals has the smaller id
+                place = np.where(share == top[:, None], shared, 0).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[part][found], pa.int32()), pa.array(other_ids[place[found]], pa.int32()),
+                     pa.array(shared[each, place][found], pa.int64()), pa.array(top[found], pa.float64())],
+                    names=["item_id", "similar_item_id", "common", "similarity"])
+                share[each, place] = 0
+
+    def finished(pair, sides, common):
+        if common is None:  # a block without items
+            return
+        one, other = sides
+        if pair[0] == pair[1]:
+            np.fill_diagonal(common, 0)
+        else:
+            yield from best(common.T, *other, *one)
+        yield from best(common, *one, *other)
+
+    def run(batches):
+        pair, sides, common = None, [], None
+        for b in batches:
+            keys = zip(*(b.column(c).to_pylist() for c in ("x_block", "y_block", "part")), strict=True)
+            (x_at, x_all), (y_at, y_all) = (
+                ((b.column(c).offsets.to_numpy() - b.column(c).offsets[0].as_py()).tolist(),
+                 b.column(c).flatten().to_numpy()) for c in ("x", "y"))
+            for row, (x_block, y_block, part) in enumerate(keys):
+                if pair != (x_block, y_block):
+                    yield from finished(pair, sides, common)
+                    pair, sides, common = (x_block, y_block), [], None
+                x, y = x_all[x_at[row]:x_at[row + 1]], y_all[y_at[row]:y_at[row + 1]]
+                if part == 2:
+                    common[x[:, None], y] += 1
+                    continue
+                sides.append((x.copy(), y.astype(np.int64)))
+                if len(sides) == 2:
+                    common = np.zeros([len(ids) for ids, _ in sides], np.int32)
+        yield from finished(pair, sides, common)
+
+    return run
+
+
+def most_similar_items(ratings: DataFrame, k: int = 5, basket: int = 4096, stage=None) -> DataFrame:
     """``(item_id, rank, similar_item_id, common, similarity)``: the ``k`` items with the most shared raters.
 
     ``common`` users rated both; ``similarity`` is their share of the users
     who rated either.  Ties go to the larger ``common``, then the smaller id.
-    Each user's items are dealt into baskets, and baskets are paired before
-    items are, so the pairs of a user with very many items spread over tasks.
+
+    The items are dealt into blocks of about ``basket``.  A task counts the
+    shared raters of two blocks in one matrix while the users' item lists pass
+    by, and keeps ``k`` items for each: pairs of items are never rows, however
+    many items a user rated.  ``stage(df)``, when given, materialises the
+    distinct (user, item) pairs, which are read three times.
     """
-    rated = ratings.select("user_id", "item_id").distinct()
-    raters = rated.groupBy("item_id").agg(F.count("*").alias("raters"))
-    sizes = rated.groupBy("user_id").agg(F.ceil(F.count("*") / basket).cast("int").alias("baskets"))
-    baskets = rated.join(sizes.where("baskets > 0"), "user_id").withColumn(
-        "basket", F.pmod(F.xxhash64("item_id"), F.col("baskets")).cast("int")).groupBy("user_id", "basket").agg(
-        F.collect_list("item_id").alias("items"), F.first("baskets").alias("baskets"))
-    # basket b of n meets the baskets from b on: the pair (b, c) is a row with both lists
-    left = baskets.select("user_id", F.col("items").alias("one"), F.col("basket").alias("b"),
-                          F.explode(F.expr("sequence(basket, baskets - 1)")).alias("c"))
-    right = baskets.select("user_id", F.col("basket").alias("c"), F.col("items").alias("other"))
-    pairs = left.join(right, ["user_id", "c"]).repartition("user_id", "b", "c").select(
-        F.explode("one").alias("x"), "other", (F.col("b") == F.col("c")).alias("same")).select(
-        "x", F.explode("other").alias("y"), "same").where("not same or x < y")
-    common = pairs.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(
-        F.count("*").alias("common"))
-    both = common.select(F.explode(F.array(F.struct(F.col("x").alias("item_id"), F.col("y").alias("similar_item_id")),
-                                           F.struct(F.col("y").alias("item_id"), F.col("x").alias("similar_item_id"))))
-                         .alias("pair"), "common").select("pair.*", "common")
-    scored = both.join(raters, "item_id").join(
-        raters.select(F.col("item_id").alias("similar_item_id"), F.col("raters").alias("others")), "similar_item_id").select(
-        "item_id", "similar_item_id", "common",
-        (F.col("common") / (F.col("raters") + F.col("others") - F.col("common"))).alias("similarity"))
+    rated = ratings.select("user_id", "item_id").where("item_id is not null").distinct()
+    if stage is not None:
+        rated = stage(rated)
+    raters = rated.groupBy("item_id").agg(F.count("*").cast("int").alias("raters"))
+    n_blocks = raters.agg(F.ceil(F.count("*") / basket).cast("int")).scalar()
+    items = raters.withColumn("block", F.pmod(F.xxhash64("item_id"), n_blocks).cast("int")).withColumn(
+        "place", F.row_number().over(Window.partitionBy("block").orderBy("item_id")) - 1)
+    blocks = items.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("item_id", "raters"))).alias("items")).select(
+        "block", F.col("items.item_id").alias("x"), F.col("items.raters").alias("y"), n_blocks.alias("n"))
+    first = blocks.select(F.col("block").alias("x_block"), F.explode(F.expr("sequence(block, n - 1)")).alias("y_block"),
+                          F.lit(0).alias("part"), "x", "y")
+    second = blocks.select(F.explode(F.expr("sequence(0, block)")).alias("x_block"), F.col("block").alias("y_block"),
+                           F.lit(1).alias("part"), "x", "y")
+    lists = rated.where("user_id is not null").join(items.select("item_id", "block", "place"), "item_id").groupBy(
+        "user_id", "block").agg(F.collect_list("place").alias("places")).groupBy("user_id").agg(
+        F.collect_list(F.struct("block", "places")).alias("lists"))
+    users = lists.select("lists", F.explode("lists").alias("one")).select(
+        "one", F.explode(F.expr("filter(lists, l -> l.block >= one.block)")).alias("other")).select(
+        F.col("one.block").alias("x_block"), F.col("other.block").alias("y_block"), F.lit(2).alias("part"),
+        F.col("one.places").alias("x"), F.col("other.places").alias("y"))
+    scored = first.unionByName(second).unionByName(users).repartition("x_block", "y_block").sortWithinPartitions(
+        "x_block", "y_block", "part").mapInArrow(
+        _shared_raters_kernel(k), "item_id int, similar_item_id int, common long, similarity double")
     best = Window.partitionBy("item_id").orderBy(F.desc("similarity"), F.desc("common"), "similar_item_id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "item_id", F.col("rank").cast("int").alias("rank"), "similar_item_id", "common", "similarity")

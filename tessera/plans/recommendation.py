@@ -335,9 +335,10 @@ def recommend_from_saved_model(spark: SparkSession, root: str, path: str | None
     return recommend_from_model(spark, path, catalog(spark, root), requests(spark, root))
 
 
-def similar_items(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def similar_items(spark: SparkSession, root: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """For every rated item the ``k`` items whose raters overlap most with its own, with titles."""
-    similar = rec.most_similar_items(ratings(spark, root), k)
+    out = out_dir or run_dir(spark, "similar_items")
+    similar = rec.most_similar_items(ratings(spark, root), k, stage=lambda df: materialize(df, f"{out}/rated"))
     titles = catalog(spark, root).select(F.col("item_id").alias("similar_item_id"), F.col("title").alias("similar_title"))
     return similar.join(titles, "similar_item_id", "left").select(
         "item_id", "rank", "similar_item_id", "similar_title", "common", "similarity")

@@ -63,3 +63,26 @@ def rows_match(spark_df, con, sql: str, tol: float = 1e-6) -> tuple[bool, str]:
         if not _close(a, b, tol):
             return False, f"first difference: {a} vs {b}"
     return True, ""
+
+
+def shuffled(df) -> tuple[int, int]:
+    """Run ``df`` and return the rows and bytes that its shuffles wrote."""
+    query = df._jdf.queryExecution()
+    query.toRdd().count()
+    total, plans = [0, 0], [query.executedPlan()]
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind == "ShuffleQueryStageExec":
+            plans.append(plan.plan())
+        elif kind == "BroadcastQueryStageExec":
+            plans.append(plan.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                for i, name in enumerate(("shuffleRecordsWritten", "shuffleBytesWritten")):
+                    total[i] += plan.metrics().apply(name).value()
+            children = plan.children()
+            plans += [children.apply(i) for i in range(children.size())]
+    return total[0], total[1]

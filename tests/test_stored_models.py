@@ -12,7 +12,7 @@ from tessera.operators import linalg
 from tessera.operators.recommend import most_similar_items
 from tessera.plans import delay, recommendation, topics
 from tessera.sources.text_files import load_text_files
-from tests.compare import duck, rows_match
+from tests.compare import duck, rows_match, shuffled
 
 
 @pytest.mark.parametrize("tile", [4, 64])
@@ -90,6 +90,12 @@ def test_similar_items_equal_brute_force(spark, basket):
     assert sorted(map(tuple, got)) == sorted(expected, key=lambda r: r[:2])
 
 
+def test_pairs_of_items_are_not_shuffled(spark):
+    everything = spark.range(3000).selectExpr("1 user_id", "int(id) item_id")
+    rows, _ = shuffled(most_similar_items(everything))
+    assert rows < 30 * 3000  # there are 4.5 million pairs
+
+
 def test_similar_items_on_the_tables(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     ok, why = rows_match(recommendation.similar_items(spark, root), duck(root), recommendation.SIMILAR_ITEMS_SQL)
