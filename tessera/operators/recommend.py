@@ -67,11 +67,12 @@ def distinct_genres(catalog: DataFrame) -> DataFrame:
     return names.groupBy("genre").agg(F.count_distinct("item_id").alias("items"))
 
 
-def _top_k_kernel(k: int):
-    """Score each (user block, item block) row with one matrix product; keep top ``k``.
+def _top_k_kernel(k: int, cells: int = 1 << 20):
+    """Score each (user block, item block) row with matrix products; keep top ``k``.
 
     For every user of the block the ``k`` best items of the item block are
-    kept, highest score first and smaller item id on a tie.
+    kept, highest score first and smaller item id on a tie.  At most about
+    ``cells`` scores are held at a time.
     """
     import numpy as np
     import pyarrow as pa
@@ -80,7 +81,6 @@ def _top_k_kernel(k: int):
         for b in batches:
             if b.num_rows == 0:
                 continue
-            keys = b.column("genre_key").to_pylist()
             ublocks, iblocks = b.column("_users"), b.column("_items")
             u_off, i_off = ublocks.offsets.to_numpy(), iblocks.offsets.to_numpy()
             u_flat, i_flat = ublocks.flatten(), iblocks.flatten()
@@ -91,26 +91,29 @@ def _top_k_kernel(k: int):
             rank = len(u_vec) // max(1, len(u_ids))
             u_vec = u_vec.reshape(-1, rank)
             i_vec = i_vec.reshape(-1, rank)
-            out_u, out_k, out_i, out_p = [], [], [], []
             for row in range(b.num_rows):
-                us = slice(u_off[row], u_off[row + 1])
-                its = slice(i_off[row], i_off[row + 1])
-                scores = u_vec[us] @ i_vec[its].T
-                ids = i_ids[its]
-                order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=-1)
-                top = order[:, :k]
-                n_top = top.shape[1]
-                out_u.append(np.repeat(u_ids[us], n_top))
-                out_k.extend([keys[row]] * (top.shape[0] * n_top))
-                out_i.append(ids[top].reshape(-1))
-                out_p.append(np.take_along_axis(scores, top, axis=1).reshape(-1))
-            if not out_u:
-                continue
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(out_u), pa.int32()), pa.array(out_k, pa.string()),
-                 pa.array(np.concatenate(out_i), pa.int32()),
-                 pa.array(np.concatenate(out_p), pa.float64())],
-                names=["user_id", "genre_key", "item_id", "prediction"])
+                us = slice(u_off[row] - u_off[0], u_off[row + 1] - u_off[0])
+                its = slice(i_off[row] - i_off[0], i_off[row + 1] - i_off[0])
+                # by rising id, so that the first of equal scores has the smaller one
+                order = np.argsort(i_ids[its], kind="stable")
+                ids, vectors = i_ids[its][order], i_vec[its][order].T
+                users, factors = u_ids[us], u_vec[us]
+                n_top, step = min(k, len(ids)), max(1, cells // max(1, len(ids)))
+                top = np.empty((len(users), n_top), np.int64)
+                best = np.empty((len(users), n_top))
+                for start in range(0, len(users), step):
+                    part = slice(start, start + step)
+                    scores = factors[part] @ vectors
+                    each = np.arange(len(scores))
+                    for place in range(n_top):
+                        found = scores.argmax(axis=1)
+                        top[part, place], best[part, place] = found, scores[each, found]
+                        scores[each, found] = -np.inf
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(users, n_top), pa.int32()),
+                     pa.repeat(b.column("genre_key")[row], top.size),
+                     pa.array(ids[top].reshape(-1), pa.int32()), pa.array(best.reshape(-1), pa.float64())],
+                    names=["user_id", "genre_key", "item_id", "prediction"])
 
     return run
 
@@ -129,6 +132,15 @@ def _blocks(df: DataFrame, id_col: str, vec: str, size: int, name: str) -> DataF
         F.collect_list(F.struct(id_col, vec)).alias(f"_{name}s"))
 
 
+def _paired(users: DataFrame, items: DataFrame, on: list[str]) -> DataFrame:
+    """Join blocks of users and items, spread over all shuffle partitions.
+
+    Blocks are small and take long to score, so tasks must not be merged by size.
+    """
+    n = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return users.repartition(n, *on).join(items.repartition(n, *on), on, "inner")
+
+
 def _block_top_k(asked: DataFrame, candidates: DataFrame, k: int, items_per_block: int,
                  users_per_block: int) -> DataFrame:
     """Per query key, the top ``k`` candidates of each item block of its genre.
@@ -150,9 +162,9 @@ def _block_top_k(asked: DataFrame, candidates: DataFrame, k: int, items_per_bloc
         "_item", F.explode(F.sequence(F.lit(0), F.col("_item_count") - 1)))
     items_rep = items.join(user_counts, "genre_key").withColumn(
         "_user", F.explode(F.sequence(F.lit(0), F.col("_user_count") - 1)))
-    pairs = users_rep.select("genre_key", "_user", "_item", "_users").join(
-        items_rep.select("genre_key", "_user", "_item", "_items"),
-        ["genre_key", "_user", "_item"], "inner")
+    pairs = _paired(users_rep.select("genre_key", "_user", "_item", "_users"),
+                    items_rep.select("genre_key", "_user", "_item", "_items"),
+                    ["genre_key", "_user", "_item"])
     return pairs.select("genre_key", "_users", "_items").mapInArrow(
         _top_k_kernel(k), "user_id int, genre_key string, item_id int, prediction double")
 
@@ -190,7 +202,7 @@ def recommend_top_k(requests: DataFrame, catalog: DataFrame, factors: DataFrame,
 
 
 def recommend_all_users(factors: DataFrame, catalog: DataFrame, k: int = 5,
-                        items_per_block: int = 512, users_per_block: int = 256,
+                        items_per_block: int = 8192, users_per_block: int = 2048,
                         stage=None) -> DataFrame:
     """Top ``k`` catalogue items for every user the model knows, any genre.
 
@@ -218,7 +230,7 @@ def recommend_all_users(factors: DataFrame, catalog: DataFrame, k: int = 5,
                    .groupBy("_item").agg(F.collect_list(F.struct("item_id", "vf")).alias("_items"))
                    .withColumn("_user", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                              n_users - 1))))
-    pairs = user_blocks.join(item_blocks, ["_user", "_item"], "inner")
+    pairs = _paired(user_blocks, item_blocks, ["_user", "_item"])
     scored = pairs.select(F.lit("").alias("genre_key"), "_users", "_items").mapInArrow(
         _top_k_kernel(k), "user_id int, genre_key string, item_id int, prediction double")
     w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import linalg
-from tessera.operators.recommend import most_similar_items
+from tessera.operators.recommend import _paired, most_similar_items
 from tessera.plans import delay, recommendation, topics
 from tessera.sources.text_files import load_text_files
 from tests.compare import duck, rows_match, shuffled
@@ -96,6 +96,13 @@ def test_pairs_of_items_are_not_shuffled(spark):
     assert rows < 30 * 3000  # there are 4.5 million pairs
 
 
+def test_small_blocks_are_scored_by_all_tasks(spark):
+    users = spark.range(40).selectExpr("id % 8 _user", "id % 5 _item", "array(id) _users")
+    pairs = _paired(users, users.withColumnRenamed("_users", "_items"), ["_user", "_item"])
+    assert pairs.count() == 40
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def test_similar_items_on_the_tables(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     ok, why = rows_match(recommendation.similar_items(spark, root), duck(root), recommendation.SIMILAR_ITEMS_SQL)
