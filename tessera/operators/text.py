@@ -2,15 +2,17 @@
 
 Word vectors are tables ``(word, vector array<double>)``, whether learned by
 MLlib's Word2Vec or defined by a formula, so lookup and pooling run the same
-distributed plan for both: explode tokens, join the vector table (one row per
-word, so adaptive execution broadcasts it when it is small and splits hot
-words otherwise), regroup each line's token vectors and fold them in token
-order.  The tokens of one line all come from one input row, so a line's
-group is as large as that row, however much data there is.
+distributed plan for both.  A lookup gives each token occurrence its vector.
+Pooling would have to regroup those rows, which are far larger than the text,
+so it brings the vectors to groups of lines instead: each group gets the
+vector of each of its distinct words once.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import tokenize, word_formula_vector, zeros
 
 FORMULA_DIM = 8
+#: A group of lines that is pooled at a time has about so many lines and tokens together.
+GROUP_SIZE = 500_000
 
 
 def tokenize_lines(lines: DataFrame, text: str = "value", key: str = "line_no") -> DataFrame:
@@ -65,27 +69,58 @@ def lookup_word_vectors(occurrences: DataFrame, vectors: DataFrame, dim: int,
                          F.coalesce(F.col("vector"), zeros(dim)).alias("vector"))
 
 
+def _pool_kernel(key: str, dim: int, rows: int = 4096):
+    """Mean vectors of a group of lines, given the vectors of the words it knows."""
+    def pool(lines: pa.Table, words: pa.Table) -> pa.Table:
+        tokens = lines["tokens"].combine_chunks()
+        sizes = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
+        starts = np.cumsum(sizes) - sizes
+        vectors, known = np.zeros((1, dim)), np.zeros(len(tokens.flatten()), np.int64)
+        if words.num_rows:
+            found = words["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+            vectors = np.vstack([vectors, found])  # the first is that of unknown words
+            places = pc.index_in(tokens.flatten(), words["word"].combine_chunks())
+            known = pc.fill_null(places, -1).to_numpy(zero_copy_only=False) + 1
+        sums = np.zeros((len(sizes), dim))
+        for first in range(0, len(sizes), rows):
+            left, place = first + np.flatnonzero(sizes[first:first + rows]), 0
+            while len(left):  # in token order, so equal lines always sum in the same order
+                sums[left] += vectors[known[starts[left] + place]]
+                place += 1
+                left = left[sizes[left] > place]
+        keys = lines[key].combine_chunks().dictionary_encode()
+        if keys.null_count or len(keys.dictionary) < len(keys):  # lines that share a key share their mean
+            code = pc.fill_null(keys.indices, len(keys.dictionary)).to_numpy(zero_copy_only=False)
+            total = np.zeros((len(keys.dictionary) + 1, dim))
+            np.add.at(total, code, sums)
+            total[-1] = 0  # a line without key has none
+            sums, sizes = total[code], np.bincount(code, sizes)[code]
+        means = sums / np.maximum(sizes, 1)[:, None]
+        ends = pa.array(np.arange(len(means) + 1, dtype=np.int32) * dim)
+        return pa.table({key: lines[key],
+                         "vector": pa.ListArray.from_arrays(ends, means.reshape(-1), mask=tokens.is_null())})
+
+    return pool
+
+
 def mean_pool(tokens: DataFrame, vectors: DataFrame, dim: int,
               key: str = "line_no") -> DataFrame:
     """``(key, vector)``: sum of token vectors over the number of tokens.
 
     Unknown words, empty tokens and repeats count in the divisor; a line with
     no tokens gets zeros; a null token array gives a null vector.
+
+    Lines are dealt into groups of about ``GROUP_SIZE``.  What is shuffled is
+    the text and, for each group, one vector for each distinct word in it.
     """
-    occ = explode_tokens(tokens, key)
-    looked = lookup_word_vectors(occ, vectors, dim, key)
-    # Regroup each line's own token vectors (bounded by that one line) and fold
-    # them in token order, so equal lines always sum in the same order.
-    per_line = looked.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "vector"))).alias("_vs"))
-    total = F.aggregate(F.col("_vs"), zeros(dim),
-                        lambda acc, e: F.zip_with(acc, e["vector"], lambda x, y: x + y))
-    pooled = per_line.select(
-        key, F.transform(total, lambda v: v / F.size(F.col("_vs"))).alias("_pooled"))
-    return tokens.join(pooled, key, "left").select(
-        key,
-        F.when(F.col("tokens").isNull(), F.lit(None))
-        .otherwise(F.coalesce(F.col("_pooled"), zeros(dim))).alias("vector"))
+    size = F.coalesce(F.greatest(F.size("tokens"), F.lit(0)), F.lit(0)) + 1
+    groups = tokens.agg(F.coalesce(F.ceil(F.sum(size) / GROUP_SIZE), F.lit(1))).scalar()
+    grouped = tokens.select(key, "tokens", F.pmod(F.xxhash64(key), groups).alias("_group"))
+    words = grouped.select(F.col("_group").alias("_words_of"), F.explode("tokens").alias("word")).distinct().join(
+        vectors.select("word", "vector"), "word")
+    key_type = tokens.schema[key].dataType.simpleString()
+    return grouped.groupBy("_group").cogroup(words.groupBy("_words_of")).applyInArrow(
+        _pool_kernel(key, dim), f"{key} {key_type}, vector array<double>")
 
 
 def fit_word2vec(tokens: DataFrame, dim: int = 100, window: int = 5, min_count: int = 5,

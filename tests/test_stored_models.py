@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import linalg
+from tessera.operators import linalg, text
 from tessera.operators.recommend import _paired, most_similar_items
 from tessera.plans import delay, recommendation, topics
 from tessera.sources.text_files import load_text_files
@@ -103,6 +103,29 @@ def test_small_blocks_are_scored_by_all_tasks(spark):
     assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
 
 
+def test_pooling_does_not_shuffle_a_vector_per_token(spark):
+    pick = np.random.default_rng(4)
+    vectors = {f"w{i}": pick.normal(size=100) for i in range(30)}
+    lines = [(n, [f"w{i}" for i in pick.integers(0, 40, 10)]) for n in range(2000)]
+    pooled = text.mean_pool(spark.createDataFrame(lines, "line_no long, tokens array<string>"), spark.createDataFrame(
+        [(w, v.tolist()) for w, v in vectors.items()], "word string, vector array<double>"), 100)
+    _, size = shuffled(pooled)
+    assert size < 2_000_000  # the vectors of all tokens have 12 million bytes
+    got = {r.line_no: r.vector for r in pooled.collect()}
+    assert len(got) == 2000
+    for n, tokens in lines:
+        assert np.allclose(got[n], sum(vectors.get(w, np.zeros(100)) for w in tokens) / 10)
+
+
+def test_pooling_of_repeated_and_missing_keys(spark):
+    rows = [(1, ["a"]), (1, ["b", "?"]), (1, None), (2, []), (None, ["a"]), (3, ["?"])]
+    vectors = spark.createDataFrame([("a", [3.0, 0.0]), ("b", [0.0, 6.0])], "word string, vector array<double>")
+    lines = spark.createDataFrame(rows, "line_no long, tokens array<string>")
+    got = sorted((tuple(r) for r in text.mean_pool(lines, vectors, 2).collect()), key=repr)
+    zero = [0.0, 0.0]
+    assert got == sorted([(1, [1.0, 2.0]), (1, [1.0, 2.0]), (1, None), (2, zero), (None, zero), (3, zero)], key=repr)
+
+
 def test_similar_items_on_the_tables(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     ok, why = rows_match(recommendation.similar_items(spark, root), duck(root), recommendation.SIMILAR_ITEMS_SQL)
